@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskspark.session import new_output_dir
+
 _PID = "_slice"
 
 
@@ -30,11 +32,26 @@ def top_k(df: DataFrame, keys, order: list[Column], k: int, rank_col: str = "ran
 
 
 def _slices(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    """Range-partition on (keys, order) and tag each row with its slice.
+
+    The range bounds come from sampling the input, whose row order after a shuffle is not
+    fixed, so two evaluations could cut the slices differently. The tagged rows are
+    therefore written once to the shared work folder and read back: both the per-slice
+    pass and the per-slice summary then see the very same slices, and lineage is cut.
+    """
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in keys], *order).withColumn(
+    tagged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in keys], *order).withColumn(
         _PID, F.spark_partition_id()
     )
+    return materialize(tagged, "slices")
+
+
+def materialize(df: DataFrame, kind: str) -> DataFrame:
+    """Write ``df`` as a table in the shared work folder and read it back."""
+    path = new_output_dir(df.sparkSession, kind)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:

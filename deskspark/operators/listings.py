@@ -228,7 +228,10 @@ def notification_feed(notifications: DataFrame, tickets: DataFrame, projects: Da
     even if a project is named); otherwise the project's name.
     """
     n = distinct_notifications(notifications).filter(F.col("user_id").isNotNull())
-    ranked = top_k(n, "user_id", [F.col("created_at").desc_nulls_last(), F.col("id").desc_nulls_last()], k)
+    # Distinct notifications may share an id and time; the remaining columns settle the order.
+    tie_break = [F.col(c).asc_nulls_last() for c in ("ticket_id", "project_id", "title", "message", "is_read", "read_at")]
+    order = [F.col("created_at").desc_nulls_last(), F.col("id").desc_nulls_last(), *tie_break]
+    ranked = top_k(n, "user_id", order, k)
     t = tickets.select(F.col("id").alias("_tid"), "ticket_number")
     p = projects.select(F.col("id").alias("_pid"), F.col("name").alias("_pname"))
     j = ranked.join(t, ranked["ticket_id"] == t["_tid"], "left").join(p, ranked["project_id"] == p["_pid"], "left")
