@@ -504,3 +504,28 @@ def export_report_json(spark, root):
     dest = new_output_dir(spark, "engineer-performance-json")
     snapshot.export_json(reports.engineer_performance(d.users, d.tickets), dest)
     return snapshot.read_json_lines(spark, dest)
+
+
+# ------------------------------------------------------------------ streams
+
+
+def stream_ticket_commands(spark, root):
+    """Read the ticket change log as a stream and keep the changed tickets current."""
+    from deskspark.streaming import tickets as stream
+
+    d = _desk(spark, root)
+    out = new_output_dir(spark, "ticket-command-stream")
+    source = stream.read_log_stream(spark, root, "ticket_commands")
+    stream.run_ticket_command_stream(spark, source, d.users, d.tickets, out, f"{out}/_checkpoint")
+    return stream.ticket_stream_state(spark, out)
+
+
+def stream_ticket_creation(spark, root):
+    """Read ticket creation requests as a stream; number and append the accepted ones."""
+    from deskspark.streaming import tickets as stream
+
+    d = _desk(spark, root)
+    out = new_output_dir(spark, "ticket-creation-stream")
+    source = stream.read_log_stream(spark, root, "new_tickets")
+    stream.run_creation_stream(spark, source, d.users, d.projects, d.tickets, out, f"{out}/_checkpoint")
+    return stream.creation_stream_outcomes(spark, out).select("seq", "outcome", "ticket_number")
