@@ -529,3 +529,22 @@ def stream_ticket_creation(spark, root):
     source = stream.read_log_stream(spark, root, "new_tickets")
     stream.run_creation_stream(spark, source, d.users, d.projects, d.tickets, out, f"{out}/_checkpoint")
     return stream.creation_stream_outcomes(spark, out).select("seq", "outcome", "ticket_number")
+
+
+# ------------------------------------------------------------------ composite runs
+
+
+def apply_desk_commands(spark, root):
+    """Apply the whole desk request log and write the new snapshot; returns (seq, op, outcome)."""
+    from deskspark.plans.refresh import apply_desk_log
+
+    d = _desk(spark, root)
+    applied = apply_desk_log(d.desk_commands, {name: d.table(name) for name in schemas.DESK_TABLES})
+    return persist(spark, applied, "desk-commands")
+
+
+def nightly_desk_refresh(spark, root):
+    """Load, apply all change logs, check, write the snapshot and refresh the reports."""
+    from deskspark.plans.refresh import nightly_desk_refresh as run
+
+    return run(spark, root, new_output_dir(spark, "nightly"), AS_OF)
