@@ -1,12 +1,15 @@
 """Ranking and running values within a key, safe against hot keys.
 
 A plain ``Window.partitionBy(key)`` sends every row of a key to one task, so one key
-holding a third of the data would run on one core. The helpers here range-partition
-on (key, order) instead: a hot key is spread over many partitions, each partition
-ranks or scans its own slice, and a small per-(key, partition) summary supplies the
-offset or carried value from earlier slices. Top-k uses a plain window, because Spark
-plans it with a map-side ``WindowGroupLimit`` that keeps at most k rows per key and
-input partition before the shuffle.
+holding a third of the data would run on one core. The helpers here cut each key's rows
+into slices by the order value itself, ``floor(order / width)``: slices are contiguous
+in order, hold at most ``width`` rows when the order value is a unique integer (a seq
+or an id), and are the same on every evaluation. Each (key, slice) group is ranked or
+scanned on its own; a small per-(key, slice) summary then carries the count or the last
+value from the earlier slices of the key.
+
+Top-k uses a plain window, because Spark plans it with a map-side ``WindowGroupLimit``
+that keeps at most k rows per key and input partition before the shuffle.
 """
 
 from __future__ import annotations
@@ -18,7 +21,12 @@ from pyspark.sql import functions as F
 
 from deskspark.session import new_output_dir
 
-_PID = "_slice"
+_SLICE = "_slice"
+
+# Default slice width for unique integer orders (seq, id): at most 2^20 rows per slice.
+INTEGER_WIDTH = 1 << 20
+# Slice width for time orders, in milliseconds: one hour.
+HOUR_MS = 3_600_000
 
 
 def _cols(names) -> list[str]:
@@ -31,89 +39,83 @@ def top_k(df: DataFrame, keys, order: list[Column], k: int, rank_col: str = "ran
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= F.lit(k))
 
 
-def _slices(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """Range-partition on (keys, order) and tag each row with its slice.
-
-    The range bounds come from sampling the input, whose row order after a shuffle is not
-    fixed, so two evaluations could cut the slices differently. The tagged rows are
-    therefore written once to the shared work folder and read back: both the per-slice
-    pass and the per-slice summary then see the very same slices, and lineage is cut.
-    """
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in keys], *order).withColumn(
-        _PID, F.spark_partition_id()
-    )
-    return materialize(tagged, "slices")
-
-
-def materialize(df: DataFrame, kind: str) -> DataFrame:
-    """Write ``df`` as a table in the shared work folder and read it back."""
-    path = new_output_dir(df.sparkSession, kind)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
+def _slice(value: Column, width: int) -> Column:
+    return F.floor(value / F.lit(width)).cast("bigint")
 
 
-def positions(df: DataFrame, keys, order: list[Column], name: str = "position") -> DataFrame:
-    """Number the rows of each key 1, 2, ... under ``order`` (ties broken by ``order``)."""
-    keys = _cols(keys)
-    sliced = _slices(df, keys, order)
-    local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy(_PID, *keys).orderBy(*order)))
-    sizes = sliced.groupBy(*keys, _PID).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, _PID, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    offsets = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in keys], F.col(_PID).alias("_o_pid"), "_off")
+def _stitch(rows: DataFrame, summary: DataFrame, keys: list[str], carried: list[str]) -> DataFrame:
+    """Join each row to the summary of its (key, slice), NULL-safe on the key."""
+    s = summary.select(*[F.col(c).alias(f"_o_{c}") for c in keys], F.col(_SLICE).alias("_o_slice"), *carried)
     on = reduce(
         lambda a, b: a & b,
-        [local[c].eqNullSafe(offsets[f"_o_{c}"]) for c in keys] + [local[_PID] == offsets["_o_pid"]],
+        [rows[c].eqNullSafe(s[f"_o_{c}"]) for c in keys] + [rows[_SLICE].eqNullSafe(s["_o_slice"])],
     )
-    joined = local.join(offsets, on, "inner")
-    return joined.withColumn(name, (F.col("_off") + F.col("_local")).cast("int")).drop(
-        _PID, "_local", "_off", "_o_pid", *[f"_o_{c}" for c in keys]
+    return rows.join(s, on, "inner").drop("_o_slice", *[f"_o_{c}" for c in keys])
+
+
+def positions(
+    df: DataFrame,
+    keys,
+    order: list[Column],
+    slice_by: Column,
+    width: int = INTEGER_WIDTH,
+    name: str = "position",
+    nulls_last: bool = True,
+) -> DataFrame:
+    """Number the rows of each key 1, 2, ... under ``order``.
+
+    ``slice_by`` is a numeric expression that never decreases along ``order`` (the
+    leading order column, as a number); rows are ranked within slices of ``width`` and
+    offset by the sizes of the key's earlier slices.
+    """
+    keys = _cols(keys)
+    staged = df.withColumn(_SLICE, _slice(slice_by, width))
+    local = staged.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, _SLICE).orderBy(*order)))
+    slice_order = F.col(_SLICE).asc_nulls_last() if nulls_last else F.col(_SLICE).asc_nulls_first()
+    before = Window.partitionBy(*keys).orderBy(slice_order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        staged.groupBy(*keys, _SLICE)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select(*keys, _SLICE, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     )
+    joined = _stitch(local, offsets, keys, ["_off"])
+    return joined.withColumn(name, (F.col("_off") + F.col("_local")).cast("int")).drop(_SLICE, "_local", "_off")
 
 
-def running_last(df: DataFrame, keys, order_col: str, values: dict[str, Column]) -> DataFrame:
+def running_last(df: DataFrame, keys, order_col: str, values: dict[str, Column], width: int = INTEGER_WIDTH) -> DataFrame:
     """For each row, the last non-NULL value of each expression over the key's rows up to
     and including this one in ``order_col`` order (NULL when there is none yet).
 
-    ``values`` maps output column names to expressions evaluated per row. Wrap a value in a
-    struct when an explicit NULL must count as a value.
+    ``order_col`` is a non-NULL integer column, unique within a key. ``values`` maps
+    output names to expressions evaluated per row; wrap a value in a struct when an
+    explicit NULL must count as a value.
     """
     keys = _cols(keys)
-    staged = df.select("*", *[expr.alias(f"_v_{out}") for out, expr in values.items()])
-    sliced = _slices(staged, keys, [F.col(order_col).asc_nulls_first()])
-    upto = Window.partitionBy(_PID, *keys).orderBy(F.col(order_col).asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, 0
+    staged = df.select("*", *[expr.alias(f"_v_{out}") for out, expr in values.items()]).withColumn(
+        _SLICE, _slice(F.col(order_col), width)
     )
-    local = sliced.select(
+    upto = Window.partitionBy(*keys, _SLICE).orderBy(F.col(order_col)).rowsBetween(Window.unboundedPreceding, 0)
+    local = staged.select(
         "*", *[F.last(f"_v_{out}", ignorenulls=True).over(upto).alias(f"_l_{out}") for out in values]
     )
-    tails = sliced.groupBy(*keys, _PID).agg(
+    tails = staged.groupBy(*keys, _SLICE).agg(
         *[
-            F.max_by(F.col(f"_v_{out}"), F.when(F.col(f"_v_{out}").isNotNull(), F.col(order_col))).alias(
-                f"_t_{out}"
-            )
+            F.max_by(F.col(f"_v_{out}"), F.when(F.col(f"_v_{out}").isNotNull(), F.col(order_col))).alias(f"_t_{out}")
             for out in values
         ]
     )
-    earlier = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy(F.col(_SLICE)).rowsBetween(Window.unboundedPreceding, -1)
     carried = tails.select(
-        *[F.col(c).alias(f"_o_{c}") for c in keys],
-        F.col(_PID).alias("_o_pid"),
-        *[F.last(f"_t_{out}", ignorenulls=True).over(earlier).alias(f"_c_{out}") for out in values],
-    )
-    on = reduce(
-        lambda a, b: a & b,
-        [local[c].eqNullSafe(carried[f"_o_{c}"]) for c in keys] + [local[_PID] == carried["_o_pid"]],
+        *keys, _SLICE, *[F.last(f"_t_{out}", ignorenulls=True).over(earlier).alias(f"_c_{out}") for out in values]
     )
-    joined = local.join(carried, on, "inner")
-    out = joined.select(
-        *df.columns,
-        *[F.coalesce(F.col(f"_l_{o}"), F.col(f"_c_{o}")).alias(o) for o in values],
+    joined = _stitch(local, carried, keys, [f"_c_{out}" for out in values])
+    return joined.select(
+        *df.columns, *[F.coalesce(F.col(f"_l_{o}"), F.col(f"_c_{o}")).alias(o) for o in values]
     )
-    return out
+
+
+def materialize(df: DataFrame, kind: str) -> DataFrame:
+    """Write ``df`` as a table in the shared work folder and read it back (cuts lineage)."""
+    path = new_output_dir(df.sparkSession, kind)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -43,9 +43,10 @@ def verify_users(desk_commands: DataFrame, users: DataFrame) -> Applied:
         users.filter(F.col("verification_token").isNotNull()).select("id", F.col("verification_token").alias("token")),
         "token",
         [F.col("id").asc()],
+        slice_by=F.col("id"),
         name="_k",
     )
-    asks = positions(c.filter(F.col("token").isNotNull()), "token", [F.col("seq").asc()], name="_k")
+    asks = positions(c.filter(F.col("token").isNotNull()), "token", [F.col("seq").asc()], slice_by=F.col("seq"), name="_k")
     matched = asks.join(holders, ["token", "_k"], "inner").select("seq", F.col("id").alias("user_id"))
     outcomes = c.join(matched, "seq", "left").select(
         "seq", F.when(F.col("user_id").isNotNull(), "ok").otherwise("not_found").alias("outcome"), "user_id"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskspark.functions import columns as C
-from deskspark.functions.ranking import positions, top_k
+from deskspark.functions.ranking import HOUR_MS, positions, top_k
 from deskspark.sources import schemas
 
 USER_DIRECTORY_COLUMNS = ["id", "username", "email", "role", "level", "is_verified", "user_master_id", "created_at"]
@@ -130,7 +130,10 @@ def project_details(view_requests: DataFrame, users: DataFrame, projects: DataFr
 def comment_threads(comments: DataFrame, users: DataFrame) -> DataFrame:
     """Per ticket: its comments oldest first, numbered, with the author's name."""
     c = comments.join(_names(users, "author_id", "author_name"), "author_id", "inner")
-    numbered = positions(c, "ticket_id", [F.col("created_at").asc_nulls_last(), F.col("id").asc()])
+    numbered = positions(
+        c, "ticket_id", [F.col("created_at").asc_nulls_last(), F.col("id").asc()],
+        slice_by=C.epoch_millis("created_at"), width=HOUR_MS,
+    )
     return numbered.select(
         "ticket_id", "position", "id", "author_id", "author_name", "content", "attachment_path", "attachment_name",
         "created_at",

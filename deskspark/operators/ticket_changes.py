@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from deskspark.functions import columns as C
 from deskspark.functions.commands import Applied, distinct_commands, first_failure, new_ids, too_long, with_actor
-from deskspark.functions.ranking import positions, running_last
+from deskspark.functions.ranking import materialize, positions, running_last
 from deskspark.sources import schemas
 
 TICKET_OPS = ("status", "assign", "approve")
@@ -117,7 +117,9 @@ def apply_ticket_commands(ticket_commands: DataFrame, users: DataFrame, tickets:
         .when(C.eq(op, "approve"), approve_label)
         .otherwise(F.lit("invalid"))
     )
-    c = c.withColumn("outcome", outcome)
+    # Stored once: the second pass and every output read the labels from the work folder
+    # instead of re-planning and re-running the first pass.
+    c = materialize(c.withColumn("outcome", outcome), "ticket-command-labels")
     ok = F.col("outcome") == "ok"
     status_ok = ok & C.eq(op, "status")
     c = running_last(
@@ -140,7 +142,9 @@ def apply_ticket_commands(ticket_commands: DataFrame, users: DataFrame, tickets:
         "approved_by_master_after": F.coalesce(F.col("_m"), F.col("_m0")),
         "approved_by_admin_after": F.coalesce(F.col("_a"), F.col("_a0")),
     }
-    labelled = c.select("seq", "ticket_id", "ts", "outcome", *[expr.alias(n) for n, expr in state.items()])
+    labelled = materialize(
+        c.select("seq", "ticket_id", "ts", "outcome", *[expr.alias(n) for n, expr in state.items()]), "ticket-command-states"
+    )
     outcomes = labelled.select(
         "seq", "ticket_id", "outcome", *[F.when(F.col("outcome") == "ok", F.col(n)).alias(n) for n in STATE_COLUMNS]
     )
@@ -203,7 +207,7 @@ def _number(requests: DataFrame, projects: DataFrame, tickets: DataFrame, prefix
     r = requests.join(codes, "project_id", "inner")
     top = _suffixes(tickets, prefix).withColumnRenamed("code", "_code")
     r = r.join(top, "_code", "left")
-    r = positions(r, "project_id", [F.col("seq").asc()], name="_pos")
+    r = positions(r, "project_id", [F.col("seq").asc()], slice_by=F.col("seq"), name="_pos")
     n = F.coalesce(F.col("_top"), F.lit(0)) + F.col("_pos")
     # %04d pads to four digits and never truncates (9999 is followed by 10000), unlike lpad.
     number = F.concat(F.lit(prefix + "-"), F.col("_code"), F.lit("-"), F.format_string("%04d", n))
