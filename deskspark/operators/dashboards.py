@@ -255,12 +255,13 @@ def role_dashboard(users: DataFrame, projects: DataFrame, tickets: DataFrame, pr
         .select("user_id", F.struct("total_users", "verified_users", F.coalesce("by_status", F.array()).alias("status_counts"), "total_products", "monitoring_products").alias("master_panel"))
     )
 
-    one = F.lit(1).alias("_k")
-    roles = verified_role_counts(users).agg(F.sort_array(F.collect_list(F.struct("role", "count"))).alias("verified_roles")).select(one, "verified_roles")
-    statuses = ticket_status_counts(tickets).agg(F.sort_array(F.collect_list(F.struct("status", "count"))).alias("status_counts")).select(one, "status_counts")
-    totals = active_project_counts(projects).select(one, "total_projects", "active_projects")
-    admin_panel = roles.join(statuses, "_k").join(totals, "_k").select(
-        "_k", F.struct("verified_roles", "status_counts", "total_projects", "active_projects").alias("admin_panel")
+    # The admin panel is global and one row: three scalar subqueries, no join.
+    roles = verified_role_counts(users).agg(F.sort_array(F.collect_list(F.struct("role", "count")))).scalar()
+    statuses = ticket_status_counts(tickets).agg(F.sort_array(F.collect_list(F.struct("status", "count")))).scalar()
+    totals = active_project_counts(projects).select(F.struct("total_projects", "active_projects")).scalar()
+    admin_panel = F.struct(
+        roles.alias("verified_roles"), statuses.alias("status_counts"),
+        totals.getField("total_projects").alias("total_projects"), totals.getField("active_projects").alias("active_projects"),
     )
 
     role = F.col("role")
@@ -268,13 +269,11 @@ def role_dashboard(users: DataFrame, projects: DataFrame, tickets: DataFrame, pr
         accounts.join(user_panel, "user_id", "left")
         .join(engineer_panel, "user_id", "left")
         .join(master_panel, "user_id", "left")
-        .withColumn("_k", F.when(C.eq(role, C.ADMIN), F.lit(1)))
-        .join(admin_panel, "_k", "left")
     )
     return out.select(
         "user_id", "role",
         F.when(C.eq(role, C.USER), F.col("user_panel")).alias("user_panel"),
         F.when(C.eq(role, C.ENGINEER), F.col("engineer_panel")).alias("engineer_panel"),
         F.when(C.eq(role, C.MASTER), F.col("master_panel")).alias("master_panel"),
-        F.when(C.eq(role, C.ADMIN), F.col("admin_panel")).alias("admin_panel"),
+        F.when(C.eq(role, C.ADMIN), admin_panel).alias("admin_panel"),
     )
