@@ -64,12 +64,14 @@ def settle(labels: DataFrame, step, key: str = "seq", col: str = "outcome", max_
     (for example a name is taken only if an earlier command was accepted), the labelling
     is the unique fixed point, and every round fixes at least one more level of that
     dependency chain, so the loop ends after (chain depth + 1) rounds. Each round is a
-    few aggregates and joins; its result is checkpointed to the shared checkpoint
-    folder so lineage stays short and a lost executor recomputes one round only.
+    few aggregates and joins; its result is written once to the shared work folder so
+    lineage stays short and a lost executor recomputes one round only.
     """
-    current = labels.checkpoint(eager=True)
+    from deskspark.functions.ranking import materialize
+
+    current = materialize(labels, "labels")
     for _ in range(max_rounds):
-        nxt = step(current).checkpoint(eager=True)
+        nxt = materialize(step(current), "labels")
         a, b = nxt.alias("a"), current.alias("b")
         changed = a.join(b, F.col(f"a.{key}") == F.col(f"b.{key}")).filter(
             ~F.col(f"a.{col}").eqNullSafe(F.col(f"b.{col}"))
