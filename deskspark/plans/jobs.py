@@ -61,6 +61,13 @@ def engineer_performance(spark, root):
     return reports.engineer_performance(d.users, d.tickets)
 
 
+def engineer_performance_range(spark, root):
+    """Engineer performance over tickets created from the start of AS_OF's year to AS_OF
+    (a date bound means its midnight); engineers without such tickets are left out."""
+    d = _desk(spark, root)
+    return reports.engineer_performance(d.users, d.tickets, dt.date(AS_OF.year, 1, 1), AS_OF)
+
+
 def project_status_matrix(spark, root):
     d = _desk(spark, root)
     return reports.project_status_matrix(d.projects, d.users, d.tickets)

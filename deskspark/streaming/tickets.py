@@ -94,7 +94,9 @@ def apply_ticket_command_batch(spark, batch: DataFrame, batch_id: int, users: Da
     prev_state = spark.read.schema(TICKET_STATE_SCHEMA).parquet(f"{done[-1]}/state.parquet") if done else spark.createDataFrame([], TICKET_STATE_SCHEMA)
     seen = _read_parts(spark, done, "outcomes", TICKET_OUTCOME_SCHEMA).select("seq")
     fresh = batch.dropDuplicates(["seq"]).join(seen, "seq", "left_anti")
-    applied = ticket_changes.apply_ticket_commands(fresh, users, overlay(tickets, prev_state))
+    # Only the tickets this batch names are read and overlaid, not the whole table.
+    touched = tickets.join(fresh.select(F.col("ticket_id").alias("id")).distinct(), "id", "left_semi")
+    applied = ticket_changes.apply_ticket_commands(fresh, users, overlay(touched, prev_state))
     changed = applied.outcomes.filter(F.col("outcome") == "ok").select(F.col("ticket_id").alias("id")).distinct()
     changed_rows = applied.tables["tickets"].join(changed, "id", "left_semi").select(F.col("id").alias("ticket_id"), *STATE_COLUMNS)
     new_state = prev_state.join(changed_rows.select("ticket_id"), "ticket_id", "left_anti").unionByName(changed_rows)
