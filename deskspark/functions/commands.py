@@ -21,6 +21,7 @@ class Applied:
 
     outcomes: DataFrame
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    added: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def distinct_commands(cmds: DataFrame, op: str | None = None) -> DataFrame:

@@ -200,12 +200,18 @@ def _suffixes(tickets: DataFrame, prefix: str) -> DataFrame:
     return parsed.groupBy("code").agg(F.max(F.col("digits").try_cast("bigint")).alias("_top"))
 
 
-def _number(requests: DataFrame, projects: DataFrame, tickets: DataFrame, prefix: str) -> DataFrame:
+def number_state(tickets: DataFrame, prefix: str = "BITM") -> DataFrame:
+    """Highest numeric suffix per project code (columns code, _top): the state numbering
+    continues from. A stream keeps it between batches instead of re-reading all tickets."""
+    return _suffixes(tickets, prefix)
+
+
+def _number(requests: DataFrame, projects: DataFrame, tickets: DataFrame, prefix: str, top: DataFrame | None = None) -> DataFrame:
     """Adds ticket_number to requests of existing projects, numbering each project's
     requests in seq order after its highest existing suffix."""
     codes = projects.select(F.col("id").alias("project_id"), F.col("code").alias("_code"))
     r = requests.join(codes, "project_id", "inner")
-    top = _suffixes(tickets, prefix).withColumnRenamed("code", "_code")
+    top = (top if top is not None else _suffixes(tickets, prefix)).withColumnRenamed("code", "_code")
     r = r.join(top, "_code", "left")
     r = positions(r, "project_id", [F.col("seq").asc()], slice_by=F.col("seq"), name="_pos")
     n = F.coalesce(F.col("_top"), F.lit(0)) + F.col("_pos")
@@ -220,12 +226,24 @@ def number_tickets(new_tickets: DataFrame, projects: DataFrame, tickets: DataFra
     return _number(r, projects, tickets, prefix).select("seq", "project_id", "ticket_number")
 
 
-def create_tickets(new_tickets: DataFrame, users: DataFrame, projects: DataFrame, tickets: DataFrame, prefix: str = "BITM") -> Applied:
+def create_tickets(
+    new_tickets: DataFrame,
+    users: DataFrame,
+    projects: DataFrame,
+    tickets: DataFrame,
+    prefix: str = "BITM",
+    numbers: DataFrame | None = None,
+    top_id: DataFrame | None = None,
+) -> Applied:
     """Validate creation requests, number the accepted ones and append them.
 
     Checked in order: unknown_actor, not_found (project), forbidden (role user not owning
     the project), invalid (missing title, issue type, severity or description, or a value
     over its length limit), else ok. Rejected requests use up no number.
+
+    ``numbers`` (code, _top) and ``top_id`` (one row, column id) stand in for scanning
+    ``tickets`` when a caller already keeps them; the appended rows are also returned on
+    their own as ``added["tickets"]``.
     """
     r = with_actor(distinct_commands(new_tickets), users)
     owners = projects.select(F.col("id").alias("project_id"), F.col("owner_id").alias("_owner"), F.lit(True).alias("_pfound"))
@@ -245,8 +263,8 @@ def create_tickets(new_tickets: DataFrame, users: DataFrame, projects: DataFrame
             ]
         ),
     )
-    accepted = _number(r.filter(F.col("outcome") == "ok"), projects, tickets, prefix)
-    accepted = accepted.withColumn("ticket_id", new_ids(accepted, tickets))
+    accepted = _number(r.filter(F.col("outcome") == "ok"), projects, tickets, prefix, numbers)
+    accepted = accepted.withColumn("ticket_id", new_ids(accepted, top_id if top_id is not None else tickets))
     outcomes = r.select("seq", "outcome").join(accepted.select("seq", "ticket_number", "ticket_id"), "seq", "left")
     rows = accepted.select(
         F.col("ticket_id").alias("id"), "ticket_number", "project_id", F.col("actor_id").alias("creator_id"),
@@ -256,4 +274,8 @@ def create_tickets(new_tickets: DataFrame, users: DataFrame, projects: DataFrame
         F.lit(False).alias("is_approved_by_user_master"), F.lit(False).alias("is_approved_by_super_admin"),
         F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"),
     )
-    return Applied(outcomes.select("seq", "outcome", "ticket_number", "ticket_id"), {"tickets": tickets.unionByName(rows)})
+    return Applied(
+        outcomes.select("seq", "outcome", "ticket_number", "ticket_id"),
+        {"tickets": tickets.unionByName(rows)},
+        {"tickets": rows},
+    )

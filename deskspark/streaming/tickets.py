@@ -136,20 +136,35 @@ def ticket_stream_outcomes(spark: SparkSession, out: str) -> DataFrame:
 CREATION_OUTCOME_SCHEMA = "seq bigint, outcome string, ticket_number string, ticket_id bigint"
 
 
+NUMBERS_SCHEMA = "code string, _top bigint"
+
+
 def apply_creation_batch(spark, batch: DataFrame, batch_id: int, users: DataFrame, projects: DataFrame, tickets: DataFrame, out: str) -> None:
-    """Number and append one micro-batch of creation requests after the committed ones."""
+    """Number and append one micro-batch of creation requests after the committed ones.
+
+    The stored tickets are scanned once, by the first batch, for the highest number
+    suffix per project code and the highest id; every batch then carries both forward
+    as small state, so later batches never re-read the tickets table.
+    """
     if _is_committed(spark, out, batch_id):
         return
     done = _committed(spark, out)
-    appended = _read_parts(spark, done, "tickets", schemas.TICKETS)
+    if done:
+        numbers = spark.read.schema(NUMBERS_SCHEMA).parquet(f"{done[-1]}/numbers.parquet")
+        top_id = spark.read.schema("id bigint").parquet(f"{done[-1]}/top_id.parquet")
+    else:
+        numbers = ticket_changes.number_state(tickets)
+        top_id = tickets.agg(F.max("id").alias("id"))
     seen = _read_parts(spark, done, "outcomes", CREATION_OUTCOME_SCHEMA).select("seq")
     fresh = batch.dropDuplicates(["seq"]).join(seen, "seq", "left_anti")
-    applied = ticket_changes.create_tickets(fresh, users, projects, tickets.unionByName(appended))
-    ok = applied.outcomes.filter(F.col("outcome") == "ok").select(F.col("ticket_id").alias("id"))
-    new_rows = applied.tables["tickets"].join(ok, "id", "left_semi")
+    applied = ticket_changes.create_tickets(fresh, users, projects, tickets, numbers=numbers, top_id=top_id)
     folder = f"{out}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
     applied.outcomes.write.mode("errorifexists").parquet(f"{folder}/outcomes.parquet")
-    new_rows.write.mode("errorifexists").parquet(f"{folder}/tickets.parquet")
+    applied.added["tickets"].write.mode("errorifexists").parquet(f"{folder}/tickets.parquet")
+    added = spark.read.schema(schemas.TICKETS).parquet(f"{folder}/tickets.parquet")
+    new_numbers = numbers.unionByName(ticket_changes.number_state(added)).groupBy("code").agg(F.max("_top").alias("_top"))
+    new_numbers.write.mode("errorifexists").parquet(f"{folder}/numbers.parquet")
+    top_id.unionByName(added.select("id")).agg(F.max("id").alias("id")).write.mode("errorifexists").parquet(f"{folder}/top_id.parquet")
     _commit(spark, out, batch_id, folder)
 
 
