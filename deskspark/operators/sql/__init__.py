@@ -1,4 +1,4 @@
-"""Reference statements (DuckDB dialect) of what the operators compute, one file per job.
+"""Plain-SQL statements (DuckDB dialect) of what the operators compute, one file per job.
 
 Each file states a job's result in plain SQL over the tables registered as views under
 their names; tests compare the Spark job with it.
