@@ -40,8 +40,13 @@ def persist(spark: SparkSession, applied: Applied, kind: str) -> DataFrame:
 # ------------------------------------------------------------------ reports
 
 
+def _month_tickets(spark, root):
+    """Tickets of AS_OF's month only, pruned to that month's folder when partitioned."""
+    return read_table(spark, root, "tickets", check=False, months=[f"{AS_OF:%Y-%m}"])
+
+
 def monthly_ticket_status(spark, root):
-    return reports.monthly_ticket_status(_desk(spark, root).tickets, AS_OF)
+    return reports.monthly_ticket_status(_month_tickets(spark, root), AS_OF)
 
 
 def monthly_project_status(spark, root):
@@ -109,7 +114,7 @@ def system_summary(spark, root):
 
 def daily_ticket_trend(spark, root):
     d = _desk(spark, root)
-    return reports.daily_ticket_trend(d.tickets, d.projects, d.users, AS_OF)
+    return reports.daily_ticket_trend(_month_tickets(spark, root), d.projects, d.users, AS_OF)
 
 
 # ------------------------------------------------------------------ dashboards

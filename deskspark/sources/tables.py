@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskspark.sources import schemas
@@ -32,17 +33,22 @@ def _check(name: str, found: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"{name}: stored columns {got} differ from declared {want}")
 
 
-def read_table(spark: SparkSession, root: str, name: str, check: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, check: bool = True, months: list[str] | None = None) -> DataFrame:
     """One table under its declared schema.
 
     With ``check`` the footer schema is compared first; the data is then read with the
     declared schema so column pruning and filter pushdown reach the Parquet scan.
+    ``months`` ("yyyy-MM") limits a month-partitioned table to those creation months by
+    partition pruning, reading no other folder; an unpartitioned table is read whole
+    and the caller's own time filter does the work.
     """
     declared = schemas.ALL_TABLES[name]
     path = table_path(root, name)
     if check:
         _check(name, spark.read.parquet(path).schema, declared)
     df = spark.read.schema(declared).parquet(path)
+    if months is not None and MONTH_PARTITION in df.columns:
+        df = df.filter(F.col(MONTH_PARTITION).isin(*months))
     return df.select(*declared.fieldNames())
 
 

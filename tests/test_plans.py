@@ -52,3 +52,20 @@ def test_report_reads_only_needed_columns(spark, sf001):
 def test_top_k_limits_before_the_shuffle(spark, sf001):
     text = plan(jobs.recent_created_tickets(spark, sf001))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_month_reports_prune_partitions_of_a_snapshot(spark, sf01):
+    import os
+    import tempfile
+
+    from deskspark.sources import snapshot
+    from deskspark.sources.tables import load_tables
+
+    d = load_tables(spark, sf01)
+    dest = os.path.join(tempfile.mkdtemp(prefix="pruned-"), "snap")
+    snapshot.write_tables({name: d.table(name) for name in ("users", "projects", "tickets")}, dest)
+    for name in ("monthly_ticket_status", "daily_ticket_trend"):
+        pruned = getattr(jobs, name)(spark, dest)
+        assert "PartitionFilters: [isnotnull(created_month" in plan(pruned)
+        whole = getattr(jobs, name)(spark, sf01)
+        assert sorted(map(tuple, pruned.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
