@@ -71,19 +71,19 @@ def assignee_status_counts(tickets: DataFrame) -> DataFrame:
     )
 
 
-def assignee_project_load(tickets: DataFrame, projects: DataFrame) -> DataFrame:
-    """Per assignee and project: assigned and completed tickets; equal project names stay apart."""
+def assignee_project_load(tickets: DataFrame, projects: DataFrame, ordered: bool = True) -> DataFrame:
+    """Per assignee and project: assigned and completed tickets; equal project names stay
+    apart. Busiest first unless ``ordered`` is false (callers that regroup the rows)."""
     load = (
         tickets.filter(F.col("assigned_engineer_id").isNotNull())
         .groupBy(F.col("assigned_engineer_id").alias("engineer_id"), "project_id")
         .agg(F.count(F.lit(1)).alias("ticket_count"), C.status_count("complete").alias("completed_count"))
     )
     names = projects.select(F.col("id").alias("project_id"), F.col("name").alias("project_name"))
-    return (
-        load.join(names, "project_id", "inner")
-        .select("engineer_id", "project_id", "project_name", "ticket_count", "completed_count")
-        .orderBy(F.col("ticket_count").desc(), "engineer_id", "project_id")
+    out = load.join(names, "project_id", "inner").select(
+        "engineer_id", "project_id", "project_name", "ticket_count", "completed_count"
     )
+    return out.orderBy(F.col("ticket_count").desc(), "engineer_id", "project_id") if ordered else out
 
 
 def tenant_member_counts(users: DataFrame) -> DataFrame:
@@ -241,7 +241,7 @@ def role_dashboard(users: DataFrame, projects: DataFrame, tickets: DataFrame, pr
 
     recent_a = _nested(recent_assigned_tickets(tickets, projects, users, k).withColumnRenamed("engineer_id", "user_id"), "user_id", "recent", ["rank", "ticket_id", "ticket_number", "title", "status", "created_at", "project_name", "project_code", "creator_name"], "rank")
     by_status_a = _nested(assignee_status_counts(tickets).withColumnRenamed("engineer_id", "user_id"), "user_id", "by_status", ["status", "count"])
-    load = _nested(assignee_project_load(tickets, projects).withColumnRenamed("engineer_id", "user_id"), "user_id", "load", ["project_id", "project_name", "ticket_count", "completed_count"])
+    load = _nested(assignee_project_load(tickets, projects, ordered=False).withColumnRenamed("engineer_id", "user_id"), "user_id", "load", ["project_id", "project_name", "ticket_count", "completed_count"])
     engineer_panel = (
         accounts.select("user_id").join(recent_a, "user_id", "left").join(by_status_a, "user_id", "left").join(load, "user_id", "left")
         .select("user_id", F.struct(F.coalesce("recent", F.array()).alias("recent_tickets"), F.coalesce("by_status", F.array()).alias("status_counts"), F.coalesce("load", F.array()).alias("project_load")).alias("engineer_panel"))
