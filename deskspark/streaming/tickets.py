@@ -106,17 +106,23 @@ def apply_ticket_command_batch(spark, batch: DataFrame, batch_id: int, users: Da
     _commit(spark, out, batch_id, folder)
 
 
+def _start(source: DataFrame, checkpoint: str, handler, every: str | None):
+    """Run ``handler`` per micro-batch. Without ``every`` drain what is available and
+    stop; with it (e.g. "1 minute") keep running and return the query handle."""
+    writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler)
+    if every is None:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return None
+    return writer.trigger(processingTime=every).start()
+
+
 def run_ticket_command_stream(
-    spark: SparkSession, source: DataFrame, users: DataFrame, tickets: DataFrame, out: str, checkpoint: str
-) -> None:
-    """Apply every command available in ``source`` (a stream), then stop."""
-    query = (
-        source.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, bid: apply_ticket_command_batch(spark, df, bid, users, tickets, out))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    spark: SparkSession, source: DataFrame, users: DataFrame, tickets: DataFrame, out: str, checkpoint: str,
+    every: str | None = None,
+):
+    """Apply the commands of ``source`` (a stream) batch by batch."""
+    return _start(source, checkpoint, lambda df, bid: apply_ticket_command_batch(spark, df, bid, users, tickets, out), every)
 
 
 def ticket_stream_state(spark: SparkSession, out: str) -> DataFrame:
@@ -169,15 +175,13 @@ def apply_creation_batch(spark, batch: DataFrame, batch_id: int, users: DataFram
 
 
 def run_creation_stream(
-    spark: SparkSession, source: DataFrame, users: DataFrame, projects: DataFrame, tickets: DataFrame, out: str, checkpoint: str
-) -> None:
-    query = (
-        source.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, bid: apply_creation_batch(spark, df, bid, users, projects, tickets, out))
-        .trigger(availableNow=True)
-        .start()
+    spark: SparkSession, source: DataFrame, users: DataFrame, projects: DataFrame, tickets: DataFrame, out: str,
+    checkpoint: str, every: str | None = None,
+):
+    """Number and append the creation requests of ``source`` (a stream) batch by batch."""
+    return _start(
+        source, checkpoint, lambda df, bid: apply_creation_batch(spark, df, bid, users, projects, tickets, out), every
     )
-    query.awaitTermination()
 
 
 def creation_stream_outcomes(spark: SparkSession, out: str) -> DataFrame:
