@@ -52,6 +52,24 @@ def read_table(spark: SparkSession, root: str, name: str, check: bool = True, mo
     return df.select(*declared.fieldNames())
 
 
+def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict, partitions: int = 64) -> DataFrame:
+    """A desk table read from a relational database over JDBC, cast to its declared schema.
+
+    The read is split into ``partitions`` id ranges between the table's smallest and
+    largest id, so many tasks read in parallel instead of one connection reading all.
+    """
+    declared = schemas.ALL_TABLES[name]
+    bounds = spark.read.jdbc(url, f"(SELECT min(id) AS lo, max(id) AS hi FROM {name}) bounds", properties=properties).first()
+    if bounds is None or bounds["lo"] is None:
+        df = spark.read.jdbc(url, name, properties=properties)
+    else:
+        df = spark.read.jdbc(
+            url, name, column="id", lowerBound=int(bounds["lo"]), upperBound=int(bounds["hi"]) + 1,
+            numPartitions=partitions, properties=properties,
+        )
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
+
+
 @dataclass
 class Desk:
     """Lazily loaded desk tables of one root folder."""
