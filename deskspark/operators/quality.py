@@ -19,21 +19,6 @@ def _violations(rows: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), rows)
 
 
-def _not_null(df: DataFrame, cols: list[str]) -> DataFrame:
-    """One row per (id, column) that is NULL, via a single scan and an explode."""
-    flagged = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols])
-    return (
-        df.select("id", F.explode(F.array_compact(flagged)).alias("column"))
-        .withColumn("rule", F.lit("not_null"))
-    )
-
-
-def _length(df: DataFrame, limits: dict[str, int]) -> DataFrame:
-    """One row per (id, column) longer than its limit in characters."""
-    flagged = F.array(*[F.when(F.char_length(F.col(c)) > F.lit(n), F.lit(c)) for c, n in limits.items()])
-    return df.select("id", F.explode(F.array_compact(flagged)).alias("column")).withColumn("rule", F.lit("length"))
-
-
 def _unique(df: DataFrame, col: str) -> DataFrame:
     """Every row whose value is shared with another row (exact comparison)."""
     shared = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
@@ -53,8 +38,22 @@ def _foreign(df: DataFrame, col: str, parent: DataFrame) -> DataFrame:
     )
 
 
+def _row_rules(df: DataFrame, not_null: list[str], limits: dict[str, int]) -> DataFrame:
+    """NOT NULL and length violations of every row in one scan: each rule yields a
+    (column, rule) tag or NULL, and the non-NULL tags are exploded."""
+
+    def tag(c, rule):
+        return F.struct(F.lit(c).alias("column"), F.lit(rule).alias("rule"))
+
+    flagged = F.array(
+        *[F.when(F.col(c).isNull(), tag(c, "not_null")) for c in not_null],
+        *[F.when(F.char_length(F.col(c)) > F.lit(n), tag(c, "length")) for c, n in limits.items()],
+    )
+    return df.select("id", F.explode(F.array_compact(flagged)).alias("_v")).select("id", "_v.column", "_v.rule")
+
+
 def _table_checks(name: str, df: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
-    parts = [_not_null(df, schemas.NOT_NULL[name]), _length(df, schemas.LENGTH_LIMITS[name])]
+    parts = [_row_rules(df, schemas.NOT_NULL[name], schemas.LENGTH_LIMITS[name])]
     parts += [_unique(df, c) for c in schemas.UNIQUE.get(name, [])]
     parts += [_foreign(df, c, parents[p]) for c, p in schemas.FOREIGN_KEYS.get(name, {}).items()]
     return _violations(parts)
