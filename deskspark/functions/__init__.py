@@ -1,0 +1 @@
+"""Shared column expressions, skew-safe ranking and change-log helpers."""

@@ -1,0 +1 @@
+"""Jobs of (spark, root) and composite runs built from the operators."""

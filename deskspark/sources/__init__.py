@@ -1,0 +1 @@
+"""Table schemas, checked loading, snapshots and exports."""

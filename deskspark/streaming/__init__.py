@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep tickets current from change logs."""
