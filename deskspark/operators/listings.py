@@ -72,7 +72,9 @@ def _staff(role_col: str = "actor_role"):
 def ticket_details(view_requests: DataFrame, users: DataFrame, tickets: DataFrame, projects: DataFrame) -> DataFrame:
     """Ticket-read requests answered with an outcome and, when allowed, the enriched ticket."""
     reqs = view_requests.filter(C.eq("resource", "ticket") & C.eq("action", "read"))
-    t = enriched_tickets(tickets, projects, users).select(
+    # Only requested tickets are enriched: the request log is far smaller than the tickets.
+    asked = tickets.join(reqs.select(F.col("target_id").alias("id")).distinct(), "id", "left_semi")
+    t = enriched_tickets(asked, projects, users).select(
         F.col("id").alias("target_id"), "creator_id", "assigned_engineer_id", "ticket_number", "title", "status",
         "project_name", "project_code", "creator_name", "assigned_engineer_name", F.lit(True).alias("_found"),
     )
