@@ -108,7 +108,13 @@ def project_list(projects: DataFrame, users: DataFrame) -> DataFrame:
 def project_details(view_requests: DataFrame, users: DataFrame, projects: DataFrame, tickets: DataFrame) -> DataFrame:
     """Project-read requests answered with an outcome and the project with owner name and ticket count."""
     reqs = view_requests.filter(C.eq("resource", "project") & C.eq("action", "read"))
-    counts = tickets.groupBy(F.col("project_id").alias("target_id")).agg(F.count(F.lit(1)).alias("_n"))
+    asked = reqs.select(F.col("target_id").alias("project_id")).distinct()
+    counts = (
+        tickets.select("project_id")
+        .join(asked, "project_id", "left_semi")
+        .groupBy(F.col("project_id").alias("target_id"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
     p = projects.join(_names(users, "owner_id", "owner_name"), "owner_id", "inner").select(
         F.col("id").alias("target_id"), "owner_id", "name", "code", "status", "owner_name", F.lit(True).alias("_found")
     )
