@@ -1,0 +1,35 @@
+"""Connected components of a link table, as Spark joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from deskspark.functions.ranking import materialize
+
+
+def components(links: DataFrame) -> DataFrame:
+    """Columns a, b (bigint) -> one row (node, root) per node that has a link; root is
+    the smallest node it reaches.
+
+    Each pass hangs every node's larger neighbours, then its smaller ones, on the
+    smallest node it knows, until the links form stars; the number of passes grows with
+    the logarithm of the longest chain. Every pass is written to the shared work folder.
+    """
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    current = materialize(links.filter("a != b").distinct(), "links")
+    state = None
+    while True:
+        both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        low = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("m"))
+        up = both.join(low, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        up = materialize(up.filter("a != b").distinct(), "links")
+        low = up.groupBy("a").agg(F.min("b").alias("m"))
+        down = up.join(low, "a").filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        current = materialize(down.unionByName(low.select("a", F.col("m").alias("b"))).distinct(), "links")
+        seen = current.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(a, b))"), F.expr("bit_xor(hash(b, a))")).first()
+        if seen == state:
+            break
+        state = seen
+    roots = current.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+    return current.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)
