@@ -14,11 +14,12 @@ from functools import lru_cache
 import numpy as np
 
 # Pieces remembered per Python worker, about 250 bytes each.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 # End-of-document id after every text.
 END_ID = 0
 
 _GAP = re.compile(r"(?<=\S) (?=\S)")
+_ENDING = ".,:;!?)]}#*$%&|-\""
 _WIDE = re.compile(r" \s* ")
 
 
@@ -47,6 +48,7 @@ class PieceEncoder:
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.endings: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         """Ids of texts without special strings. One call for all: a special string between
@@ -54,7 +56,7 @@ class PieceEncoder:
         if not texts or not self.special:
             return [self._whole(t) for t in texts]
         mark = self.special[0]
-        ids = np.array(self.tokenizer.encode(mark.join(texts), add_special_tokens=False).ids, dtype="<u4")
+        ids = np.array(self.tokenizer.encode_batch_fast([mark.join(texts)], add_special_tokens=False)[0].ids, dtype="<u4")
         cuts = np.flatnonzero(ids == self.tokenizer.token_to_id(mark)).tolist()
         data = ids.tobytes()
         return [data[4 * a : 4 * b] for a, b in zip([0, *(c + 1 for c in cuts)], [*cuts, len(ids)])]
@@ -66,10 +68,19 @@ class PieceEncoder:
         """The ids of each text; special strings in it become their own ids."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
+            self.endings.clear()
         known = self.known
         split = [None if any(s in t for s in self.special) else pieces(t) for t in texts]
         fresh = [p for p in dict.fromkeys(p for parts in split if parts for p in parts[1:]) if p not in known]
-        known.update(zip(fresh, self._ids([" " + p for p in fresh])))
+        # Punctuation never joins the word before it, so most new pieces are a word, which
+        # may be known, and an ending that surely is.
+        ended = [(p, p[: len(core)], p[len(core) :]) for p in fresh if (core := p.rstrip(_ENDING)) != p and core[-1:].isalpha()]
+        apart = {p for p, _, _ in ended}
+        whole = [p for p in dict.fromkeys([*fresh, *(core for _, core, _ in ended)]) if p not in known and p not in apart]
+        known.update(zip(whole, self._ids([" " + p for p in whole])))
+        tails = [t for t in dict.fromkeys(t for _, _, t in ended) if t not in self.endings]
+        self.endings.update(zip(tails, self._ids(tails)))
+        known.update((p, known[core] + self.endings[tail]) for p, core, tail in ended)
         heads = iter(self._ids([parts[0] for parts in split if parts]))
         return [next(heads) + b"".join([known[p] for p in parts[1:]]) if parts else self._whole(t) for t, parts in zip(texts, split)]
 
