@@ -55,10 +55,12 @@ class Lexicon:
             for c in term:
                 node = node.setdefault(c, {})
             node[""] = term
-        # One edit leaves the first or the second half of a term as it is.
+        # One edit leaves the first or the second half of a term as it is, and the length
+        # within one. Pairs of (half, length of the word).
         long = [t for t in weights if len(t) >= FUZZY_CHARS]
-        self.heads, self.tails = {t[: len(t) // 2] for t in long}, {t[len(t) // 2 :] for t in long}
-        self.head_sizes, self.tail_sizes = sorted({len(x) for x in self.heads}), sorted({len(x) for x in self.tails})
+        self.heads = {(t[: len(t) // 2], len(t) + d) for t in long for d in (-1, 0, 1)}
+        self.tails = {(t[len(t) // 2 :], len(t) + d) for t in long for d in (-1, 0, 1)}
+        self.head_sizes, self.tail_sizes = sorted({len(x) for x, _ in self.heads}), sorted({len(x) for x, _ in self.tails})
         self.known: dict[str, tuple[str, bool] | None] = {}
 
     def near(self, word: str) -> str | None:
@@ -90,9 +92,10 @@ class Lexicon:
         word = piece.strip(_EDGE)
         if word in self.weights:
             return word, True
-        if len(word) < FUZZY_CHARS - 1 or word in self.harmless:
+        size = len(word)
+        if size < FUZZY_CHARS - 1 or word in self.harmless:
             return None
-        if any(word[:n] in self.heads for n in self.head_sizes) or any(word[-n:] in self.tails for n in self.tail_sizes):
+        if any((word[:n], size) in self.heads for n in self.head_sizes) or any((word[-n:], size) in self.tails for n in self.tail_sizes):
             term = self.near(word)
             return (term, False) if term else None
         return None
