@@ -58,7 +58,7 @@ def new_ids(cmds: DataFrame, existing: DataFrame, order_col: str = "seq") -> Col
     return (top + (F.col(order_col) - first) + F.lit(1)).cast("bigint")
 
 
-def settle(labels: DataFrame, step, key: str = "seq", col: str = "outcome", max_rounds: int = 1000) -> DataFrame:
+def settle(labels: DataFrame, step, key: str = "seq", col: str = "outcome") -> DataFrame:
     """Repeat ``step`` on a labelling until no label changes.
 
     For logs where a command's outcome depends only on the outcomes of earlier commands
@@ -71,7 +71,7 @@ def settle(labels: DataFrame, step, key: str = "seq", col: str = "outcome", max_
     from deskspark.functions.ranking import materialize
 
     current = materialize(labels, "labels")
-    for _ in range(max_rounds):
+    while True:
         nxt = materialize(step(current), "labels")
         a, b = nxt.alias("a"), current.alias("b")
         changed = a.join(b, F.col(f"a.{key}") == F.col(f"b.{key}")).filter(
@@ -80,7 +80,6 @@ def settle(labels: DataFrame, step, key: str = "seq", col: str = "outcome", max_
         current = nxt
         if changed == 0:
             return current
-    raise RuntimeError("labels did not settle")
 
 
 def too_long(col: str, limit: int) -> Column:

@@ -45,12 +45,35 @@ def visible_comments(users: DataFrame, tickets: DataFrame, comments: DataFrame)
     )
 
 
-def visible_rows(table: str, users: DataFrame, tickets: DataFrame, comments: DataFrame | None = None) -> DataFrame:
-    """Entitlement pairs for a table by name (tickets or comments)."""
+def visible_projects(users: DataFrame, projects: DataFrame) -> DataFrame:
+    """(viewer, project) for every non-staff account and project it owns."""
+    owned = projects.select(F.col("owner_id").alias("viewer_id"), F.col("id").alias("project_id"))
+    return owned.join(_non_staff(users), "viewer_id", "left_semi")
+
+
+def visible_products(users: DataFrame, product_info: DataFrame) -> DataFrame:
+    """(viewer, product) for every non-staff account and product registered under it."""
+    held = product_info.select(F.col("user_master_id").alias("viewer_id"), F.col("id").alias("product_id"))
+    return held.join(_non_staff(users), "viewer_id", "left_semi")
+
+
+def visible_rows(
+    table: str,
+    users: DataFrame,
+    tickets: DataFrame | None = None,
+    comments: DataFrame | None = None,
+    projects: DataFrame | None = None,
+    product_info: DataFrame | None = None,
+) -> DataFrame:
+    """Entitlement pairs for a table by name: tickets, comments, projects or product_info."""
     if table == "tickets":
         return visible_tickets(users, tickets)
     if table == "comments":
         return visible_comments(users, tickets, comments)
+    if table == "projects":
+        return visible_projects(users, projects)
+    if table == "product_info":
+        return visible_products(users, product_info)
     raise ValueError(f"no row-level rule for {table}")
 
 

@@ -133,8 +133,8 @@ def register_users(desk_commands: DataFrame, users: DataFrame, allowed_roles=tup
         F.col("account.user_master_username").alias("_master_email"), F.col("account.verification_token").alias("token"),
     )
     masters = users.filter(C.eq("role", C.MASTER) & C.is_true("is_verified") & C.is_true("is_approved_by_super_admin")).select(
-        F.col("email").alias("_master_email"), F.col("id").alias("_master_id")
-    ).dropDuplicates(["_master_email"])
+        F.col("email").alias("_master_email"), "id"
+    ).groupBy("_master_email").agg(F.min("id").alias("_master_id"))
     c = c.join(masters, "_master_email", "left")
     names_master = C.eq("role", C.USER) & F.coalesce(F.char_length("_master_email") > 0, F.lit(False))
     c = c.withColumn("user_master_id", F.when(names_master, F.col("_master_id")))
@@ -194,10 +194,14 @@ def _holder_at(events: DataFrame, queries: DataFrame, key: str) -> DataFrame:
     return out.filter(F.col("_q").isNotNull()).select(F.col("_q").alias("seq"), "_last")
 
 
-def _patch(c: DataFrame, users: DataFrame, fields: list[str]) -> Applied:
+def _patch(c: DataFrame, users: DataFrame, fields: list[str], by_admins: bool = False) -> Applied:
     """Label and apply edits of ``subject`` accounts; ``c`` holds seq, ts, subject, the
     payload ``fields`` (NULL keeps the old value) and ``_fixed`` (a label decided before
-    uniqueness, or NULL)."""
+    uniqueness, or NULL).
+
+    With ``by_admins``, ``c`` also holds actor_id and actor_role, and an actor must be an
+    admin at that point of the log: an earlier accepted edit may have made or unmade one.
+    """
     stored = users.select(F.col("id").alias("subject"), *[F.col(f).alias(f"_old_{f}") for f in fields])
     base = c.join(stored, "subject", "left").withColumn("outcome", F.coalesce("_fixed", F.lit("ok")))
     base = base.withColumn(
@@ -234,7 +238,17 @@ def _patch(c: DataFrame, users: DataFrame, fields: list[str]) -> Applied:
         for name in ("username", "email"):
             j = j.join(taken(cur, name), "seq", "left")
         dup = C.is_true("_dup_username") | C.is_true("_dup_email")
-        label = F.coalesce(F.col("_fixed"), F.when(dup, "duplicate").when(F.col("_long"), "invalid").otherwise("ok"))
+        label = F.when(dup, "duplicate").when(F.col("_long"), "invalid").otherwise("ok")
+        if by_admins:
+            granted = cur.filter((F.col("outcome") == "ok") & F.col("role").isNotNull()).select(
+                "seq", F.col("subject").alias("h"), F.col("role").alias("_val")
+            )
+            asks = cur.filter(F.col("actor_id").isNotNull()).select("seq", F.col("actor_id").alias("h"))
+            j = j.join(_holder_at(granted, asks, "h").withColumnRenamed("_last", "_role_now"), "seq", "left")
+            admin = C.eq(F.coalesce("_role_now", "actor_role"), C.ADMIN)
+            label = F.when(F.col("_fixed") == "unknown_actor", F.col("_fixed")).when(~admin, "forbidden").otherwise(F.coalesce("_fixed", label))
+        else:
+            label = F.coalesce("_fixed", label)
         return j.select(*[x for x in cur.columns if x != "outcome"], label.alias("outcome"))
 
     labels = settle(base, relabel).select("seq", "outcome")
@@ -273,23 +287,23 @@ def patch_profiles(desk_commands: DataFrame, users: DataFrame) -> Applied:
 
 def patch_users(desk_commands: DataFrame, users: DataFrame) -> Applied:
     """Admins edit any account's username, e-mail, role, level and master link; NULL
-    keeps the old value, so a master link can never be cleared."""
+    keeps the old value, so a master link can never be cleared. Who is an admin follows
+    the log: an account that was demoted earlier may edit no more."""
     exists = users.select(F.col("id").alias("target_id"), F.lit(True).alias("_found"))
     c = with_actor(distinct_commands(desk_commands, "patch_user"), users).join(exists, "target_id", "left")
     fixed = first_failure(
         [
             (~F.col("actor_known"), "unknown_actor"),
-            (~C.eq("actor_role", C.ADMIN), "forbidden"),
             (~C.is_true("_found"), "not_found"),
         ],
         ok=None,
     )
     fields = ["username", "email", "role", "level", "user_master_id"]
     c = c.select(
-        "seq", "ts", F.col("target_id").alias("subject"), *[F.col(f"account.{f}").alias(f) for f in fields],
+        "seq", "ts", "actor_id", "actor_role", F.col("target_id").alias("subject"), *[F.col(f"account.{f}").alias(f) for f in fields],
         fixed.alias("_fixed"),
     )
-    applied = _patch(c, users, fields)
+    applied = _patch(c, users, fields, by_admins=True)
     ok = F.col("outcome") == "ok"
     out = applied.outcomes.select(
         "seq", F.col("subject").alias("target_id"), "outcome",
@@ -304,7 +318,7 @@ def delete_users(
     """Admins delete accounts that own, created, hold or commented on nothing.
 
     Their products go too; members keep a now dangling master link. Self-deletion is
-    forbidden and a second delete finds nothing.
+    forbidden, a second delete finds nothing, and a deleted admin deletes no one.
     """
     c = with_actor(distinct_commands(desk_commands, "delete_user"), users).join(
         users.select(F.col("id").alias("target_id"), F.lit(True).alias("_found")), "target_id", "left"
@@ -330,19 +344,23 @@ def delete_users(
     allowed = C.eq("actor_role", C.ADMIN) & ~C.eq("target_id", F.col("actor_id"))
     found = C.is_true("_found")
     would = F.col("actor_known") & allowed & found & ~C.is_true("_deps")
-    first = c.filter(would).groupBy("target_id").agg(F.min("seq").alias("_first"))
-    c = c.join(first, "target_id", "left")
-    c = c.withColumn(
-        "outcome",
-        first_failure(
+    c = c.withColumn("outcome", F.when(would, "ok").otherwise("not_found"))
+
+    def relabel(cur: DataFrame) -> DataFrame:
+        gone = cur.filter(F.col("outcome") == "ok").groupBy("target_id").agg(F.min("seq").alias("_gone"))
+        j = cur.drop("outcome").join(gone, "target_id", "left")
+        j = j.join(gone.select(F.col("target_id").alias("actor_id"), F.col("_gone").alias("_left")), "actor_id", "left")
+        label = first_failure(
             [
-                (~F.col("actor_known"), "unknown_actor"),
+                (~F.col("actor_known") | C.is_true(F.col("_left") < F.col("seq")), "unknown_actor"),
                 (~allowed, "forbidden"),
-                (~found | C.is_true(F.col("_first") < F.col("seq")), "not_found"),
+                (~found | C.is_true(F.col("_gone") < F.col("seq")), "not_found"),
                 (C.is_true("_deps"), "has_dependents"),
             ]
-        ),
-    )
+        )
+        return j.select(*[x for x in cur.columns if x != "outcome"], label.alias("outcome"))
+
+    c = settle(c, relabel)
     outcomes = c.select(
         "seq", "target_id", "outcome",
         F.when(F.col("outcome") == "ok", F.coalesce("_products", F.lit(0))).otherwise(0).cast("bigint").alias("products_removed"),

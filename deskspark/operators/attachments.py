@@ -84,7 +84,7 @@ def attachment_manifest(uploads: DataFrame, field: str = "files") -> DataFrame:
     admitted = screen_attachments(uploads).filter("admitted").select("seq")
     files = uploads.dropDuplicates(["seq"]).join(admitted, "seq", "left_semi")
     # Last extension of the base name; a leading dot (".profile") is not an extension.
-    ext = F.regexp_extract("originalname", r"[^./](\.[^./]*)$", 1)
+    ext = F.regexp_extract("originalname", r"[^/](\.[^./]*)$", 1)
     name = F.concat(
         F.lit(field + "-"),
         C.epoch_millis("uploaded_at").cast("string"),

@@ -262,7 +262,7 @@ def create_products(desk_commands: DataFrame, users: DataFrame, product_info: Da
         F.col("product_id").alias("id"), F.col("actor_id").alias("user_master_id"), *PRODUCT_FIELDS,
         F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"),
     )
-    outcomes = c.select("seq", "outcome", "product_name", *null_when_not_ok(["monitoring_solution"])).join(
+    outcomes = c.select("seq", "outcome", *null_when_not_ok(["product_name", "monitoring_solution"])).join(
         ok.select("seq", "product_id"), "seq", "left"
     )
     return Applied(outcomes, {"product_info": product_info.unionByName(rows)})

@@ -7,6 +7,8 @@ the target table and labelling each request with its access outcome.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -160,6 +162,32 @@ def product_list(product_info: DataFrame, users: DataFrame) -> DataFrame:
     ).orderBy(F.col("created_at").desc_nulls_last(), F.col("id").asc())
 
 
+def expiring_products(
+    product_info: DataFrame, users: DataFrame, projects: DataFrame, tickets: DataFrame, as_of: dt.date, days: int = 30
+) -> DataFrame:
+    """Installed products whose support has ended or ends within ``days`` of ``as_of``, with
+    the customer's name and e-mail and its open tickets about a product of that name.
+
+    Names are compared without outer spaces and in lower case. Tickets are counted per
+    customer and name before they are joined, and only for names that expire.
+    """
+    due = product_info.filter(F.col("eos_date") <= F.date_add(F.lit(as_of), days))
+    due = due.withColumn("_name", F.lower(F.trim("product_name")))
+    open_status = F.col("status").isNotNull() & ~F.col("status").isin("complete", "closed")
+    asked = tickets.filter(open_status & F.col("product_name").isNotNull()).select("project_id", F.lower(F.trim("product_name")).alias("_name"))
+    asked = asked.join(due.select("_name").distinct(), "_name", "left_semi").groupBy("project_id", "_name").agg(F.count(F.lit(1)).alias("_n"))
+    owners = projects.select(F.col("id").alias("project_id"), "owner_id").join(
+        users.select(F.col("id").alias("owner_id"), "user_master_id"), "owner_id"
+    )
+    asked = asked.join(owners, "project_id").groupBy("user_master_id", "_name").agg(F.sum("_n").alias("_open"))
+    masters = users.select(F.col("id").alias("user_master_id"), F.col("username").alias("master_name"), F.col("email").alias("master_email"))
+    found = due.join(masters, "user_master_id", "left").join(asked, ["user_master_id", "_name"], "left")
+    return found.select(
+        "id", "user_master_id", "master_name", "master_email", "product_name", "version", "eos_date",
+        F.date_diff("eos_date", F.lit(as_of)).alias("days_left"), F.coalesce("_open", F.lit(0)).cast("bigint").alias("open_tickets"),
+    ).orderBy("eos_date", "id")
+
+
 def product_details(view_requests: DataFrame, users: DataFrame, product_info: DataFrame) -> DataFrame:
     """Product-read requests answered with an outcome and the product with its master's name."""
     reqs = view_requests.filter(C.eq("resource", "product") & C.eq("action", "read"))

@@ -285,6 +285,21 @@ def visible_comments(spark, root):
     return access.visible_comments(d.users, d.tickets, d.comments)
 
 
+def visible_projects(spark, root):
+    d = _desk(spark, root)
+    return access.visible_projects(d.users, d.projects)
+
+
+def visible_products(spark, root):
+    d = _desk(spark, root)
+    return access.visible_products(d.users, d.product_info)
+
+
+def expiring_products(spark, root):
+    d = _desk(spark, root)
+    return listings.expiring_products(d.product_info, d.users, d.projects, d.tickets, AS_OF)
+
+
 def account_eligibility(spark, root):
     return access.account_eligibility(_desk(spark, root).users)
 

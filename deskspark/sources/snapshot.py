@@ -23,11 +23,17 @@ def month_key(col: str) -> F.Column:
 
 def write_table(df: DataFrame, dest: str, name: str) -> str:
     """Write one table under ``dest`` in the layout ``sources.tables`` reads; fails if
-    the target exists, so nothing already written is replaced."""
+    the target exists, so nothing already written is replaced. Known tables get their
+    declared columns in their declared order."""
     path = table_path(dest, name)
+    if name in schemas.ALL_TABLES:
+        df = df.select(*schemas.ALL_TABLES[name].fieldNames())
     writer = df
     if name in PARTITIONED:
         writer = df.withColumn(MONTH_PARTITION, month_key(PARTITIONED[name]))
+        # Rows of a month meet before they are written, so a month gets few files; months
+        # larger than a task should hold are split.
+        writer = writer.hint("rebalance", MONTH_PARTITION)
         writer.write.mode("errorifexists").partitionBy(MONTH_PARTITION).parquet(path)
     else:
         writer.write.mode("errorifexists").parquet(path)
@@ -51,7 +57,8 @@ def save_desk_snapshot(spark: SparkSession, tables: dict[str, DataFrame], dest:
     """Persist the desk tables to ``dest`` and report what reads back.
 
     One row per table with its row count as read back, plus one row per ticket
-    creation month (``tickets/yyyy-MM``) with its ticket count.
+    creation month (``tickets/yyyy-MM``) with its ticket count. Tickets without a creation
+    time count in their table only.
     """
     write_tables(tables, dest)
     counts = None
@@ -64,10 +71,11 @@ def save_desk_snapshot(spark: SparkSession, tables: dict[str, DataFrame], dest:
         months = (
             spark.read.schema(with_month)
             .parquet(table_path(dest, "tickets"))
+            .filter(F.col(MONTH_PARTITION).isNotNull())
             .groupBy(MONTH_PARTITION)
             .agg(F.count(F.lit(1)).alias("row_count"))
             .select(
-                F.concat(F.lit("tickets/"), F.coalesce(F.col(MONTH_PARTITION), F.lit("unknown"))).alias("table_name"),
+                F.concat(F.lit("tickets/"), F.col(MONTH_PARTITION)).alias("table_name"),
                 "row_count",
             )
         )

@@ -5,10 +5,9 @@ left by the previous batches, so the end result equals one batch run over the wh
 log, provided each ticket's commands arrive in seq order.
 
 Exactly-once without a transactional sink: every batch writes its results to a fresh
-folder, then commits by writing a one-row marker named after its batch id. Markers
-are written with "error if exists", so a retried batch whose marker already exists does
-nothing, and a batch that died before its marker leaves only an orphan folder that no
-marker names. State is read only through markers. Redelivered commands (a seq seen in
+folder, then commits by writing a one-row marker in a folder named after its batch id. A
+retried batch that has a marker does nothing; a batch that died before its marker was
+whole is applied again, and leaves only an orphan folder that no marker names. State is read only through markers. Redelivered commands (a seq seen in
 an earlier batch) are dropped against the committed outcomes.
 """
 
@@ -30,11 +29,12 @@ STATE_COLUMNS = [
 
 
 def read_log_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A change log stored as Parquet files ``{table}*.parquet`` in ``folder``, as a stream."""
-    reader = spark.readStream.schema(schemas.ALL_TABLES[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """A change log in ``folder`` as a stream: Parquet files ``{table}*.parquet``, or folders
+    of that name with part files in them."""
+    reader = spark.readStream.schema(schemas.ALL_TABLES[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}*.parquet")
 
 
 def _committed(spark: SparkSession, out: str) -> list[str]:
@@ -50,14 +50,14 @@ def _committed(spark: SparkSession, out: str) -> list[str]:
 
 def _commit(spark: SparkSession, out: str, batch_id: int, folder: str) -> None:
     spark.createDataFrame([(folder,)], "value string").coalesce(1).write.mode("errorifexists").text(
-        f"{out}/commits/{batch_id:012d}"
+        f"{out}/commits/{batch_id:012d}/{uuid.uuid4().hex}"
     )
 
 
 def _is_committed(spark: SparkSession, out: str, batch_id: int) -> bool:
+    """Whether a marker of the batch was written to its end; an unfinished one holds no row."""
     try:
-        spark.read.text(f"{out}/commits/{batch_id:012d}").limit(1).collect()
-        return True
+        return bool(spark.read.option("recursiveFileLookup", "true").text(f"{out}/commits/{batch_id:012d}").head(1))
     except AnalysisException:
         return False
 

@@ -353,7 +353,7 @@ def accounts_log(root: str, allowed_roles=(USER, ENGINEER, MASTER, ADMIN)) -> di
         state = {u["id"]: dict(u) for u in base}
         for c in commands(root, "desk_commands", op):
             a = c["account"] or {}
-            actor = users.get(c["actor_id"])
+            actor = state.get(c["actor_id"])
             subject = c["actor_id"] if op == "patch_profile" else c["target_id"]
             fields = ["username", "email"] + (["role", "level", "user_master_id"] if op == "patch_user" else [])
             if actor is None:
@@ -390,7 +390,7 @@ def accounts_log(root: str, allowed_roles=(USER, ENGINEER, MASTER, ADMIN)) -> di
     alive = set(users)
     for c in commands(root, "desk_commands", "delete_user"):
         actor = users.get(c["actor_id"])
-        if actor is None:
+        if actor is None or c["actor_id"] not in alive:
             label = "unknown_actor"
         elif actor["role"] != ADMIN or c["target_id"] == c["actor_id"]:
             label = "forbidden"

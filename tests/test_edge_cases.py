@@ -7,8 +7,19 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from deskspark.operators import account_changes, dashboards, desk_changes, listings, notification_changes, reports, ticket_changes
-from deskspark.sources import schemas
+from deskspark.operators import (
+    access,
+    account_changes,
+    attachments,
+    dashboards,
+    desk_changes,
+    listings,
+    notification_changes,
+    reports,
+    ticket_changes,
+)
+from deskspark.sources import schemas, snapshot
+from deskspark.sources.tables import load_tables, read_table
 
 D = dt.date
 T = dt.datetime
@@ -241,3 +252,100 @@ def test_summaries_of_empty_tables(spark):
     t = reports.ticket_summary(empty(spark, schemas.TICKETS)).collect()[0]
     assert list(t)[:-1] == [0] * 8 and t["avg_completion_days"] is None
     assert list(reports.product_summary(empty(spark, schemas.PRODUCT_INFO), D(2025, 1, 1)).collect()[0]) == [0, 0, 0]
+
+
+def test_project_matrix_counts_each_status(spark):
+    users = make(spark, schemas.USERS, [{"id": 1, "username": "owner"}])
+    projects = make(spark, schemas.PROJECTS, [
+        {"id": 10, "name": "p", "code": "P", "status": "active", "owner_id": 1, "created_at": T(2025, 1, 2)},
+        {"id": 11, "name": "q", "code": "Q", "owner_id": 1, "created_at": T(2025, 1, 1)}, {"id": 12, "owner_id": 99},
+    ])
+    states = ["new", "new", "assigned", "in_progress", "on_hold", "validation", "complete", "closed", "Closed", None]
+    tickets = make(spark, schemas.TICKETS, [{"id": i, "project_id": 10, "status": s} for i, s in enumerate(states)])
+    got = {r["id"]: r for r in reports.project_status_matrix(projects, users, tickets).collect()}
+    assert set(got) == {10, 11}  # a project whose owner is gone is left out
+    names = ["total", "new", "assigned", "in_progress", "on_hold", "validation", "complete", "closed"]
+    assert [got[10][f"{n}_tickets"] for n in names] == [10, 2, 1, 1, 1, 1, 1, 1]
+    assert [got[11][f"{n}_tickets"] for n in names] == [0] * 8
+    assert got[10]["owner_name"] == "owner"
+
+
+def test_engineer_performance_measures(spark):
+    users = make(spark, schemas.USERS, [
+        {"id": 1, "role": "engineer", "is_verified": True}, {"id": 2, "role": "engineer", "is_verified": False},
+        {"id": 3, "role": "Engineer", "is_verified": True},
+    ])
+    tickets = make(spark, schemas.TICKETS, [
+        {"id": 1, "assigned_engineer_id": 1, "status": "complete", "created_date": D(2025, 1, 1), "actual_end_date": D(2025, 1, 4)},
+        {"id": 2, "assigned_engineer_id": 1, "status": "closed", "created_date": D(2025, 1, 1), "actual_end_date": D(2025, 1, 2)},
+        {"id": 3, "assigned_engineer_id": 1, "status": "new"}, {"id": 4, "assigned_engineer_id": 2}, {"id": 5, "assigned_engineer_id": 3},
+    ])
+    got = [tuple(r[c] for c in ("id", "total_tickets", "completed_tickets", "closed_tickets", "avg_completion_days")) for r in reports.engineer_performance(users, tickets).collect()]
+    assert got == [(1, 3, 1, 1, 2.0)]
+
+
+def test_deleted_admin_deletes_no_one(spark):
+    users = make(spark, schemas.USERS, [{"id": i, "role": "super_admin"} for i in (1, 2)] + [{"id": 3, "role": "user"}, {"id": 4, "role": "user"}])
+    log = make(spark, schemas.DESK_COMMANDS, [cmd(1, "delete_user", 1, target_id=2), cmd(2, "delete_user", 2, target_id=3), cmd(3, "delete_user", 1, target_id=4), cmd(4, "delete_user", 1, target_id=4)])
+    none = [empty(spark, s) for s in (schemas.PROJECTS, schemas.TICKETS, schemas.COMMENTS, schemas.PRODUCT_INFO)]
+    applied = account_changes.delete_users(log, users, *none)
+    assert {r["seq"]: r["outcome"] for r in applied.outcomes.collect()} == {1: "ok", 2: "unknown_actor", 3: "ok", 4: "not_found"}
+    assert {r["id"] for r in applied.tables["users"].collect()} == {1, 3}
+
+
+def test_demoted_admin_edits_no_more(spark):
+    users = make(spark, schemas.USERS, [{"id": i, "username": f"u{i}", "email": f"e{i}", "role": "super_admin" if i < 3 else "user"} for i in (1, 2, 3)])
+    log = make(spark, schemas.DESK_COMMANDS, [
+        cmd(1, "patch_user", 3, target_id=1, account={"level": 5}), cmd(2, "patch_user", 1, target_id=2, account={"role": "user"}),
+        cmd(3, "patch_user", 2, target_id=3, account={"level": 4}), cmd(4, "patch_user", 1, target_id=3, account={"role": "super_admin"}),
+        cmd(5, "patch_user", 3, target_id=2, account={"level": 7}),
+    ])
+    got = {r["seq"]: r["outcome"] for r in account_changes.patch_users(log, users).outcomes.collect()}
+    assert got == {1: "forbidden", 2: "ok", 3: "forbidden", 4: "ok", 5: "ok"}
+
+
+def test_visible_projects_and_products(spark):
+    users = make(spark, schemas.USERS, [{"id": 1, "role": "user"}, {"id": 2, "role": "engineer"}, {"id": 3, "role": "Engineer"}])
+    projects = make(spark, schemas.PROJECTS, [{"id": 10 + i, "owner_id": i} for i in (1, 2, 3, 4)] + [{"id": 20}])
+    products = make(spark, schemas.PRODUCT_INFO, [{"id": 10 + i, "user_master_id": i} for i in (1, 2, 3, 4)] + [{"id": 20}])
+    assert sorted(map(tuple, access.visible_rows("projects", users, projects=projects).collect())) == [(1, 11), (3, 13)]
+    assert sorted(map(tuple, access.visible_rows("product_info", users, product_info=products).collect())) == [(1, 11), (3, 13)]
+
+
+def test_expiring_products_count_the_customers_open_tickets(spark):
+    as_of = D(2025, 6, 1)
+    users = make(spark, schemas.USERS, [{"id": 1, "username": "m", "email": "m@x"}, {"id": 2, "user_master_id": 1}, {"id": 3, "user_master_id": 9}])
+    projects = make(spark, schemas.PROJECTS, [{"id": 5, "owner_id": 2}, {"id": 6, "owner_id": 3}])
+    tickets = make(spark, schemas.TICKETS, [
+        {"id": i, "project_id": p, "product_name": n, "status": s}
+        for i, (p, n, s) in enumerate([(5, " db ", "new"), (5, "DB", "Closed"), (5, "DB", "closed"), (5, "DB", None), (6, "db", "new"), (5, "web", "new")])
+    ])
+    products = make(spark, schemas.PRODUCT_INFO, [
+        {"id": 1, "user_master_id": 1, "product_name": "Db", "eos_date": D(2025, 7, 1)},
+        {"id": 2, "user_master_id": 1, "product_name": "db ", "eos_date": D(2020, 1, 1)},
+        {"id": 3, "user_master_id": 1, "product_name": "db", "eos_date": D(2025, 7, 2)}, {"id": 4, "eos_date": D(2025, 6, 1)}, {"id": 5},
+    ])
+    got = listings.expiring_products(products, users, projects, tickets, as_of).collect()
+    assert [(r["id"], r["master_name"], r["days_left"], r["open_tickets"]) for r in got] == [(2, "m", -1978, 2), (4, None, 0, 0), (1, "m", 30, 2)]
+
+
+def test_last_extension_is_kept(spark):
+    uploads = make(spark, schemas.UPLOADS, [
+        {"request_id": i, "seq": i, "originalname": n, "mimetype": "application/pdf", "size": 5, "uploaded_at": T(2025, 1, 1)}
+        for i, n in enumerate(["report..pdf", "a.b.pdf", ".profile", "plain"])
+    ])
+    got = {r["originalname"]: r["filename"] for r in attachments.attachment_manifest(uploads).collect()}
+    assert got["report..pdf"].endswith("-0.pdf") and got["a.b.pdf"].endswith("-1.pdf")
+    assert got[".profile"].endswith("-2") and got["plain"].endswith("-3")
+
+
+def test_changed_tables_load_again(spark, sf001, tmp_path):
+    d = load_tables(spark, sf001)
+    applied = account_changes.delete_users(d.desk_commands, d.users, d.projects, d.tickets, d.comments, d.product_info)
+    applied.tables |= notification_changes.clear_notifications(d.desk_commands, d.users, d.notifications).tables
+    applied.tables["tickets"] = d.tickets
+    snapshot.write_tables(applied.tables, str(tmp_path))
+    for name, df in applied.tables.items():
+        assert read_table(spark, str(tmp_path), name, check=True).count() == df.count()
+    months = [p for p in (tmp_path / "tickets.parquet").iterdir() if p.name.startswith("created_month=")]
+    assert all(len(list(m.glob("*.parquet"))) == 1 for m in months)

@@ -34,7 +34,7 @@ def test_snapshot_reads_back_exactly(spark, odd):
         assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
         assert counts[name] == df.count()
     months = {k: v for k, v in counts.items() if k.startswith("tickets/")}
-    assert sum(months.values()) == counts["tickets"]
+    assert sum(months.values()) == tables["tickets"].filter("created_at is not null").count()
     assert os.path.isdir(os.path.join(dest, "tickets.parquet"))
     assert any(p.startswith("created_month=") for p in os.listdir(os.path.join(dest, "tickets.parquet")))
 

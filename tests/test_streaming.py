@@ -68,3 +68,16 @@ def test_creation_stream_restart_equals_batch(spark, sf001):
     )
     ids = [r["ticket_id"] for r in got.filter(F.col("ticket_id").isNotNull()).collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_folder_tables_and_unfinished_markers(spark, sf001, tmp_path):
+    d = load_tables(spark, sf001)
+    (tmp_path / "src" / "ticket_commands.parquet").mkdir(parents=True)
+    _split(sf001, "ticket_commands", str(tmp_path / "src" / "ticket_commands.parquet"), 2)
+    out = tmp_path / "out"
+    # What a batch leaves that died while it wrote its marker.
+    (out / "commits" / f"{0:012d}" / "_temporary").mkdir(parents=True)
+    source = stream.read_log_stream(spark, str(tmp_path / "src"), "ticket_commands", files_per_batch=1)
+    stream.run_ticket_command_stream(spark, source, d.users, d.tickets, str(out), str(tmp_path / "checkpoint"))
+    batch = ticket_changes.apply_ticket_commands(d.ticket_commands, d.users, d.tickets)
+    assert _rows(stream.ticket_stream_outcomes(spark, str(out)), "seq") == _rows(batch.outcomes, "seq")
