@@ -2,9 +2,10 @@
 
 Terms that stand out in documents labelled toxic form a lexicon with a weight each. The
 lexicon is a trie, and every word of a text is looked up by running the automaton of all
-strings within one edit of it over the trie, so ``idi0t`` finds ``idiot``. The words
-around a find tell quotation from abuse: a term in quotation marks or after a word of
-reporting counts on its own. A logistic model turns the counts into a probability.
+strings within one edit of it over the trie, so ``idi0t`` finds ``idiot``. Terms that take
+many endings are learned as stems and found by their beginning. The words around a find
+tell quotation from abuse: a term in quotation marks or after a word of reporting counts
+on its own. A logistic model turns the counts into a probability.
 """
 
 from __future__ import annotations
@@ -23,11 +24,18 @@ from deskspark.llm.samples import bounded, held_out
 
 # Labelled documents to learn from, at most (about).
 SAMPLE_DOCS = 12_000
-# Documents labelled toxic that a term must stand in, and its least log-odds.
+# Documents labelled toxic that a term must stand in (a number and a share of them), and
+# its least log-odds.
 MIN_DOCS = 4
+MIN_SHARE = 0.01
 MIN_WEIGHT = 2.5
 # Shorter terms must be spelled right.
 FUZZY_CHARS = 5
+# Characters of a stem, the different words it must begin, and its least documents and uses.
+STEM_CHARS = range(5, 11)
+STEM_FORMS = 5
+STEM_DOCS = 3
+STEM_USES = 8
 # Words looked at on either side of a find.
 CONTEXT = 6
 THRESHOLD = 0.3
@@ -45,10 +53,11 @@ _REPORTING = {
 
 
 class Lexicon:
-    """Terms in a trie, searched with at most one edit."""
+    """Terms in a trie, searched with at most one edit, and stems."""
 
-    def __init__(self, weights: dict[str, float], harmless: frozenset[str] = frozenset()):
-        self.weights, self.harmless = weights, harmless
+    def __init__(self, weights: dict[str, float], harmless: frozenset[str] = frozenset(), stems: dict[str, float] | None = None):
+        self.weights, self.harmless, self.stems = weights, harmless, stems or {}
+        self.stem_sizes = sorted({len(x) for x in self.stems})
         self.trie: dict = {}
         for term in sorted(weights):
             node = self.trie
@@ -63,6 +72,10 @@ class Lexicon:
         self.head_sizes, self.tail_sizes = sorted({len(x) for x, _ in self.heads}), sorted({len(x) for x, _ in self.tails})
         self.known: dict[str, tuple[str, bool] | None] = {}
 
+    def stem(self, word: str) -> str | None:
+        """The stem that a word begins with."""
+        return next((word[:n] for n in self.stem_sizes if word[:n] in self.stems), None)
+
     def near(self, word: str) -> str | None:
         """The heaviest term within one edit, by the automaton's states (trie node,
         characters read, edits made)."""
@@ -88,10 +101,13 @@ class Lexicon:
         return best
 
     def find(self, piece: str) -> tuple[str, bool] | None:
-        """The term that a word between spaces stands for, and whether it is spelled right."""
+        """The term or stem that a word between spaces stands for, and whether it is spelled
+        right."""
         word = piece.strip(_EDGE)
         if word in self.weights:
             return word, True
+        if stem := self.stem(word):
+            return stem, True
         size = len(word)
         if size < FUZZY_CHARS - 1 or word in self.harmless:
             return None
@@ -101,7 +117,8 @@ class Lexicon:
         return None
 
     def features(self, text: str) -> np.ndarray:
-        """Weighted finds: spelled right, misspelled, quoted; the heaviest; and their density."""
+        """Weighted finds: spelled right, misspelled, quoted, by stem; the heaviest; and the
+        density of terms and of stems."""
         pieces, known = text.lower().split(), self.known
         if len(known) > REMEMBERED:
             known.clear()
@@ -113,19 +130,24 @@ class Lexicon:
                 hit = known[p] = self.find(p)
             if hit:
                 found.append((i, hit))
-        out = np.zeros(5)
+        out = np.zeros(len(_PRIOR) - 1)
         for i, (term, exact) in found:
             around = pieces[max(0, i - CONTEXT) : i]
             quoted = (pieces[i][0] in _QUOTES or any(q[0] in _QUOTES and q[-1] not in _QUOTES for q in around)) and any(
                 q.rstrip(".,;:!?")[-1:] in _QUOTES for q in pieces[i : i + CONTEXT]
             )
             quoted = quoted or any(q.strip(_EDGE) in _REPORTING for q in around[-2:])
+            if term in self.stems:
+                out[3] += self.stems[term] * (0.5 if quoted else 1)
+                out[6] += 1
+                continue
             w = self.weights[term]
             out[2 if quoted else 0 if exact else 1] += w
+            out[5] += 1
             if not quoted:
-                out[3] = max(out[3], w * (1 if exact else 0.7))
-        out[:3] = np.log1p(out[:3])
-        out[4] = 10 * len(found) / (len(pieces) + 10)
+                out[4] = max(out[4], w * (1 if exact else 0.7))
+        out[:4] = np.log1p(out[:4])
+        out[5:] *= 10 / (len(pieces) + 10)
         return out
 
 
@@ -150,7 +172,46 @@ def _logistic(x: np.ndarray, y: np.ndarray, prior: np.ndarray, strength: float =
 
 
 # Where the labels say nothing: a find points to abuse, a quoted one hardly.
-_PRIOR = np.array([1.0, 0.7, 0.2, 0.5, 0.3, -3.0])
+_PRIOR = np.array([1.0, 0.7, 0.2, 0.7, 0.5, 0.3, 0.3, -3.0])
+
+
+def _stems(part: list[tuple[str, int]], toxic_words: Counter) -> dict[str, float]:
+    """Word beginnings that toxic texts use more often, each with its log-odds.
+
+    A clean text may hold a stem once, by chance, so uses are counted and not texts; a
+    text counts for ten uses at most.
+    """
+    forms = Counter(w[:n] for w in toxic_words for n in STEM_CHARS if len(w) > n)
+    forms = {s for s, c in forms.items() if c >= STEM_FORMS}
+    uses, texts, total = (Counter(), Counter()), Counter(), [1, 1]
+    begins: dict[str, list[str]] = {}
+    for t, y in part:
+        pieces, here = t.lower().split(), Counter()
+        total[y] += len(pieces)
+        for p in pieces:
+            if p not in begins:
+                w = p.strip(_EDGE)
+                begins[p] = [w[:n] for n in STEM_CHARS if len(w) >= n and w[:n] in forms]
+            for s in begins[p]:
+                here[s] += 1
+        uses[y].update({s: min(c, 10) for s, c in here.items()})
+        if y:
+            texts.update(here.keys())
+    least = max(STEM_DOCS, MIN_SHARE * sum(y for _, y in part))
+    odds = {
+        s: math.log((uses[1][s] + 0.1) / total[1]) - math.log((uses[0][s] + 1) / total[0])
+        for s in forms
+        if texts[s] >= least and uses[1][s] >= STEM_USES
+    }
+    found: dict[str, float] = {}
+    for s in sorted(odds, key=lambda s: (len(s), s)):
+        if odds[s] < MIN_WEIGHT or any(s[:n] in found for n in STEM_CHARS):
+            continue
+        # As long as nearly all uses go on with the same letter, it belongs to the stem.
+        while longer := [x for x in odds if len(x) == len(s) + 1 and x.startswith(s) and uses[1][x] > 0.8 * uses[1][s]]:
+            s = longer[0]
+        found[s] = min(odds[s], 6.0)
+    return found
 
 
 def learn_toxicity(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
@@ -166,15 +227,16 @@ def learn_toxicity(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
         for t, y in part:
             seen[y].update({p.strip(_EDGE) for p in t.lower().split()})
         n = [max(1, sum(y == k for _, y in part)) for k in (0, 1)]
-        weights = {}
+        stems = _stems(part, seen[1])
+        known, weights = Lexicon({}, stems=stems), {}
         for term, c in seen[1].items():
-            if c >= MIN_DOCS and len(term) > 2:
+            if c >= max(MIN_DOCS, MIN_SHARE * n[1]) and len(term) > 2 and not known.stem(term):
                 w = math.log((c + 0.1) / n[1]) - math.log((seen[0][term] + 1) / n[0])
                 if w >= MIN_WEIGHT:
                     weights[term] = min(w, 6.0)
         found = Lexicon(weights)
         harmless = frozenset(w for w in seen[0] if w not in weights and found.find(w))
-        return Lexicon(weights, harmless)
+        return Lexicon(weights, harmless, stems)
 
     half = len(rows) // 2
     trial, rest = lexicon(rows[:half]), rows[half:]
