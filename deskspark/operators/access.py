@@ -103,39 +103,45 @@ def authorize_requests(
 
     * ticket: read by creator, assignee or staff; update (status) by the assignee or an
       admin; delete by an admin.
-    * comments (a ticket's thread): read as the ticket.
+    * comments (a ticket's thread): read as the ticket; a comment may be changed by its
+      author and deleted by its author or an admin, so a thread may be changed by an
+      account that wrote all of it, and deleted by that account or an admin.
     * project: read by owner or staff; update or delete by owner or admin.
     * product: read by its master or staff; update or delete by its master or admin.
     * user: read or update oneself, or any as admin; delete only by an admin, never oneself.
 
-    Unknown resources or actions are 'forbidden'.
+    Unknown resources or actions are 'forbidden'. Every table is cut to the rows that the
+    requests name before anything is joined.
     """
-    actors = users.select(F.col("id").alias("actor_id"), F.col("role").alias("actor_role"), F.lit(True).alias("_known"))
-    n = F.lit(None).cast("bigint")
-    targets = (
-        tickets.select(
-            F.lit("ticket").alias("_res"), F.col("id").alias("target_id"), F.col("creator_id").alias("_owner"),
-            F.col("assigned_engineer_id").alias("_holder"),
-        )
-        .unionByName(
-            tickets.select(
-                F.lit("comments").alias("_res"), F.col("id").alias("target_id"), F.col("creator_id").alias("_owner"),
-                F.col("assigned_engineer_id").alias("_holder"),
-            )
-        )
-        .unionByName(projects.select(F.lit("project").alias("_res"), F.col("id").alias("target_id"), F.col("owner_id").alias("_owner"), n.alias("_holder")))
-        .unionByName(
-            product_info.select(
-                F.lit("product").alias("_res"), F.col("id").alias("target_id"), F.col("user_master_id").alias("_owner"),
-                n.alias("_holder"),
-            )
+
+    def asked(table: DataFrame, resources: list[str], owner: str, holder: str | None = None) -> DataFrame:
+        """The requested rows of a table, once for each resource that it answers for."""
+        ids = view_requests.filter(F.col("resource").isin(*resources)).select(F.col("target_id").alias("id")).distinct()
+        return table.join(ids, "id", "left_semi").select(
+            F.explode(F.array(*[F.lit(x) for x in resources])).alias("_res"), F.col("id").alias("_target"),
+            F.col(owner).alias("_owner"), (F.col(holder) if holder else F.lit(None).cast("bigint")).alias("_holder"),
+            F.lit(True).alias("_found"),
         )
-        .unionByName(users.select(F.lit("user").alias("_res"), F.col("id").alias("target_id"), F.col("id").alias("_owner"), n.alias("_holder")))
-        .withColumn("_found", F.lit(True))
+
+    acting = users.join(view_requests.select(F.col("actor_id").alias("id")).distinct(), "id", "left_semi")
+    actors = acting.select(F.col("id").alias("actor_id"), F.col("role").alias("actor_role"), F.lit(True).alias("_known"))
+    targets = (
+        asked(tickets, ["ticket", "comments"], "creator_id", "assigned_engineer_id")
+        .unionByName(asked(projects, ["project"], "owner_id"))
+        .unionByName(asked(product_info, ["product"], "user_master_id"))
+        .unionByName(asked(users, ["user"], "id"))
+    )
+    changed = view_requests.filter((F.col("resource") == "comments") & (F.col("action") != "read"))
+    changed = changed.select(F.col("target_id").alias("ticket_id")).distinct()
+    writers = (
+        comments.join(changed, "ticket_id", "left_semi")
+        .groupBy(F.col("ticket_id").alias("target_id"))
+        .agg(F.min("author_id").alias("_first"), F.max("author_id").alias("_last"))
+        .select("target_id", F.when(F.col("_first") == F.col("_last"), F.col("_first")).alias("_writer"))
     )
     r = view_requests.join(actors, "actor_id", "left").join(
-        targets, (view_requests["resource"] == targets["_res"]) & (view_requests["target_id"] == targets["target_id"]), "left"
-    ).drop(targets["target_id"])
+        targets, (view_requests["resource"] == targets["_res"]) & (view_requests["target_id"] == targets["_target"]), "left"
+    ).join(writers, "target_id", "left")
     res, act, me = F.col("resource"), F.col("action"), F.col("actor_id")
     admin = C.eq("actor_role", C.ADMIN)
     staff = is_staff("actor_role")
@@ -148,13 +154,13 @@ def authorize_requests(
         .when((res == "user") & (act == "delete"), admin & ~self_)
         .when((res == "user"), admin | self_)
         .when((res == "ticket") & (act == "delete"), admin)
-        .when((res == "comments") & (act != "read"), F.lit(False))
         .otherwise(True)
     )
     allowed = (
         F.when(res.isin("ticket", "comments") & (act == "read"), owner | holder | staff)
         .when((res == "ticket") & (act == "update"), holder | admin)
         .when((res == "ticket") & (act == "delete"), admin)
+        .when(res == "comments", C.eq("_writer", me) | (admin & (act == "delete")))
         .when((res == "project") & (act == "read"), owner | staff)
         .when(res == "project", owner | admin)
         .when((res == "product") & (act == "read"), owner | staff)

@@ -231,19 +231,25 @@ def role_dashboard(users: DataFrame, projects: DataFrame, tickets: DataFrame, pr
     """
     accounts = users.select(F.col("id").alias("user_id"), "role")
 
-    owned = owned_project_count(users, projects)
-    recent_c = _nested(recent_created_tickets(tickets, projects, k).withColumnRenamed("creator_id", "user_id"), "user_id", "recent", ["rank", "ticket_id", "ticket_number", "title", "status", "created_at", "project_name", "project_code"], "rank")
-    by_status_c = _nested(creator_status_counts(tickets, projects).withColumnRenamed("creator_id", "user_id"), "user_id", "by_status", ["status", "count"])
+    def tickets_of(role: str, key: str) -> DataFrame:
+        """Tickets whose ``key`` names an account of the role: no other panel shows them."""
+        return tickets.join(users.filter(C.eq("role", role)).select(F.col("id").alias(key)), key, "left_semi")
+
+    created, assigned = tickets_of(C.USER, "creator_id"), tickets_of(C.ENGINEER, "assigned_engineer_id")
+
+    owned = owned_project_count(users.filter(C.eq("role", C.USER)), projects)
+    recent_c = _nested(recent_created_tickets(created, projects, k).withColumnRenamed("creator_id", "user_id"), "user_id", "recent", ["rank", "ticket_id", "ticket_number", "title", "status", "created_at", "project_name", "project_code"], "rank")
+    by_status_c = _nested(creator_status_counts(created, projects).withColumnRenamed("creator_id", "user_id"), "user_id", "by_status", ["status", "count"])
     user_panel = (
         owned.join(recent_c, "user_id", "left").join(by_status_c, "user_id", "left")
         .select("user_id", F.struct("project_count", F.coalesce("recent", F.array()).alias("recent_tickets"), F.coalesce("by_status", F.array()).alias("status_counts")).alias("user_panel"))
     )
 
-    recent_a = _nested(recent_assigned_tickets(tickets, projects, users, k).withColumnRenamed("engineer_id", "user_id"), "user_id", "recent", ["rank", "ticket_id", "ticket_number", "title", "status", "created_at", "project_name", "project_code", "creator_name"], "rank")
-    by_status_a = _nested(assignee_status_counts(tickets).withColumnRenamed("engineer_id", "user_id"), "user_id", "by_status", ["status", "count"])
-    load = _nested(assignee_project_load(tickets, projects, ordered=False).withColumnRenamed("engineer_id", "user_id"), "user_id", "load", ["project_id", "project_name", "ticket_count", "completed_count"])
+    recent_a = _nested(recent_assigned_tickets(assigned, projects, users, k).withColumnRenamed("engineer_id", "user_id"), "user_id", "recent", ["rank", "ticket_id", "ticket_number", "title", "status", "created_at", "project_name", "project_code", "creator_name"], "rank")
+    by_status_a = _nested(assignee_status_counts(assigned).withColumnRenamed("engineer_id", "user_id"), "user_id", "by_status", ["status", "count"])
+    load = _nested(assignee_project_load(assigned, projects, ordered=False).withColumnRenamed("engineer_id", "user_id"), "user_id", "load", ["project_id", "project_name", "ticket_count", "completed_count"])
     engineer_panel = (
-        accounts.select("user_id").join(recent_a, "user_id", "left").join(by_status_a, "user_id", "left").join(load, "user_id", "left")
+        accounts.filter(C.eq("role", C.ENGINEER)).select("user_id").join(recent_a, "user_id", "left").join(by_status_a, "user_id", "left").join(load, "user_id", "left")
         .select("user_id", F.struct(F.coalesce("recent", F.array()).alias("recent_tickets"), F.coalesce("by_status", F.array()).alias("status_counts"), F.coalesce("load", F.array()).alias("project_load")).alias("engineer_panel"))
     )
 

@@ -23,12 +23,15 @@ def _names(users: DataFrame, key: str, name: str) -> DataFrame:
     return users.select(F.col("id").alias(key), F.col("username").alias(name))
 
 
+def _project_names(projects: DataFrame) -> DataFrame:
+    return projects.select(F.col("id").alias("project_id"), F.col("name").alias("project_name"), F.col("code").alias("project_code"))
+
+
 def enriched_tickets(tickets: DataFrame, projects: DataFrame, users: DataFrame) -> DataFrame:
     """Tickets with project name and code, creator and assignee names; tickets whose
     project or creator is missing are left out."""
-    p = projects.select(F.col("id").alias("project_id"), F.col("name").alias("project_name"), F.col("code").alias("project_code"))
     return (
-        tickets.join(p, "project_id", "inner")
+        tickets.join(_project_names(projects), "project_id", "inner")
         .join(_names(users, "creator_id", "creator_name"), "creator_id", "inner")
         .join(_names(users, "assigned_engineer_id", "assigned_engineer_name"), "assigned_engineer_id", "left")
     )
@@ -45,22 +48,23 @@ def ticket_list(tickets: DataFrame, projects: DataFrame, users: DataFrame) -> Da
 def my_tickets(users: DataFrame, tickets: DataFrame, projects: DataFrame) -> DataFrame:
     """Per account: assigned tickets for engineers, created tickets for every other role.
 
-    Two equi-joins (on assignee, on creator) are unioned rather than one join on an OR,
-    which Spark could only plan as a nested loop.
+    The joins that bring the names of creator and assignee also bring their roles, which
+    say whose lists a ticket stands in: one pass over the tickets, then up to two rows each.
     """
-    t = enriched_tickets(tickets, projects, users)
-    viewers = users.select(F.col("id").alias("viewer_id"), C.eq("role", C.ENGINEER).alias("_eng"))
-    by_assignee = t.join(viewers.filter("_eng"), t["assigned_engineer_id"] == viewers["viewer_id"], "inner")
-    by_creator = t.join(viewers.filter(~F.col("_eng")), t["creator_id"] == viewers["viewer_id"], "inner")
-    cols = [
-        "viewer_id", "id", "ticket_number", "title", "severity", "status", "created_at", "project_name", "project_code",
-        "creator_name", "assigned_engineer_name",
-    ]
-    return (
-        by_assignee.select(*cols)
-        .unionByName(by_creator.select(*cols))
-        .orderBy("viewer_id", F.col("created_at").desc_nulls_last(), F.col("id").asc())
+
+    def people(key: str, name: str, engineer: str) -> DataFrame:
+        return users.select(F.col("id").alias(key), F.col("username").alias(name), C.eq("role", C.ENGINEER).alias(engineer))
+
+    t = (
+        tickets.join(_project_names(projects), "project_id", "inner")
+        .join(people("creator_id", "creator_name", "_by_engineer"), "creator_id", "inner")
+        .join(people("assigned_engineer_id", "assigned_engineer_name", "_to_engineer"), "assigned_engineer_id", "left")
     )
+    viewers = F.array(F.when(F.col("_to_engineer"), F.col("assigned_engineer_id")), F.when(~F.col("_by_engineer"), F.col("creator_id")))
+    return t.select(
+        F.explode(F.array_compact(viewers)).alias("viewer_id"), "id", "ticket_number", "title", "severity", "status", "created_at",
+        "project_name", "project_code", "creator_name", "assigned_engineer_name",
+    ).orderBy("viewer_id", F.col("created_at").desc_nulls_last(), F.col("id").asc())
 
 
 def _actors(users: DataFrame) -> DataFrame:

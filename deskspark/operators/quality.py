@@ -28,53 +28,56 @@ def _unique(df: DataFrame, col: str) -> DataFrame:
     )
 
 
-def _foreign(df: DataFrame, col: str, parent: DataFrame) -> DataFrame:
-    """Rows whose non-NULL reference names no parent id."""
-    ids = parent.select(F.col("id").alias(col))
-    return (
-        df.filter(F.col(col).isNotNull())
-        .join(ids, col, "left_anti")
-        .select("id", F.lit(col).alias("column"), F.lit("foreign_key").alias("rule"))
-    )
-
+def _row_rules(name: str, df: DataFrame) -> DataFrame:
+    """One scan of a table: its NOT NULL and length violations, and every reference as a
+    violation that stands unless its parent row is found.
 
-def _row_rules(df: DataFrame, not_null: list[str], limits: dict[str, int]) -> DataFrame:
-    """NOT NULL and length violations of every row in one scan: each rule yields a
-    (column, rule) tag or NULL, and the non-NULL tags are exploded."""
+    Each rule yields a tag or NULL, and the non-NULL tags are exploded. Tags without a
+    parent carry the row's own id in its place, so that a later join spreads them evenly.
+    """
 
-    def tag(c, rule):
-        return F.struct(F.lit(c).alias("column"), F.lit(rule).alias("rule"))
+    def tag(c, rule, parent="", key="id"):
+        return F.struct(
+            F.lit(c).alias("column"), F.lit(rule).alias("rule"), F.lit(parent).alias("parent"),
+            F.col(key).cast("bigint").alias("parent_id"),
+        )
 
     flagged = F.array(
-        *[F.when(F.col(c).isNull(), tag(c, "not_null")) for c in not_null],
-        *[F.when(F.char_length(F.col(c)) > F.lit(n), tag(c, "length")) for c, n in limits.items()],
+        *[F.when(F.col(c).isNull(), tag(c, "not_null")) for c in schemas.NOT_NULL[name]],
+        *[F.when(F.char_length(F.col(c)) > F.lit(n), tag(c, "length")) for c, n in schemas.LENGTH_LIMITS[name].items()],
+        *[F.when(F.col(c).isNotNull(), tag(c, "foreign_key", p, c)) for c, p in schemas.FOREIGN_KEYS.get(name, {}).items()],
     )
-    return df.select("id", F.explode(F.array_compact(flagged)).alias("_v")).select("id", "_v.column", "_v.rule")
+    return df.select(F.lit(name).alias("table_name"), "id", F.explode(F.array_compact(flagged)).alias("_v")).select("table_name", "id", "_v.*")
 
 
-def _table_checks(name: str, df: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
-    parts = [_row_rules(df, schemas.NOT_NULL[name], schemas.LENGTH_LIMITS[name])]
-    parts += [_unique(df, c) for c in schemas.UNIQUE.get(name, [])]
-    parts += [_foreign(df, c, parents[p]) for c, p in schemas.FOREIGN_KEYS.get(name, {}).items()]
-    return _violations(parts)
+def _table_checks(names: list[str], tables: dict[str, DataFrame]) -> DataFrame:
+    """Violations of the named tables; ``tables`` also holds those they refer to."""
+    found = _violations([_row_rules(name, tables[name]) for name in names])
+    parents = sorted({p for name in names for p in schemas.FOREIGN_KEYS.get(name, {}).values()})
+    if parents:
+        ids = _violations([tables[p].select(F.lit(p).alias("parent"), F.col("id").alias("parent_id"), F.lit(True).alias("_held")) for p in parents])
+        # An anti join would be planned once per table of the union, each with all parents.
+        found = found.join(ids, ["parent", "parent_id"], "left").filter("_held is null")
+    shared = [
+        _unique(tables[name], c).select(F.lit(name).alias("table_name"), "*") for name in names for c in schemas.UNIQUE.get(name, [])
+    ]
+    return _violations([found.select("table_name", "id", "column", "rule"), *shared])
 
 
 def check_ticket_constraints(tickets: DataFrame, projects: DataFrame, users: DataFrame) -> DataFrame:
     """Every violation of the tickets table's declared rules: (id, column, rule)."""
-    return _table_checks("tickets", tickets, {"projects": projects, "users": users})
+    return _table_checks(["tickets"], {"tickets": tickets, "projects": projects, "users": users}).drop("table_name")
 
 
 def check_account_constraints(users: DataFrame) -> DataFrame:
     """Every violation of the users table's declared rules; the master link has no foreign key."""
-    return _table_checks("users", users, {})
+    return _table_checks(["users"], {"users": users}).drop("table_name")
 
 
 def check_constraints(users: DataFrame, projects: DataFrame, tickets: DataFrame, comments: DataFrame, product_info: DataFrame) -> DataFrame:
     """Every violation across the desk tables: (table_name, id, column, rule)."""
     tables = {"users": users, "projects": projects, "tickets": tickets, "comments": comments, "product_info": product_info}
-    return _violations(
-        [_table_checks(name, df, tables).select(F.lit(name).alias("table_name"), "*") for name, df in tables.items()]
-    )
+    return _table_checks(list(tables), tables)
 
 
 def cascade_delete(

@@ -101,10 +101,13 @@ def apply_desk_log(desk_commands: DataFrame, tables: dict[str, DataFrame]) -> Ap
     return Applied(labelled.unionByName(unknown_ops), t)
 
 
-# Reports and dashboards refreshed by the nightly run, by output name.
 def _refreshed(t: dict[str, DataFrame], as_of) -> dict[str, DataFrame]:
+    """Every report and dashboard by output name; ``system_summary`` holds the one-row summaries."""
     u, p, tk, pi = t["users"], t["projects"], t["tickets"], t["product_info"]
     return {
+        "monthly_ticket_status": reports.monthly_ticket_status(tk, as_of),
+        "monthly_project_status": reports.monthly_project_status(p, as_of),
+        "monthly_user_roles": reports.monthly_user_roles(u, as_of),
         "severity_stats": reports.severity_stats(tk),
         "issue_type_stats": reports.issue_type_stats(tk),
         "engineer_performance": reports.engineer_performance(u, tk),
@@ -113,6 +116,18 @@ def _refreshed(t: dict[str, DataFrame], as_of) -> dict[str, DataFrame]:
         "monthly_ticket_status_history": reports.monthly_ticket_status_history(tk),
         "system_summary": reports.system_summary(u, p, tk, pi, as_of),
         "daily_ticket_trend": reports.daily_ticket_trend(tk, p, u, as_of),
+        "owned_project_count": dashboards.owned_project_count(u, p),
+        "recent_created_tickets": dashboards.recent_created_tickets(tk, p),
+        "creator_status_counts": dashboards.creator_status_counts(tk, p),
+        "recent_assigned_tickets": dashboards.recent_assigned_tickets(tk, p, u),
+        "assignee_status_counts": dashboards.assignee_status_counts(tk),
+        "assignee_project_load": dashboards.assignee_project_load(tk, p),
+        "tenant_member_counts": dashboards.tenant_member_counts(u),
+        "tenant_status_counts": dashboards.tenant_status_counts(tk, p, u),
+        "tenant_product_counts": dashboards.tenant_product_counts(u, pi),
+        "verified_role_counts": dashboards.verified_role_counts(u),
+        "ticket_status_counts": dashboards.ticket_status_counts(tk),
+        "active_project_counts": dashboards.active_project_counts(p),
         "engineer_workload": dashboards.engineer_workload(u, tk),
         "upcoming_tickets": dashboards.upcoming_tickets(tk, p, u, as_of),
         "role_dashboard": dashboards.role_dashboard(u, p, tk, pi),

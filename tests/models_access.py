@@ -28,6 +28,9 @@ def authorize(root: str) -> dict[int, str]:
     tickets = {t["id"]: t for t in rows(root, "tickets")}
     projects = {p["id"]: p for p in rows(root, "projects")}
     products = {p["id"]: p for p in rows(root, "product_info")}
+    authors: dict[int, set[int]] = {}
+    for c in rows(root, "comments"):
+        authors.setdefault(c["ticket_id"], set()).add(c["author_id"])
     out = {}
     for r in rows(root, "view_requests"):
         actor, res, act, tid = users.get(r["actor_id"]), r["resource"], r["action"], r["target_id"]
@@ -45,8 +48,6 @@ def authorize(root: str) -> dict[int, str]:
             gate = admin or tid == me
         elif res == "ticket" and act == "delete":
             gate = admin
-        elif res == "comments" and act != "read":
-            gate = False
         else:
             gate = True
         target = {"ticket": tickets, "comments": tickets, "project": projects, "product": products, "user": users}.get(res, {}).get(tid)
@@ -65,6 +66,8 @@ def authorize(root: str) -> dict[int, str]:
                 owner, holder = target["id"], None
             if act == "read" and res in ("ticket", "comments"):
                 ok = owner == me or holder == me or staff
+            elif res == "comments":
+                ok = authors.get(tid) == {me} or (admin and act == "delete")
             elif res == "ticket":
                 ok = (holder == me) or admin
             elif res in ("project", "product"):

@@ -49,6 +49,11 @@ def test_report_reads_only_needed_columns(spark, sf001):
     }
 
 
+def test_constraints_scan_each_table_once_but_for_uniqueness(spark, sf001):
+    text = plan(jobs.check_constraints(spark, sf001))
+    assert text.count("comments.parquet") == 1 and text.count("tickets.parquet") <= 4
+
+
 def test_top_k_limits_before_the_shuffle(spark, sf001):
     text = plan(jobs.recent_created_tickets(spark, sf001))
     assert "WindowGroupLimit" in text and "Partial" in text
