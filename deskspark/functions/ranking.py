@@ -114,6 +114,26 @@ def running_last(df: DataFrame, keys, order_col: str, values: dict[str, Column],
     )
 
 
+def running_sum(df: DataFrame, keys, order_col: str, value: str, name: str, width: int = INTEGER_WIDTH) -> DataFrame:
+    """Adds the sum of ``value`` over the key's rows up to and including each row.
+
+    ``order_col`` is a non-NULL integer column; rows that share it within a key are summed
+    in any order.
+    """
+    keys = _cols(keys)
+    staged = df.withColumn(_SLICE, _slice(F.col(order_col), width))
+    upto = Window.partitionBy(*keys, _SLICE).orderBy(F.col(order_col)).rowsBetween(Window.unboundedPreceding, 0)
+    local = staged.withColumn("_local", F.sum(value).over(upto))
+    earlier = Window.partitionBy(*keys).orderBy(F.col(_SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        staged.groupBy(*keys, _SLICE)
+        .agg(F.sum(value).alias("_n"))
+        .select(*keys, _SLICE, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    )
+    joined = _stitch(local, offsets, keys, ["_off"])
+    return joined.withColumn(name, F.col("_off") + F.col("_local")).drop(_SLICE, "_local", "_off")
+
+
 def materialize(df: DataFrame, kind: str) -> DataFrame:
     """Write ``df`` as a table in the shared work folder and read it back (cuts lineage)."""
     path = new_output_dir(df.sparkSession, kind)

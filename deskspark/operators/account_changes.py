@@ -10,7 +10,7 @@ aggregates per name and running values per name or account, never pairs of comma
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskspark.functions import columns as C
@@ -26,7 +26,7 @@ from deskspark.functions.commands import (
     too_long,
     with_actor,
 )
-from deskspark.functions.ranking import positions, running_last
+from deskspark.functions.ranking import materialize, positions, running_last, running_sum
 
 NAME_LIMITS = {"username": 50, "email": 100}
 
@@ -208,30 +208,33 @@ def _patch(c: DataFrame, users: DataFrame, fields: list[str], by_admins: bool =
         "_long", too_long("username", NAME_LIMITS["username"]) | too_long("email", NAME_LIMITS["email"])
     )
 
-    def taken(cur: DataFrame, name: str) -> Column:
-        ok = cur.filter((F.col("outcome") == "ok") & F.col(name).isNotNull())
-        claims = ok.select("seq", F.col(name).alias("v"), F.col("subject").alias("_val"))
-        seeded = users.filter(F.col(name).isNotNull()).select(
-            F.lit(-1).cast("bigint").alias("seq"), F.col(name).alias("v"), F.col("id").alias("_val")
+    # How many stored accounts hold each name that the log asks for; several may.
+    holders = {
+        name: materialize(
+            users.join(c.select(name).distinct(), name, "left_semi").groupBy(F.col(name).alias("v")).agg(F.count(F.lit(1)).alias("_stored")),
+            f"holders-{name}",
         )
-        asks = cur.filter(F.col(name).isNotNull() & F.col("_fixed").isNull()).select("seq", F.col(name).alias("v"))
-        holder = _holder_at(claims.unionByName(seeded), asks, "v").withColumnRenamed("_last", "_h")
-        # The candidate still holds the name only if its own last accepted rename before
-        # this command set it to that name (or it never renamed and stored it).
-        renames = ok.select("seq", F.col("subject").alias("h"), F.col(name).alias("_val"))
-        asks_h = asks.join(holder, "seq").select("seq", F.col("_h").alias("h"), "v").filter(F.col("h").isNotNull())
-        current = _holder_at(renames, asks_h, "h").withColumnRenamed("_last", "_cur")
-        olds = users.select(F.col("id").alias("h"), F.col(name).alias("_stored"))
-        checked = (
-            asks_h.join(current, "seq", "left")
-            .join(olds, "h", "left")
-            .join(cur.select("seq", "subject"), "seq")
-            .select(
-                "seq",
-                (~C.eq("h", F.col("subject")) & C.eq(F.coalesce("_cur", "_stored"), F.col("v"))).alias(f"_dup_{name}"),
-            )
+        for name in NAME_LIMITS
+    }
+
+    def taken(cur: DataFrame, name: str) -> DataFrame:
+        """Per command, whether accounts other than its subject hold the name at that point:
+        the stored holders, plus accepted renames to it, less accepted renames away from it."""
+        asks = cur.filter(F.col(name).isNotNull() & F.col("_fixed").isNull())
+        asks = asks.select("seq", F.col("subject").alias("h"), F.col(name).alias("v"), F.col(f"_old_{name}").alias("_old"), "outcome")
+        renames = asks.filter(F.col("outcome") == "ok").select("seq", "h", F.col("v").alias("_val"))
+        asks = asks.join(_holder_at(renames, asks, "h"), "seq").withColumn("_mine", F.coalesce("_last", "_old"))
+        moves = asks.filter(F.col("outcome") == "ok")
+        none = F.lit(None).cast("bigint")
+        after = (F.col("seq") * 2 + 1).alias("_t")
+        line = (
+            asks.select("v", (F.col("seq") * 2).alias("_t"), F.lit(0).alias("_d"), F.col("seq").alias("_q"))
+            .unionByName(moves.select("v", after, F.lit(1).alias("_d"), none.alias("_q")))
+            .unionByName(moves.filter("_mine is not null").select(F.col("_mine").alias("v"), after, F.lit(-1).alias("_d"), none.alias("_q")))
         )
-        return checked
+        moved = running_sum(line, "v", "_t", "_d", "_moved").filter("_q is not null").select(F.col("_q").alias("seq"), "_moved")
+        others = F.coalesce("_stored", F.lit(0)) + F.col("_moved") - C.eq("_mine", F.col("v")).cast("int")
+        return asks.join(moved, "seq").join(holders[name], "v", "left").select("seq", (others > 0).alias(f"_dup_{name}"))
 
     def relabel(cur: DataFrame) -> DataFrame:
         j = cur.drop("outcome")

@@ -205,6 +205,20 @@ def test_rename_frees_a_name_for_a_later_command(spark):
     assert out == {1: "duplicate", 2: "ok", 3: "ok", 4: "ok"}
 
 
+def test_a_name_shared_by_two_accounts_stays_taken_until_both_leave_it(spark):
+    users = make(spark, schemas.USERS, [{"id": i, "username": n, "email": f"{i}@x"} for i, n in enumerate(["kim", "kim", "lee"], 1)])
+
+    def rename(seq, actor, name):
+        return cmd(seq, "patch_profile", actor, account={"username": name, "email": None, "role": None, "level": None,
+                                                         "user_master_username": None, "user_master_id": None, "verification_token": None})
+
+    log = make(spark, schemas.DESK_COMMANDS, [
+        rename(1, 1, "kim"), rename(2, 1, "park"), rename(3, 3, "kim"), rename(4, 2, "kim"), rename(5, 2, "choi"), rename(6, 3, "kim"),
+    ])
+    out = {r["seq"]: r["outcome"] for r in account_changes.patch_profiles(log, users).outcomes.collect()}
+    assert out == {1: "duplicate", 2: "ok", 3: "duplicate", 4: "ok", 5: "ok", 6: "ok"}
+
+
 def test_same_code_twice_first_invalid_second_accepted(spark):
     users = make(spark, schemas.USERS, [{"id": 1, "role": "user"}])
     log = make(spark, schemas.DESK_COMMANDS, [
