@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskspark.operators import reports
+from deskspark.plans import jobs, refresh
 from deskspark.sources import schemas, snapshot
 from deskspark.sources.tables import SchemaMismatch, load_tables, read_table
 
@@ -50,3 +51,14 @@ def test_json_export_keeps_nulls(spark, sf001):
         report.filter(F.col("avg_completion_days").isNull()).count() > 0
     )
     assert len(records) == report.count()
+
+
+def test_nightly_run_writes_tables_that_load_again_and_every_report(spark, sf001):
+    dest = os.path.join(tempfile.mkdtemp(prefix="nightly-"), "out")
+    counts = {r["output"]: r["row_count"] for r in refresh.nightly_desk_refresh(spark, sf001, dest, jobs.AS_OF).collect()}
+    assert {"outcomes", "violations", "role_dashboard", "monthly_user_roles", "upcoming_tickets"} <= set(counts)
+    logged = read_table(spark, sf001, "desk_commands").select("seq").distinct().count()
+    assert spark.read.parquet(f"{dest}/outcomes.parquet").filter("op not in ('create_ticket', 'ticket_command')").count() == logged
+    for name in schemas.DESK_TABLES:
+        assert read_table(spark, f"{dest}/tables", name, check=True).count() == counts[f"tables/{name}"]
+    assert counts["role_dashboard"] == counts["tables/users"]
