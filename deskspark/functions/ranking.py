@@ -120,18 +120,30 @@ def running_sum(df: DataFrame, keys, order_col: str, value: str, name: str, widt
     ``order_col`` is a non-NULL integer column; rows that share it within a key are summed
     in any order.
     """
+    total = F.coalesce("_off", F.lit(0)) + F.col("_local")
+    return _running(df, keys, order_col, value, F.sum, total, name, width)
+
+
+def running_max(df: DataFrame, keys, order_col: str, value: str, name: str, width: int = INTEGER_WIDTH) -> DataFrame:
+    """Adds the largest non-NULL ``value`` over the key's rows up to and including each row."""
+    return _running(df, keys, order_col, value, F.max, F.greatest("_off", "_local"), name, width)
+
+
+def _running(df: DataFrame, keys, order_col: str, value: str, total, combined: Column, name: str, width: int) -> DataFrame:
+    """``total`` within each slice (``_local``) and over the key's earlier slices (``_off``),
+    put together by ``combined``."""
     keys = _cols(keys)
     staged = df.withColumn(_SLICE, _slice(F.col(order_col), width))
     upto = Window.partitionBy(*keys, _SLICE).orderBy(F.col(order_col)).rowsBetween(Window.unboundedPreceding, 0)
-    local = staged.withColumn("_local", F.sum(value).over(upto))
+    local = staged.withColumn("_local", total(value).over(upto))
     earlier = Window.partitionBy(*keys).orderBy(F.col(_SLICE)).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         staged.groupBy(*keys, _SLICE)
-        .agg(F.sum(value).alias("_n"))
-        .select(*keys, _SLICE, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+        .agg(total(value).alias("_n"))
+        .select(*keys, _SLICE, total("_n").over(earlier).alias("_off"))
     )
     joined = _stitch(local, offsets, keys, ["_off"])
-    return joined.withColumn(name, F.col("_off") + F.col("_local")).drop(_SLICE, "_local", "_off")
+    return joined.withColumn(name, combined).drop(_SLICE, "_local", "_off")
 
 
 def materialize(df: DataFrame, kind: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from deskspark.functions import columns as C
 from deskspark.functions.commands import Applied, distinct_commands, first_failure, new_ids, too_long, with_actor
-from deskspark.functions.ranking import materialize, positions, running_last
+from deskspark.functions.ranking import materialize, positions, running_last, running_max
 from deskspark.sources import schemas
 
 TICKET_OPS = ("status", "assign", "approve")
@@ -67,7 +67,8 @@ def apply_ticket_commands(ticket_commands: DataFrame, users: DataFrame, tickets:
     * approve: forbidden unless the type is user_master or super_admin and equals the
       actor's role, not_found; ok sets that flag.
 
-    The updated tickets get updated_at = ts of their last accepted command.
+    The updated tickets get updated_at = ts of their last accepted command. The state after
+    each accepted command, with its ts, is also returned as ``added["versions"]``.
     """
     c = distinct_commands(ticket_commands)
     if tuple(ops) != TICKET_OPS:
@@ -148,12 +149,33 @@ def apply_ticket_commands(ticket_commands: DataFrame, users: DataFrame, tickets:
     outcomes = labelled.select(
         "seq", "ticket_id", "outcome", *[F.when(F.col("outcome") == "ok", F.col(n)).alias(n) for n in STATE_COLUMNS]
     )
-    last = (
-        labelled.filter(F.col("outcome") == "ok")
-        .groupBy("ticket_id")
-        .agg(F.max_by(F.struct(*STATE_COLUMNS, "ts"), F.col("seq")).alias("_last"))
+    versions = labelled.filter(F.col("outcome") == "ok").drop("outcome")
+    last = versions.groupBy("ticket_id").agg(F.max_by(F.struct(*STATE_COLUMNS, "ts"), F.col("seq")).alias("_last"))
+    return Applied(outcomes, {"tickets": updated_tickets(tickets, last)}, {"versions": versions})
+
+
+def ticket_history(ticket_commands: DataFrame, users: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Every state a ticket went through: version 0 as stored, then one version per accepted
+    command in seq order, each with the time from which and until which it held.
+
+    A version starts at its command's ts, but never before the version it replaces, so
+    late time stamps cause no overlap. The last version has no end.
+    """
+    state = ["status", "assigned_engineer_id", "actual_end_date", "is_approved_by_user_master", "is_approved_by_super_admin"]
+    stored = tickets.select(
+        F.col("id").alias("ticket_id"), F.lit(0).alias("version"), F.lit(None).cast("bigint").alias("seq"), *state,
+        F.col("created_at").alias("valid_from"),
+    )
+    changes = apply_ticket_commands(ticket_commands, users, tickets).added["versions"]
+    changes = changes.select("ticket_id", "seq", "ts", *[F.col(c).alias(s) for c, s in zip(STATE_COLUMNS, state)])
+    changes = positions(changes, "ticket_id", [F.col("seq").asc()], slice_by=F.col("seq"), name="version")
+    changes = running_max(changes, "ticket_id", "seq", "ts", "_latest")
+    changes = changes.join(tickets.select(F.col("id").alias("ticket_id"), "created_at"), "ticket_id")
+    changes = materialize(
+        changes.select("ticket_id", "version", "seq", *state, F.greatest("created_at", "_latest").alias("valid_from")), "ticket-versions"
     )
-    return Applied(outcomes, {"tickets": updated_tickets(tickets, last)})
+    ends = changes.select("ticket_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    return stored.unionByName(changes).join(ends, ["ticket_id", "version"], "left")
 
 
 def updated_tickets(tickets: DataFrame, last: DataFrame) -> DataFrame:

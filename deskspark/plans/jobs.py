@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskspark.functions.commands import Applied
-from deskspark.operators import access, attachments, dashboards, listings, quality, reports
+from deskspark.functions.ranking import materialize
+from deskspark.operators import access, attachments, customers, dashboards, listings, quality, reports
 from deskspark.operators import account_changes, desk_changes, notification_changes, ticket_changes
 from deskspark.session import new_output_dir
 from deskspark.sources import schemas, snapshot
@@ -91,6 +92,11 @@ def tenant_stats(spark, root):
     return reports.tenant_stats(d.users, d.projects, d.tickets, d.product_info)
 
 
+def first_response_times(spark, root):
+    d = _desk(spark, root)
+    return reports.first_response_times(d.tickets, d.comments, d.projects, d.users)
+
+
 def user_summary(spark, root):
     return reports.user_summary(_desk(spark, root).users)
 
@@ -393,6 +399,12 @@ def replay_ticket_commands(spark, root):
     return persist(spark, ticket_changes.apply_ticket_commands(d.ticket_commands, d.users, d.tickets), "replay-ticket-commands")
 
 
+def ticket_history(spark, root):
+    """Write every version of every ticket as a table and return it."""
+    d = _desk(spark, root)
+    return materialize(ticket_changes.ticket_history(d.ticket_commands, d.users, d.tickets), "ticket-history")
+
+
 # ------------------------------------------------------------------ project, comment, product changes
 
 
@@ -525,6 +537,13 @@ def save_desk_snapshot(spark, root):
     return snapshot.save_desk_snapshot(spark, tables, new_output_dir(spark, "desk-snapshot"))
 
 
+def export_customer_data(spark, root):
+    """Write each customer's rows of the six desk tables apart; returns their counts."""
+    d = _desk(spark, root)
+    tables = {name: d.table(name) for name in schemas.DESK_TABLES}
+    return customers.export_customer_data(spark, tables, new_output_dir(spark, "customer-data"))
+
+
 def export_report_json(spark, root):
     """Export the engineer performance report as JSON lines and read the lines back."""
     d = _desk(spark, root)

@@ -11,6 +11,7 @@ import datetime as dt
 import pyarrow.parquet as pq
 
 ADMIN, MASTER, ENGINEER, USER = "super_admin", "user_master", "engineer", "user"
+TICKET_STATE = ["status", "assigned_engineer_id", "actual_end_date", "is_approved_by_user_master", "is_approved_by_super_admin"]
 
 
 def rows(root: str, table: str) -> list[dict]:

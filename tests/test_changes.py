@@ -38,6 +38,26 @@ def test_single_op_ticket_logs(spark, root, op):
     assert _by_seq(applied.outcomes, ticket_changes.OUTCOME_COLUMNS[1:]) == want
 
 
+def test_ticket_history(spark, root):
+    outcomes, final = models.replay_tickets(root)
+    times = {c["seq"]: c["ts"] for c in models.commands(root, "ticket_commands")}
+    want = {t["id"]: [(None, *(t[c] for c in models.TICKET_STATE), t["created_at"])] for t in models.rows(root, "tickets")}
+    for seq, (ticket, label, *state) in sorted(outcomes.items()):
+        if label == "ok":
+            since = max((x for x in (times[seq], want[ticket][-1][-1]) if x is not None), default=None)
+            want[ticket].append((seq, *state, since))
+    d = load_tables(spark, root)
+    got = {}
+    history = ticket_changes.ticket_history(d.ticket_commands, d.users, d.tickets)
+    for r in sorted(history.collect(), key=lambda r: (r["ticket_id"], r["version"])):
+        versions = got.setdefault(r["ticket_id"], [])
+        assert r["version"] == len(versions)
+        versions.append((r["seq"], *(r[c] for c in models.TICKET_STATE), r["valid_from"]))
+        after = want[r["ticket_id"]][r["version"] + 1 :]
+        assert r["valid_to"] == (after[0][-1] if after else None)
+    assert got == want
+
+
 def test_create_tickets(spark, root):
     want = models.create_tickets(root)
     d = load_tables(spark, root)
