@@ -10,7 +10,7 @@ aggregates per name and running values per name or account, never pairs of comma
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskspark.functions import columns as C
@@ -26,27 +26,28 @@ from deskspark.functions.commands import (
     too_long,
     with_actor,
 )
-from deskspark.functions.ranking import materialize, positions, running_last, running_sum
+from deskspark.functions.ranking import materialize, positions, running_last, running_max, running_sum
 
 NAME_LIMITS = {"username": 50, "email": 100}
 
 
-def verify_users(desk_commands: DataFrame, users: DataFrame) -> Applied:
+def verify_users(desk_commands: DataFrame, users: DataFrame, signups: DataFrame | None = None) -> Applied:
     """A command whose token matches a user's verification token verifies that user and
     clears the token, so each token works once.
 
-    Where several users share a token, the k-th command with it (in seq order) verifies
-    the k-th of them by id; commands beyond the holders find nothing.
+    Where several users share a token, they are verified in the order of their ids, one per
+    command; commands that find no holder left find nothing. ``signups`` (id, seq) names
+    accounts that the log itself created: their tokens work only after that seq.
     """
     c = distinct_commands(desk_commands, "verify").select("seq", "token")
-    holders = positions(
-        users.filter(F.col("verification_token").isNotNull()).select("id", F.col("verification_token").alias("token")),
-        "token",
-        [F.col("id").asc()],
-        slice_by=F.col("id"),
-        name="_k",
-    )
-    asks = positions(c.filter(F.col("token").isNotNull()), "token", [F.col("seq").asc()], slice_by=F.col("seq"), name="_k")
+    asks = positions(c.filter(F.col("token").isNotNull()), "token", [F.col("seq").asc()], slice_by=F.col("seq"), name="_ask")
+    holders = users.join(asks.select(F.col("token").alias("verification_token")).distinct(), "verification_token", "left_semi")
+    holders = holders.select("id", F.col("verification_token").alias("token"))
+    holders = positions(holders, "token", [F.col("id").asc()], slice_by=F.col("id"), name="_k")
+    if signups is None:
+        asks = asks.withColumnRenamed("_ask", "_k")
+    else:
+        asks = _served(asks, holders.join(signups, "id", "left").select("token", F.coalesce("seq", F.lit(-1)).alias("seq")))
     matched = asks.join(holders, ["token", "_k"], "inner").select("seq", F.col("id").alias("user_id"))
     outcomes = c.join(matched, "seq", "left").select(
         "seq", F.when(F.col("user_id").isNotNull(), "ok").otherwise("not_found").alias("outcome"), "user_id"
@@ -55,6 +56,21 @@ def verify_users(desk_commands: DataFrame, users: DataFrame) -> Applied:
     return Applied(outcomes, {"users": overwrite(users, done, "id", ["is_verified", "verification_token"])})
 
 
+def _served(asks: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The asks that find someone waiting, with the place ``_k`` of whom they find.
+
+    Ask i comes too early if fewer than i holders have arrived by then, less those asks
+    that came too early before it. The largest shortage so far counts just these.
+    """
+    line = asks.select("token", (F.col("seq") * 2).alias("_t"), F.lit(0).alias("_d"), "seq", "_ask").unionByName(
+        arrivals.select("token", (F.col("seq") * 2 + 1).alias("_t"), F.lit(1).alias("_d")), allowMissingColumns=True
+    )
+    asks = running_sum(line, "token", "_t", "_d", "_here").filter("seq is not null").withColumn("_short", F.col("_ask") - F.col("_here"))
+    asks = running_max(asks.select("token", "seq", "_ask", "_short"), "token", "seq", "_short", "_most")
+    asks = asks.withColumn("_k", (F.col("_ask") - F.greatest("_most", F.lit(0))).cast("int"))
+    return asks.filter("_k > 0").groupBy("token", "_k").agg(F.min("seq").alias("seq"))
+
+
 def _approve(c: DataFrame, users: DataFrame, flag: str) -> Applied:
     outcomes = c.select("seq", "target_id", "outcome")
     last = (
@@ -73,37 +89,54 @@ def _target(users: DataFrame) -> DataFrame:
     )
 
 
-def approve_masters(desk_commands: DataFrame, users: DataFrame) -> Applied:
-    """Admins approve verified master accounts (again harmlessly if already approved)."""
+def _not_before(c: DataFrame, key: str, points: DataFrame | None) -> tuple[DataFrame, Column]:
+    """The column tells whether the account under ``key`` got there before the command;
+    accounts that ``points`` (id, seq) doesn't name were there from the start."""
+    if points is None:
+        return c, F.lit(True)
+    since = f"_since_{key}"
+    c = c.join(points.groupBy(F.col("id").alias(key)).agg(F.min("seq").alias(since)), key, "left")
+    return c, F.coalesce(F.col(since) < F.col("seq"), F.lit(True))
+
+
+def approve_masters(desk_commands: DataFrame, users: DataFrame, verified: DataFrame | None = None) -> Applied:
+    """Admins approve verified master accounts (again harmlessly if already approved).
+    ``verified`` (id, seq) names accounts that the log itself verified."""
     c = with_actor(distinct_commands(desk_commands, "approve_master"), users).join(_target(users), "target_id", "left")
+    c, in_time = _not_before(c, "target_id", verified)
     c = c.withColumn(
         "outcome",
         first_failure(
             [
                 (~F.col("actor_known"), "unknown_actor"),
                 (~C.eq("actor_role", C.ADMIN), "forbidden"),
-                (~(C.eq("_trole", C.MASTER) & C.is_true("_tver")), "not_found"),
+                (~(C.eq("_trole", C.MASTER) & C.is_true("_tver") & in_time), "not_found"),
             ]
         ),
     )
     return _approve(c, users, "is_approved_by_super_admin")
 
 
-def approve_members(desk_commands: DataFrame, users: DataFrame) -> Applied:
-    """Approved masters approve their own verified members with role user."""
+def approve_members(
+    desk_commands: DataFrame, users: DataFrame, verified: DataFrame | None = None, approved_masters: DataFrame | None = None
+) -> Applied:
+    """Approved masters approve their own verified members with role user. ``verified`` and
+    ``approved_masters`` (id, seq) name accounts that became so within the log."""
     approved = users.select(F.col("id").alias("actor_id"), F.col("is_approved_by_super_admin").alias("_actor_approved"))
     c = (
         with_actor(distinct_commands(desk_commands, "approve_member"), users)
         .join(approved, "actor_id", "left")
         .join(_target(users), "target_id", "left")
     )
+    c, in_time = _not_before(c, "target_id", verified)
+    c, may_approve = _not_before(c, "actor_id", approved_masters)
     c = c.withColumn(
         "outcome",
         first_failure(
             [
                 (~F.col("actor_known"), "unknown_actor"),
-                (~(C.eq("actor_role", C.MASTER) & C.is_true("_actor_approved")), "forbidden"),
-                (~(C.eq("_trole", C.USER) & C.eq("_tmaster", F.col("actor_id")) & C.is_true("_tver")), "not_found"),
+                (~(C.eq("actor_role", C.MASTER) & C.is_true("_actor_approved") & may_approve), "forbidden"),
+                (~(C.eq("_trole", C.USER) & C.eq("_tmaster", F.col("actor_id")) & C.is_true("_tver") & in_time), "not_found"),
             ]
         ),
     )

@@ -30,6 +30,9 @@ from deskspark.functions.commands import (
 )
 
 
+_NEVER = (1 << 63) - 1
+
+
 def _first_success(c: DataFrame, would_succeed: Column, key: str = "target_id") -> DataFrame:
     """Adds ``_done_before``: an earlier command on the same key already succeeded.
 
@@ -56,15 +59,19 @@ def deletion_points(outcomes: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- projects
 
 
-def create_projects(desk_commands: DataFrame, users: DataFrame, projects: DataFrame) -> Applied:
+def create_projects(desk_commands: DataFrame, users: DataFrame, projects: DataFrame, deletions: DataFrame | None = None) -> Applied:
     """Create projects; a code already taken, or claimed by an earlier accepted command,
-    is a duplicate. The requester owns the new, active project."""
+    is a duplicate. The requester owns the new, active project. Once a stored project is
+    deleted (``deletions``), its code is free again."""
     c = with_actor(distinct_commands(desk_commands, "create_project"), users).select(
         "seq", "ts", "actor_id", "actor_known", F.col("project.name").alias("name"),
         F.col("project.description").alias("description"), F.col("project.code").alias("code"),
     )
-    taken = projects.select(F.col("code"), F.lit(True).alias("_taken")).dropDuplicates(["code"])
-    c = c.join(taken, "code", "left")
+    held = projects.select("code", F.col("id").alias("target_id"))
+    held, _ = _deleted_before(held.withColumn("seq", F.lit(0)), deletions)
+    until = F.coalesce("_del_seq", F.lit(_NEVER)) if deletions is not None else F.lit(_NEVER)
+    c = c.join(held.groupBy("code").agg(F.max(until).alias("_until")), "code", "left")
+    c = c.withColumn("_taken", C.is_true(F.col("_until") > F.col("seq"))).drop("_until")
     invalid = F.col("name").isNull() | F.col("code").isNull() | too_long("name", 100) | too_long("code", 20)
     c = _first_success(c, F.col("actor_known") & ~C.is_true("_taken") & ~invalid, key="code")
     c = c.withColumn(
@@ -84,7 +91,7 @@ def create_projects(desk_commands: DataFrame, users: DataFrame, projects: DataFr
         F.lit("active").alias("status"), F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"),
     )
     outcomes = c.select("seq", "outcome", "code").join(ok.select("seq", "project_id"), "seq", "left")
-    return Applied(outcomes, {"projects": projects.unionByName(rows)})
+    return Applied(outcomes, {"projects": projects.unionByName(rows)}, {"projects": rows})
 
 
 def update_projects(desk_commands: DataFrame, users: DataFrame, projects: DataFrame, deletions: DataFrame | None = None) -> Applied:
@@ -184,7 +191,7 @@ def add_comments(desk_commands: DataFrame, users: DataFrame, tickets: DataFrame,
         "seq", "outcome", *null_when_not_ok(["ticket_id", "attachment_path"]),
         F.when(F.col("outcome") == "ok", F.col("_author_name")).alias("author_name"),
     ).join(ok.select("seq", "comment_id"), "seq", "left")
-    return Applied(outcomes, {"comments": comments.unionByName(rows)})
+    return Applied(outcomes, {"comments": comments.unionByName(rows)}, {"comments": rows})
 
 
 def edit_comments(desk_commands: DataFrame, users: DataFrame, comments: DataFrame, deletions: DataFrame | None = None) -> Applied:
@@ -265,7 +272,7 @@ def create_products(desk_commands: DataFrame, users: DataFrame, product_info: Da
     outcomes = c.select("seq", "outcome", *null_when_not_ok(["product_name", "monitoring_solution"])).join(
         ok.select("seq", "product_id"), "seq", "left"
     )
-    return Applied(outcomes, {"product_info": product_info.unionByName(rows)})
+    return Applied(outcomes, {"product_info": product_info.unionByName(rows)}, {"product_info": rows})
 
 
 def update_products(desk_commands: DataFrame, users: DataFrame, product_info: DataFrame, deletions: DataFrame | None = None) -> Applied:

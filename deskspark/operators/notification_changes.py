@@ -3,12 +3,13 @@
 Notification rows repeated exactly are one notification. Within one op, only the first
 effective command on a notification (or, for the all-at-once ops, on an inbox) changes
 anything: later ones find it already read or gone, which makes every outcome a join
-against the first command per key rather than a sequential scan.
+against the first command per key rather than a sequential scan. The same holds for a log
+that mixes them (``apply_inbox_commands``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskspark.functions import columns as C
@@ -123,3 +124,41 @@ def clear_notifications(desk_commands: DataFrame, users: DataFrame, notification
     )
     gone = first.select(F.col("actor_id").alias("user_id"))
     return Applied(outcomes, {"notifications": n.join(gone, "user_id", "left_anti")})
+
+
+INBOX_OPS = ("mark_read", "mark_all_read", "delete_notification", "clear_notifications")
+
+
+def apply_inbox_commands(desk_commands: DataFrame, users: DataFrame, notifications: DataFrame) -> Applied:
+    """Apply all four ops in seq order; returns (seq, op, outcome) and the new table.
+
+    A notification is gone after the first delete that names it or the first clearing of its
+    inbox. Of the marks before that, the last single one sets the read time; without any, the
+    first marking of the whole inbox does, if the notification was unread.
+    """
+    n = _inbox(notifications)
+    c = with_actor(distinct_commands(desk_commands).filter(F.col("op").isin(*INBOX_OPS)), users)
+    c = c.select("seq", "ts", "op", "actor_id", "target_id", "actor_known")
+    known = c.filter("actor_known")
+
+    def first(op: str, name: str) -> Column:
+        return F.min(F.when(F.col("op") == op, F.col("seq"))).alias(name)
+
+    inbox = known.groupBy("actor_id").agg(
+        first("clear_notifications", "_cleared"), F.min_by("ts", F.when(F.col("op") == "mark_all_read", F.col("seq"))).alias("_all_ts")
+    )
+    single = known.filter("target_id is not null").groupBy("target_id", "actor_id").agg(first("delete_notification", "_deleted"))
+    c = c.join(_owned(n), ["target_id", "actor_id"], "left").join(single, ["target_id", "actor_id"], "left").join(inbox, "actor_id", "left")
+    there = C.is_true("_hit") & ~C.is_true(F.least("_deleted", "_cleared") < F.col("seq"))
+    named = F.col("op").isin("mark_read", "delete_notification")
+    c = c.withColumn("outcome", first_failure([(~F.col("actor_known"), "unknown_actor"), (named & ~there, "not_found")]))
+
+    marks = c.filter((F.col("op") == "mark_read") & (F.col("outcome") == "ok"))
+    marks = marks.groupBy("target_id", "actor_id").agg(F.max_by("ts", "seq").alias("_ts"), F.lit(True).alias("_marked"))
+    own = n.withColumns({"target_id": F.col("id"), "actor_id": F.col("user_id")})
+    left = own.join(single, ["target_id", "actor_id"], "left").join(inbox, "actor_id", "left").filter("_deleted is null and _cleared is null")
+    left = left.join(marks, ["target_id", "actor_id"], "left")
+    by_all = C.is_false("is_read") & F.col("_all_ts").isNotNull()
+    read_at = F.when(F.col("_marked"), F.col("_ts")).when(by_all, F.col("_all_ts")).otherwise(F.col("read_at"))
+    left = left.withColumns({"read_at": read_at, "is_read": F.when(F.col("_marked") | by_all, True).otherwise(F.col("is_read"))})
+    return Applied(c.select("seq", "op", "outcome"), {"notifications": left.select(*NOTIFICATION_COLUMNS)})

@@ -1,11 +1,13 @@
 """Composite runs: the whole desk request log, and the nightly end-to-end refresh.
 
-The mixed desk log is applied one entity family at a time, each family reading the
-tables the earlier families left: projects, comments, products, accounts, inbox.
-Inside a family the ops are combined so that order still decides where it matters: a
-delete takes effect at its seq, and updates or edits after it find nothing. Across
-families, commands are applied family by family rather than interleaved by seq;
-account ops follow the sign-up, verification, approval, profile, deletion order.
+The mixed desk log takes effect in seq order. Projects, comments and products that commands
+name were stored before the log, since the ids of rows that it creates are only known
+afterwards, and accounts act in the role that they had then. What one op changes for another is passed on as points in the log: a
+deleted project is gone for later updates and its code is free for later claims, a token works
+once its account has signed up, and approvals need an earlier verification.
+
+Names are the exception: sign-ups, profile edits, account edits and deletions of accounts
+follow each other op by op.
 """
 
 from __future__ import annotations
@@ -40,8 +42,9 @@ def _settle(t: dict[str, DataFrame], name: str, df: DataFrame) -> None:
     t[name] = materialize(df, f"table-{name}")
 
 
-def _deleted_ids(applied: Applied) -> DataFrame:
-    return applied.outcomes.filter(F.col("outcome") == "ok").select(F.col("target_id").alias("id"))
+def _points(applied: Applied, key: str) -> DataFrame:
+    """The accounts that commands succeeded on, and when (id, seq)."""
+    return applied.outcomes.filter(F.col("outcome") == "ok").select(F.col(key).alias("id"), "seq")
 
 
 def apply_desk_log(desk_commands: DataFrame, tables: dict[str, DataFrame]) -> Applied:
@@ -51,49 +54,49 @@ def apply_desk_log(desk_commands: DataFrame, tables: dict[str, DataFrame]) -> Ap
     users = t["users"]
     out = []
 
-    created = desk_changes.create_projects(dc, users, t["projects"])
-    deleted = desk_changes.delete_projects(dc, users, created.tables["projects"], t["tickets"])
-    updated = desk_changes.update_projects(dc, users, created.tables["projects"], desk_changes.deletion_points(deleted.outcomes))
-    _settle(t, "projects", remove(updated.tables["projects"], _deleted_ids(deleted)))
-    out += [_tag(created, "create_project"), _tag(deleted, "delete_project"), _tag(updated, "update_project")]
+    def rows(name: str, create: Applied, update: Applied, delete: Applied, ops: list[str]) -> None:
+        kept = remove(update.tables[name], _points(delete, "target_id"))
+        _settle(t, name, kept.unionByName(create.added[name]))
+        out.extend(_tag(applied, op) for applied, op in zip([create, update, delete], ops))
 
-    added = desk_changes.add_comments(dc, users, t["tickets"], t["comments"])
-    deleted = desk_changes.delete_comments(dc, users, added.tables["comments"])
-    edited = desk_changes.edit_comments(dc, users, added.tables["comments"], desk_changes.deletion_points(deleted.outcomes))
-    _settle(t, "comments", remove(edited.tables["comments"], _deleted_ids(deleted)))
-    out += [_tag(added, "add_comment"), _tag(deleted, "delete_comment"), _tag(edited, "edit_comment")]
+    deleted = desk_changes.delete_projects(dc, users, t["projects"], t["tickets"])
+    gone = desk_changes.deletion_points(deleted.outcomes)
+    created = desk_changes.create_projects(dc, users, t["projects"], gone)
+    updated = desk_changes.update_projects(dc, users, t["projects"], gone)
+    rows("projects", created, updated, deleted, ["create_project", "update_project", "delete_project"])
 
+    deleted = desk_changes.delete_comments(dc, users, t["comments"])
+    created = desk_changes.add_comments(dc, users, t["tickets"], t["comments"])
+    updated = desk_changes.edit_comments(dc, users, t["comments"], desk_changes.deletion_points(deleted.outcomes))
+    rows("comments", created, updated, deleted, ["add_comment", "edit_comment", "delete_comment"])
+
+    deleted = desk_changes.delete_products(dc, users, t["product_info"])
     created = desk_changes.create_products(dc, users, t["product_info"])
-    deleted = desk_changes.delete_products(dc, users, created.tables["product_info"])
-    updated = desk_changes.update_products(dc, users, created.tables["product_info"], desk_changes.deletion_points(deleted.outcomes))
-    _settle(t, "product_info", remove(updated.tables["product_info"], _deleted_ids(deleted)))
-    out += [_tag(created, "create_product"), _tag(deleted, "delete_product"), _tag(updated, "update_product")]
-
-    for op, fn in [
-        ("register", account_changes.register_users),
-        ("verify", account_changes.verify_users),
-        ("approve_master", account_changes.approve_masters),
-        ("approve_member", account_changes.approve_members),
-        ("patch_profile", account_changes.patch_profiles),
-        ("patch_user", account_changes.patch_users),
-    ]:
-        applied = fn(dc, t["users"])
-        out.append(_tag(applied, op))
+    updated = desk_changes.update_products(dc, users, t["product_info"], desk_changes.deletion_points(deleted.outcomes))
+    rows("product_info", created, updated, deleted, ["create_product", "update_product", "delete_product"])
+
+    def account(op: str, applied: Applied, key: str) -> DataFrame:
+        applied.outcomes = materialize(applied.outcomes, f"outcomes-{op}")
+        out.append(applied.outcomes.select("seq", F.lit(op).alias("op"), "outcome"))
         _settle(t, "users", applied.tables["users"])
+        return _points(applied, key)
+
+    signups = account("register", account_changes.register_users(dc, t["users"]), "user_id")
+    verified = account("verify", account_changes.verify_users(dc, t["users"], signups), "user_id")
+    verified = verified.join(users.filter("is_verified"), "id", "left_anti")
+    approved = account("approve_master", account_changes.approve_masters(dc, t["users"], verified), "target_id")
+    approved = approved.join(users.filter("is_approved_by_super_admin"), "id", "left_anti")
+    account("approve_member", account_changes.approve_members(dc, t["users"], verified, approved), "target_id")
+    account("patch_profile", account_changes.patch_profiles(dc, t["users"]), "user_id")
+    account("patch_user", account_changes.patch_users(dc, t["users"]), "target_id")
     gone = account_changes.delete_users(dc, t["users"], t["projects"], t["tickets"], t["comments"], t["product_info"])
     out.append(_tag(gone, "delete_user"))
     for name, df in gone.tables.items():
         _settle(t, name, df)
 
-    for op, fn in [
-        ("mark_read", notification_changes.mark_read),
-        ("mark_all_read", notification_changes.mark_all_read),
-        ("delete_notification", notification_changes.delete_notifications),
-        ("clear_notifications", notification_changes.clear_notifications),
-    ]:
-        applied = fn(dc, users, t["notifications"])
-        out.append(_tag(applied, op))
-        _settle(t, "notifications", applied.tables["notifications"])
+    inbox = notification_changes.apply_inbox_commands(dc, users, t["notifications"])
+    out.append(materialize(inbox.outcomes, "outcomes-inbox"))
+    _settle(t, "notifications", inbox.tables["notifications"])
 
     known = dc.select("seq", "op").dropDuplicates(["seq"])
     labelled = reduce(lambda a, b: a.unionByName(b), out)

@@ -461,3 +461,115 @@ def notifications_log(root: str) -> dict:
         inbox = [n for n in inbox if n["user_id"] != c["actor_id"]]
         out[c["seq"]] = ("ok", len(mine))
     return out
+
+
+# ---------------------------------------------------------------- the mixed log
+
+RENAMES_AND_DELETIONS = ("patch_profile", "patch_user", "delete_user")
+
+
+def desk_log(root: str, log: list[dict] | None = None) -> tuple[dict, list[dict]]:
+    """Outcomes of the whole desk log in seq order, but for account edits and deletions, and
+    the notifications left. Actors have the roles they had before the log."""
+    tables = {name: {r["id"]: dict(r) for r in rows(root, name)} for name in ("users", "projects", "comments", "product_info", "tickets")}
+    start = {i: dict(u) for i, u in tables["users"].items()}
+    users, new_users = tables["users"], []
+    with_tickets = {t["project_id"] for t in tables["tickets"].values()}
+    codes = [p["code"] for p in tables["projects"].values()]
+    inbox = [dict(n) for n in {tuple(sorted(n.items(), key=lambda x: x[0])): n for n in rows(root, "notifications")}.values()]
+    kinds = {"project": ("projects", "owner_id"), "comment": ("comments", "author_id"), "product": ("product_info", "user_master_id")}
+    masters = {u["email"] for u in start.values() if u["role"] == MASTER and u["is_verified"] and u["is_approved_by_super_admin"]}
+    out = {}
+    for c in log or commands(root, "desk_commands"):
+        op, actor, target = c["op"], start.get(c["actor_id"]), c["target_id"]
+        verb, _, kind = op.partition("_")
+        role, label = (actor or {}).get("role"), "ok"
+        if op in RENAMES_AND_DELETIONS:
+            continue
+        if op == "register":
+            a = c["account"] or {}
+            asked, boss = a.get("role") or USER, a.get("user_master_username")
+            everyone = [*users.values(), *new_users]
+            if asked not in (USER, ENGINEER, MASTER, ADMIN):
+                label = "forbidden"
+            elif (a.get("username") is None or a.get("email") is None or too_long(a["username"], 50) or too_long(a["email"], 100)
+                  or (asked == USER and boss and boss not in masters)):
+                label = "invalid"
+            elif any(u["username"] == a["username"] or u["email"] == a["email"] for u in everyone):
+                label = "duplicate"
+            else:
+                new_users.append({"username": a["username"], "email": a["email"], "verification_token": a.get("verification_token")})
+        elif op == "verify":
+            waiting = [u for u in [*(users[i] for i in sorted(users)), *new_users] if c["token"] is not None and u["verification_token"] == c["token"]]
+            if waiting:
+                waiting[0].update(is_verified=True, verification_token=None)
+            else:
+                label = "not_found"
+        elif actor is None:
+            label = "unknown_actor"
+        elif verb == "approve":
+            t, me = users.get(target, {}), users[c["actor_id"]]
+            if role != (ADMIN if kind == "master" else MASTER) or (kind == "member" and me["is_approved_by_super_admin"] is not True):
+                label = "forbidden"
+            elif not (t.get("is_verified") and t["role"] == (MASTER if kind == "master" else USER)
+                      and (kind == "master" or t["user_master_id"] == c["actor_id"])):
+                label = "not_found"
+            elif kind == "master":
+                t["is_approved_by_super_admin"] = True
+        elif op in ("mark_all_read", "clear_notifications"):
+            if verb == "clear":
+                inbox = [n for n in inbox if n["user_id"] != c["actor_id"]]
+            for n in inbox:
+                if n["user_id"] == c["actor_id"] and n["is_read"] is False:
+                    n.update(is_read=True, read_at=c["ts"])
+        elif op in ("mark_read", "delete_notification"):
+            mine = [n for n in inbox if target is not None and n["id"] == target and n["user_id"] == c["actor_id"]]
+            label = "ok" if mine else "not_found"
+            if verb == "delete":
+                inbox = [n for n in inbox if not any(n is m for m in mine)]
+            else:
+                for n in mine:
+                    n.update(is_read=True, read_at=c["ts"])
+        elif op == "create_project":
+            p = c["project"] or {}
+            if p.get("code") is not None and p["code"] in codes:
+                label = "duplicate"
+            elif p.get("name") is None or p.get("code") is None or too_long(p["name"], 100) or too_long(p["code"], 20):
+                label = "invalid"
+            else:
+                codes.append(p["code"])
+        elif op == "add_comment":
+            a = c["comment"] or {}
+            t = tables["tickets"].get(a.get("ticket_id"))
+            if t is None:
+                label = "not_found"
+            elif c["actor_id"] not in (t["creator_id"], t["assigned_engineer_id"]) and role not in (ADMIN, ENGINEER):
+                label = "forbidden"
+            elif a.get("content") is None or too_long(a.get("attachment_name"), 100):
+                label = "invalid"
+        elif op == "create_product":
+            p = c["product"] or {}
+            if role != MASTER:
+                label = "forbidden"
+            elif p.get("product_name") is None or too_long(p["product_name"], 100) or too_long(p.get("version"), 50):
+                label = "invalid"
+        elif verb in ("update", "edit", "delete") and kind in kinds:
+            table, owner = kinds[kind]
+            row, payload = tables[table].get(target), c[kind] or {}
+            main = payload.get({"project": "name", "comment": "content", "product": "product_name"}[kind])
+            if row is None:
+                label = "not_found"
+            elif row[owner] != c["actor_id"] and (role != ADMIN or verb == "edit"):
+                label = "forbidden"
+            elif verb == "delete" and kind == "project" and target in with_tickets:
+                label = "has_dependents"
+            elif verb == "delete":
+                del tables[table][target]
+                if kind == "project":
+                    codes.remove(row["code"])
+            elif main is None or (kind != "comment" and len(main) > 100):
+                label = "invalid"
+        else:
+            label = "invalid"
+        out[c["seq"]] = (op, label)
+    return out, inbox
