@@ -2,8 +2,8 @@
 
 Paragraphs pass points for their length and commas to their container and, halved each
 time, to the containers around it. A container's points are discounted by the share of its
-text that is links. The best container is the article; siblings that score well or read
-like prose belong to it. Elements that say what they are (menus, forms, adverts, reader
+text that is links. The best container is the article, or the longest part of it: the whole
+article or main element around it is taken, and siblings that score well or read like prose. Elements that say what they are (menus, forms, adverts, reader
 comments, ...) are left out wherever they stand.
 """
 
@@ -30,6 +30,7 @@ _MARKUP = re.compile(
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none|visibility\s*:\s*hidden""", re.I)
 # Words in a class, id or role that mark what is not the article.
 _ASIDE = re.compile(
@@ -51,13 +52,18 @@ _BONUS = {"article": 50.0, "main": 30.0, "section": 3.0, "div": 3.0}
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "out", "points", "chars", "link_chars")
+    __slots__ = ("tag", "names", "parent", "out", "points", "chars", "link_chars")
 
-    def __init__(self, tag: str, parent: _Node | None, out: bool):
-        self.tag, self.parent, self.out = tag, parent, out
+    def __init__(self, tag: str, names: str, parent: _Node | None, out: bool):
+        self.tag, self.names, self.parent, self.out = tag, names, parent, out
         self.points, self.chars, self.link_chars = _BONUS.get(tag, 0.0), 0, 0
 
 
+def _class(attrs: str) -> str:
+    found = _CLASS.search(attrs) if attrs else None
+    return (found[1] or found[2] or found[3] or "") if found else ""
+
+
 def _left_out(tag: str, attrs: str, parent: _Node) -> bool:
     if parent.out or tag in LEFT_OUT:
         return True
@@ -79,7 +85,7 @@ def _left_out(tag: str, attrs: str, parent: _Node) -> bool:
 
 def _blocks(page: str) -> list[tuple[_Node, str, int]]:
     """Every block of text with its element and the characters of it that are links."""
-    node = _Node("html", None, False)
+    node = _Node("html", "", None, False)
     found: list[tuple[_Node, str, int]] = []
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
@@ -121,7 +127,7 @@ def _blocks(page: str) -> list[tuple[_Node, str, int]]:
                 if tag == "tr" and node.tag in shut:
                     node = node.parent
             if tag not in EMPTY:
-                node = _Node(tag, node, _left_out(tag, m["attrs"], node))
+                node = _Node(tag, _class(m["attrs"]), node, _left_out(tag, m["attrs"], node))
     if at < len(page):
         parts.append(page[at:])
     close()
@@ -134,6 +140,23 @@ def _container(node: _Node) -> _Node:
     return node
 
 
+def _inside(node: _Node, tag: str) -> bool:
+    while node.parent and node.parent.tag != tag:
+        node = node.parent
+    return node.parent is not None
+
+
+def _article(best: _Node) -> _Node:
+    """The outermost article around the best container, or else the main element, or else
+    the container itself."""
+    found, node = best, best
+    while node:
+        if node.tag == "article" or node.tag == "main" and found.tag != "article":
+            found = node
+        node = node.parent
+    return found
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, one a line; "" if there is none."""
     blocks = _blocks(page) if page else []
@@ -157,21 +180,32 @@ def main_text(page: str | None) -> str:
 
     best = max(seen.values(), key=score)
     top = score(best)
+    part, best = best, _article(best)
+    in_main = _inside(best, "main")
     kept = {id(best)}
     for n in seen.values():
-        if n is not best and n.parent is best.parent and n.parent is not None and score(n) >= max(10, 0.2 * top):
-            kept.add(id(n))
+        if n is not best and n.parent is best.parent and n.parent is not None:
+            # A short part of a long text has few points next to the longest one.
+            same = n.tag in ("section", "div") and (n.tag, n.names) == (best.tag, best.names)
+            prose = n.link_chars < 0.25 * n.chars and (same or in_main and n.tag != "article" and n.chars > 80)
+            if prose or score(n) >= max(10, 0.2 * top):
+                kept.add(id(n))
+    # A main element may have columns of links beside the text.
+    beside = [n for n in seen.values() if best.tag == "main" and part is not best and part is not n and n.parent is part.parent]
+    links = {id(n) for n in beside if n.link_chars > 0.5 * n.chars}
     out = []
     for node, line, linked in blocks:
         up = node
-        while up and id(up) not in kept:
-            # A list or box that is nothing but links is a menu, even within the article.
+        while up and id(up) not in kept and id(up) not in links:
             up = up.parent
+        if up and id(up) in links:
+            continue
         if up is None:
             # Headlines and prose right beside the article.
             beside = node.parent is best.parent and node.parent is not None and linked < 0.25 * len(line)
             if not (beside and (node.tag in ("h1", "h2") or node.tag == "p" and len(line) > 80)):
                 continue
+        # A list or box that is nothing but links is a menu, even within the article.
         box = _container(node)
         if box is not best and box.tag in ("ul", "ol", "div", "table") and box.link_chars > 0.8 * box.chars:
             continue

@@ -25,6 +25,14 @@ def test_article_without_its_surroundings():
     assert page_text.main_text(PAGE).split("\n") == ["Bridges & floods", FIRST, SECOND, "Built: 1650", "Lost: 1950"]
 
 
+def test_short_parts_of_long_articles():
+    for around, part in (("article", "section"), ("main", "div"), ("div", "section"), ("div", 'div class="part"')):
+        end = part.split()[0]
+        first, last = "".join(f"<p>{FIRST}</p>" for _ in range(60)), f"<h3>After</h3><p>{SECOND}</p>"
+        page = f"<body><{around}><{part}>{first}</{end}><{part}>{last}</{end}></{around}></body>"
+        assert page_text.main_text(page).split("\n") == [FIRST] * 60 + ["After", SECOND]
+
+
 def test_odd_pages(spark):
     html = [None, "", " ", "<", "<p>", "a &lt; b", f"<p>{FIRST}<p>{SECOND}", "<div>" * 3000 + FIRST, f"<p>{FIRST}</p>" * 5000, "<!-- open", "<a href='x>y'>z</a>"]
     rows = [(i, None, h, "x") for i, h in enumerate(html)] + [(None, "u", PAGE, None), (1, None, None, None)]
