@@ -4,7 +4,8 @@ Paragraphs pass points for their length and commas to their container and, halve
 time, to the containers around it. A container's points are discounted by the share of its
 text that is links. The best container is the article, or the longest part of it: the whole
 article or main element around it is taken, and siblings that score well or read like prose. Elements that say what they are (menus, forms, adverts, reader
-comments, ...) are left out wherever they stand.
+comments, ...) are left out wherever they stand, unless they turn out to be wrapped around
+the article.
 """
 
 from __future__ import annotations
@@ -39,23 +40,30 @@ _ASIDE = re.compile(
     r"|pager|pagination|popup|modal|promo|promotion|related|recommended|share|sharing|sidebar|social|sponsor|sponsored"
     r"|subscribe|signup|login|toolbar|widget|complementary|contentinfo|search)(?:$|[^a-z])"
 )
+# Of these, what may hold longer texts or more articles than the page's own.
+_OTHERS = re.compile(r"(?:^|[^a-z])(?:comments?|commentlist|respond|reply|replies|disqus|related|recommended)(?:$|[^a-z])")
 _WORD_EDGE = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
-LEFT_OUT = {"nav", "footer", "aside", "form", "button", "select", "option", "head", "menu", "dialog", "canvas", "audio", "video", "map", "fieldset"}
+LEFT_OUT = {"nav", "footer", "aside", "form", "button", "select", "option", "head", "menu", "dialog", "canvas", "audio", "video", "map", "fieldset", "label", "legend"}
 PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "li", "dt", "dd", "td", "th", "blockquote", "figcaption", "address", "caption"}
 CONTAINERS = {"html", "body", "div", "section", "article", "main", "header", "ul", "ol", "dl", "table", "tbody", "thead", "tfoot", "tr", "figure", "center", "details", "summary", "hr"}
 BLOCKS = LEFT_OUT | PARAGRAPHS | CONTAINERS
 EMPTY = {"hr"}
 # Opening one of these closes an open one of the same kind.
 _SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "option": {"option"}}
+# What an element is taken for: text, an aside that may be a wrapper, a sure aside.
+TEXT, LOOSE, FIRM = 0, 1, 2
+# Elements that mark the article: an aside around one may be a wrapper.
+_MARKS = {"h1": 1, "article": 2, "main": 4}
 _BONUS = {"article": 50.0, "main": 30.0, "section": 3.0, "div": 3.0}
 
 
 class _Node:
-    __slots__ = ("tag", "names", "parent", "out", "points", "chars", "link_chars")
+    __slots__ = ("tag", "names", "parent", "aside", "out", "prose", "marks", "points", "chars", "link_chars")
 
-    def __init__(self, tag: str, names: str, parent: _Node | None, out: bool):
-        self.tag, self.names, self.parent, self.out = tag, names, parent, out
+    def __init__(self, tag: str, names: str, parent: _Node | None, aside: int):
+        self.tag, self.names, self.parent, self.aside = tag, names, parent, aside
+        self.out, self.prose, self.marks = False, 0, 0
         self.points, self.chars, self.link_chars = _BONUS.get(tag, 0.0), 0, 0
 
 
@@ -64,28 +72,77 @@ def _class(attrs: str) -> str:
     return (found[1] or found[2] or found[3] or "") if found else ""
 
 
-def _left_out(tag: str, attrs: str, parent: _Node) -> bool:
-    if parent.out or tag in LEFT_OUT:
-        return True
+def _aside(tag: str, attrs: str, parent: _Node) -> int:
+    if tag in LEFT_OUT:
+        return LOOSE if tag in ("form", "fieldset", "head") else FIRM
     if tag == "header":  # the page's header, not an article's own
         node = parent
         while node and node.tag not in ("article", "main"):
             node = node.parent
         if node is None:
-            return True
+            return LOOSE
     if not attrs or tag in ("html", "body"):
-        return False
+        return TEXT
     if _HIDDEN.search(attrs):
+        return FIRM
+    names = _WORD_EDGE.sub(" ", " ".join(a or b or c for a, b, c in _NAMES.findall(attrs))).lower()
+    if tag == "article":
+        return FIRM if "comment" in names else TEXT
+    if not names or tag in ("main", "header") or not _ASIDE.search(names):
+        return TEXT
+    return FIRM if _OTHERS.search(names) else LOOSE
+
+
+def _wraps(node: _Node, free: int) -> bool:
+    """Whether an aside is a wrapper around the article, with ``free`` characters of prose
+    outside all asides."""
+    if node.prose <= max(80, free):
+        return False
+    if node.marks & _MARKS["h1"] or node.tag == "form":
         return True
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attrs))
-    return bool(names) and tag not in ("article", "main", "header") and bool(_ASIDE.search(_WORD_EDGE.sub(" ", names).lower())) or (
-        tag == "article" and "comment" in names.lower()
-    )
+    if node.aside == LOOSE:
+        return bool(node.marks) or node.prose > 4 * free
+    return bool(node.marks) and free <= 80
+
+
+def _leave_out(nodes: list[_Node], blocks: list[tuple[_Node, str, int]]) -> None:
+    """Sets ``out`` for all that lies in an aside. ``nodes`` has parents before children."""
+    own: dict[int, int] = {}
+    for node, line, linked in blocks:
+        if len(line) >= 25:
+            node.prose += len(line) - linked
+            own[id(node)] = node.prose
+    for n in reversed(nodes[1:]):
+        if n.prose and n.aside == TEXT or n.tag == "h1":
+            n.marks |= _MARKS.get(n.tag, 0)
+        n.parent.prose += n.prose
+        n.parent.marks |= n.marks
+        if n.marks & _MARKS["main"]:
+            n.aside = TEXT
+    while True:
+        free, asides = own.get(id(nodes[0]), 0), []
+        for n in nodes[1:]:
+            n.out = n.parent.out or n.aside != TEXT
+            if not n.out:
+                free += own.get(id(n), 0)
+            elif n.aside != TEXT and not n.parent.out:
+                asides.append(n)
+        wrappers = [n for n in asides if _wraps(n, free)]
+        if not wrappers:
+            return
+        outer = max(wrappers, key=lambda n: (n.marks, n.aside == LOOSE, n.prose))
+        # Wrappers right within one another are opened together.
+        chain = {id(outer)}
+        for n in nodes[1:]:
+            if n is outer or id(n.parent) in chain and n.prose == outer.prose and (n.aside == TEXT or _wraps(n, free)):
+                n.aside = TEXT
+                chain.add(id(n))
 
 
 def _blocks(page: str) -> list[tuple[_Node, str, int]]:
     """Every block of text with its element and the characters of it that are links."""
-    node = _Node("html", "", None, False)
+    node = _Node("html", "", None, TEXT)
+    nodes = [node]
     found: list[tuple[_Node, str, int]] = []
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
@@ -93,7 +150,7 @@ def _blocks(page: str) -> list[tuple[_Node, str, int]]:
     def close() -> None:
         nonlocal linked
         if parts:
-            if not node.out and (line := " ".join(html.unescape("".join(parts)).split())):
+            if line := " ".join(html.unescape("".join(parts)).split()):
                 found.append((node, line, min(linked, len(line))))
             parts.clear()
         linked = 0
@@ -127,11 +184,13 @@ def _blocks(page: str) -> list[tuple[_Node, str, int]]:
                 if tag == "tr" and node.tag in shut:
                     node = node.parent
             if tag not in EMPTY:
-                node = _Node(tag, _class(m["attrs"]), node, _left_out(tag, m["attrs"], node))
+                node = _Node(tag, _class(m["attrs"]), node, _aside(tag, m["attrs"], node))
+                nodes.append(node)
     if at < len(page):
         parts.append(page[at:])
     close()
-    return found
+    _leave_out(nodes, found)
+    return [b for b in found if not b[0].out]
 
 
 def _container(node: _Node) -> _Node:

@@ -33,6 +33,22 @@ def test_short_parts_of_long_articles():
         assert page_text.main_text(page).split("\n") == [FIRST] * 60 + ["After", SECOND]
 
 
+def test_wrappers_that_look_like_asides():
+    body = PAGE[PAGE.index("<div class=\"site-header") : PAGE.index("</body>")]
+    for around in ('form id="aspnetForm"', 'div class="layout has-sidebar"', 'div class="with-comments"', "fieldset", 'div style="visibility:hidden"'):
+        for kind in ("div", "article", "main"):
+            page = body.replace('<div id="story">', f'<{kind} id="story">').replace("</ul></div>", f"</ul></{kind}>")
+            page = f"<body><p>Closed on Sundays.</p><{around}><label>Find</label><button>Go</button>{page}</{around.split()[0]}></body>"
+            assert page_text.main_text(page).split("\n") == ["Bridges & floods", FIRST, SECOND, "Built: 1650", "Lost: 1950"], (around, kind)
+
+
+def test_long_asides_stay_out():
+    for aside in ('div class="comments"', 'div class="related"', "footer", "aside"):
+        for kind in ("div", "article"):
+            others = f"<{kind}><p>{SECOND}</p></{kind}>" * 20
+            assert page_text.main_text(f"<body><div><h1>Bridge</h1><p>{FIRST}</p></div><{aside}>{others}</{aside.split()[0]}></body>") == f"Bridge\n{FIRST}"
+
+
 def test_odd_pages(spark):
     html = [None, "", " ", "<", "<p>", "a &lt; b", f"<p>{FIRST}<p>{SECOND}", "<div>" * 3000 + FIRST, f"<p>{FIRST}</p>" * 5000, "<!-- open", "<a href='x>y'>z</a>"]
     rows = [(i, None, h, "x") for i, h in enumerate(html)] + [(None, "u", PAGE, None), (1, None, None, None)]
