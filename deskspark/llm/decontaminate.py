@@ -8,6 +8,10 @@ distance. Sampling a few output positions gives a key that such texts share ofte
 walks with keys of their own reach the recall aimed at. Every pair that shares a key is
 then checked by its exact edit distance.
 
+Two walks drift apart the further they go, so in a long item each walk reads a stretch of
+its own. How many walks an item needs is measured on made-up copies with as many edits as
+are allowed for its size.
+
 A window can only match if it has some run of words in common with the item, because few
 edits leave a long run untouched; windows without one are not walked.
 """
@@ -15,7 +19,8 @@ edits leave a long run untouched; windows without one are not walked.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, log
+from functools import lru_cache
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +35,11 @@ EDIT_SHARE = 0.15
 RUN = 4
 RECALL = 0.98
 SAMPLED = 2
-# Share of output positions on which the walks of a window at the largest allowed
-# distance are taken to agree.
-AGREE = 0.6
+# Words that a walk covers, at most.
+STRETCH = 48
+# Copies on which the walks needed are measured, and the most walks.
+TRIALS = 600
+MOST_WALKS = 64
 # Items are searched in blocks of about so many characters.
 BLOCK_CHARS = 8_000_000
 
@@ -47,26 +54,50 @@ def allowed_edits(n_words: int) -> int:
     return e
 
 
-def walks(recall: float = RECALL) -> int:
-    return ceil(log(1 - recall) / log(1 - AGREE**SAMPLED))
-
-
-def walk_keys(windows: np.ndarray, sizes: np.ndarray, seed: int) -> np.ndarray:
-    """One key per row of ``windows`` (word hashes, padded to a common width)."""
+@lru_cache(maxsize=256)
+def walks(size: int, recall: float = RECALL) -> int:
+    """Walks after which this share of copies with the most allowed edits has met its item,
+    with a margin: a quarter of the misses allowed."""
+    edits = allowed_edits(size)
+    if not edits:
+        return 1
+    rng = np.random.default_rng(size)
+    item = rng.integers(1, 1 << 63, TRIALS * size, dtype=np.uint64)
+    copy = item.copy().reshape(TRIALS, size)
+    places = rng.random((TRIALS, size)).argpartition(edits, axis=1)[:, :edits]
+    np.put_along_axis(copy, places, rng.integers(1, 1 << 63, places.shape, dtype=np.uint64), axis=1)
+    first, sizes = np.arange(TRIALS) * size, np.full(TRIALS, size)
+    ends = first, first + size
+    apart = np.ones(TRIALS, dtype=bool)
+    for seed in range(MOST_WALKS):
+        apart &= walk_keys(item, first, ends, sizes, seed) != walk_keys(copy.ravel(), first, ends, sizes, seed)
+        if apart.mean() <= (1 - recall) / 4:
+            return seed + 1
+    return MOST_WALKS
+
+
+def _size_class(size: int) -> int:
+    """Sizes that need about as many walks share a measurement, made at the largest."""
+    return -(-size // 8) * 8 if size <= 2 * STRETCH else 4 * STRETCH
+
+
+def walk_keys(words: np.ndarray, first: np.ndarray, ends: tuple[np.ndarray, np.ndarray], sizes: np.ndarray, seed: int) -> np.ndarray:
+    """One key for each window of ``sizes`` words from ``first`` in ``words`` (hashes). What
+    lies outside ``ends``, the window's text, reads as no word."""
     rng = np.random.default_rng(seed)
-    n, width = windows.shape
-    coins = rng.integers(0, 1 << 63, 3 * width, dtype=np.uint64)
-    # The same draws for every row of equal size, as for the item of that size.
-    picks = (rng.random(SAMPLED)[:, None] * 2.5 * sizes[None, :]).astype(np.int64)
-    padded = np.concatenate([windows, np.zeros((n, 1), dtype=np.uint64)], axis=1)
-    rows, at = np.arange(n), np.zeros(n, dtype=np.int64)
-    key = np.zeros(n, dtype=np.uint64)
-    for step in range(int(picks.max(initial=0)) + 1):
-        word = padded[rows, at]
+    coins = rng.integers(0, 1 << 63, 3 * STRETCH, dtype=np.uint64)
+    # The same draws for every window of equal size, as for the item of that size.
+    span = np.minimum(sizes, STRETCH)
+    picks = (rng.random(SAMPLED)[:, None] * 2.5 * span[None, :]).astype(np.int64)
+    at = first + (rng.random() * (sizes - span + 1)).astype(np.int64)
+    low, high = ends[0], np.minimum(ends[1], first + sizes)
+    key = np.zeros(len(first), dtype=np.uint64)
+    for step in range(int(picks.max(initial=-1)) + 1):
+        word = np.where((at >= low) & (at < high), words.take(at, mode="clip"), np.uint64(0))
         for pick in picks:
             here = pick == step
             key[here] = key[here] * np.uint64(0xD6E8FEB86659FD93) + word[here] + np.uint64(1)
-        at = np.minimum(at + (text.mixed(word ^ coins[step]) & np.uint64(1)).astype(np.int64), sizes)
+        at += (text.mixed(word ^ coins[step]) & np.uint64(1)).astype(np.int64)
     return text.mixed(key)
 
 
@@ -102,11 +133,11 @@ class Items:
         self.gram_at = np.concatenate([np.arange(len(g)) for g in grams]).astype(np.int64)[order] if grams else order
         self.bits = np.zeros(1 << 20, dtype=bool)
         self.bits[(gram >> np.uint64(44)).astype(np.int64)] = True
-        self.width = int(self.sizes.max(initial=0))
-        padded = np.zeros((len(self.words), self.width), dtype=np.uint64)
-        for i, x in enumerate(self.words):
-            padded[i, : len(x)] = x
-        self.keys = [walk_keys(padded, self.sizes, seed) for seed in range(walks(recall))] if held else []
+        self.walks = np.array([walks(_size_class(n), recall) for n in self.sizes.tolist()], dtype=np.int64)
+        flat = np.concatenate(self.words) if held else np.zeros(0, dtype=np.uint64)
+        last = np.cumsum(self.sizes)
+        first = last - self.sizes
+        self.keys = [walk_keys(flat, first, (first, last), self.sizes, seed) for seed in range(int(self.walks.max(initial=0)))]
 
     def search(self, column: pa.Array) -> list[tuple[int, int, int, int]]:
         """(row, item, first word, edits) of every match, the best one per overlap."""
@@ -130,13 +161,11 @@ class Items:
 
     def _checked(self, w: text.Runs, row: np.ndarray, item: np.ndarray, first: np.ndarray) -> list[tuple[int, int, int, int]]:
         size = self.sizes[item]
-        cells = first[:, None] + np.arange(self.width)
-        real = (np.arange(self.width) < size[:, None]) & (cells >= w.first[row][:, None]) & (cells < w.first[row + 1][:, None])
-        windows = np.where(real, w.hashes[np.clip(cells, 0, len(w.hashes) - 1)], np.uint64(0))
+        ends = w.first[row], w.first[row + 1]
         near = np.zeros(len(row), dtype=bool)
         for seed, keys in enumerate(self.keys):
-            rest = np.flatnonzero(~near)
-            near[rest] = walk_keys(windows[rest], size[rest], seed) == keys[item[rest]]
+            rest = np.flatnonzero(~near & (self.walks[item] > seed))
+            near[rest] = walk_keys(w.hashes, first[rest], (ends[0][rest], ends[1][rest]), size[rest], seed) == keys[item[rest]]
         out, done = [], {}
         for r, i, s in zip(row[near].tolist(), item[near].tolist(), first[near].tolist()):
             if s < done.get((r, i), -1):

@@ -3,6 +3,8 @@
 import random
 import re
 
+import pyarrow as pa
+
 from deskspark.llm import decontaminate, page_text
 from tests.llm.rows import WORDS, document_rows, documents
 
@@ -101,6 +103,18 @@ def test_items_in_documents(spark):
     assert {r["doc_id"] for r in kept.collect()} == {r[0] for r in rows if r[0] not in leaked} | {None, 500, 501}
 
 
+def test_long_items_with_many_edits():
+    rng = random.Random(5)
+    for size in (50, 200, 500):
+        items = [[f"w{rng.randrange(3000)}" for _ in range(size)] for _ in range(150)]
+        copies = [list(x) for x in items]
+        for x in copies:
+            for at in rng.sample(range(size), decontaminate.allowed_edits(size)):
+                x[at] = f"new{rng.randrange(10**9)}"
+        found = decontaminate.Items(list(range(150)), [" ".join(x) for x in items]).search(pa.array([" ".join(x) for x in copies]))
+        assert len({(row, item) for row, item, *_ in found if row == item}) >= 0.96 * 150
+
+
 def test_no_items_and_no_documents(spark):
     benchmark = spark.createDataFrame([(1, " ".join(WORDS))], "item_id bigint, text string")
     assert decontaminate.find_items(documents(spark, []), benchmark).count() == 0
