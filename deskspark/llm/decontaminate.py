@@ -13,7 +13,8 @@ its own. How many walks an item needs is measured on made-up copies with as many
 are allowed for its size.
 
 A window can only match if it has some run of words in common with the item, because few
-edits leave a long run untouched; windows without one are not walked.
+edits leave a long run untouched; windows without one are not walked. Items shorter than
+such a run are found as exact copies.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,9 +45,22 @@ MOST_WALKS = 64
 # Items are searched in blocks of about so many characters.
 BLOCK_CHARS = 8_000_000
 
+# Characters of scripts written without spaces are words; their punctuation is none.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+_UNSPACED_MARKS = r"[\x{3000}-\x{3004}\x{3008}-\x{3020}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
+# First bytes of these characters in UTF-8.
+_UNSPACED_BYTES = np.isin(np.arange(256), [0xE0, 0xE1, *range(0xE3, 0xEA), 0xEF, 0xF0])
+
 MATCHES = "doc_id bigint, item_id bigint, first_word bigint, edits int"
 
 
+def item_words(column: pa.Array) -> text.Runs:
+    if _UNSPACED_BYTES[text.text_bytes(column)[0]].any():
+        column = pc.replace_substring_regex(column.cast(pa.large_string()), _UNSPACED_MARKS, " ")
+        column = pc.replace_substring_regex(column, _UNSPACED, r" \1 ")
+    return text.words(column, text.ALNUM)
+
+
 def allowed_edits(n_words: int) -> int:
     """Edits up to which a run of RUN words surely stays whole; 0 means exact copies."""
     e = int(EDIT_SHARE * n_words)
@@ -118,10 +133,18 @@ class Items:
     """Benchmark items with their word runs and walk keys."""
 
     def __init__(self, ids: list[int | None], texts: list[str | None], recall: float = RECALL):
-        w = text.words(pa.array(texts, pa.string()), text.ALNUM)
+        w = item_words(pa.array(texts, pa.string()))
         words = [w.hashes[a:b] for a, b in zip(w.first[:-1], w.first[1:])]
         held = [i for i, x in enumerate(words) if len(x) >= RUN]
-        self.ids = [ids[i] for i in held]
+        short = [i for i, x in enumerate(words) if 0 < len(x) < RUN]
+        self.ids = [ids[i] for i in held + short]
+        # Short items by size and the hash of all their words.
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for k in sorted({len(words[i]) for i in short}):
+            at = [(n, words[i]) for n, i in enumerate(short, len(held)) if len(words[i]) == k]
+            gram = np.concatenate([text.grams(x, k) for _, x in at])
+            order = np.argsort(gram, kind="stable")
+            self.short[k] = gram[order], np.array([n for n, _ in at], dtype=np.int64)[order]
         self.words = [words[i] for i in held]
         self.sizes = np.array([len(x) for x in self.words], dtype=np.int64)
         self.edits = np.array([allowed_edits(n) for n in self.sizes.tolist()], dtype=np.int64)
@@ -141,7 +164,7 @@ class Items:
 
     def search(self, column: pa.Array) -> list[tuple[int, int, int, int]]:
         """(row, item, first word, edits) of every match, the best one per overlap."""
-        w = text.words(column, text.ALNUM)
+        w = item_words(column)
         grams = text.grams(w.hashes, RUN)
         hits = np.flatnonzero(self.bits[(grams >> np.uint64(44)).astype(np.int64)])
         low, high = np.searchsorted(self.gram, grams[hits], "left"), np.searchsorted(self.gram, grams[hits], "right")
@@ -153,12 +176,24 @@ class Items:
         inside = at + RUN <= w.first[row + 1]
         first = at - self.gram_at[entry]
         found = np.unique(np.stack([row[inside], item[inside], first[inside]], axis=1), axis=0)
-        out: list[tuple[int, int, int, int]] = []
+        out = self._short_copies(w)
         for part in np.array_split(found, len(found) // 20_000 + 1):
             if len(part):
                 out += self._checked(w, *part.T)
         return out
 
+    def _short_copies(self, w: text.Runs) -> list[tuple[int, int, int, int]]:
+        out: list[tuple[int, int, int, int]] = []
+        for k, (known, item) in self.short.items():
+            grams = text.grams(w.hashes, k)
+            low, high = np.searchsorted(known, grams, "left"), np.searchsorted(known, grams, "right")
+            at = np.flatnonzero(high > low)
+            row = np.searchsorted(w.first, at, "right") - 1
+            for a, r in zip(at.tolist(), row.tolist()):
+                if a + k <= w.first[r + 1]:
+                    out += [(r, i, a - int(w.first[r]), 0) for i in item[low[a] : high[a]].tolist()]
+        return out
+
     def _checked(self, w: text.Runs, row: np.ndarray, item: np.ndarray, first: np.ndarray) -> list[tuple[int, int, int, int]]:
         size = self.sizes[item]
         ends = w.first[row], w.first[row + 1]
@@ -184,9 +219,10 @@ def find_items(docs: DataFrame, benchmark: DataFrame, recall: float = RECALL) ->
     document: doc_id, item_id, first_word (from 0) and edits (words changed, added or left
     out, at most ``EDIT_SHARE`` of the item's).
 
-    Words are runs of ASCII letters, digits and non-ASCII characters, A-Z lower-cased.
-    Null and empty texts match nothing, nor do items under ``RUN`` words. Repeated rows are
-    searched each on their own. Other columns are not read.
+    Words are runs of ASCII letters, digits and non-ASCII characters, A-Z lower-cased; in
+    scripts without spaces, such as Chinese, Japanese and Thai, each character is one.
+    Null and empty texts match nothing. Repeated rows are searched each on their own. Other
+    columns are not read.
 
     The benchmark is split into blocks of a bounded size; a block goes to every task.
     """
