@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskspark.llm import text
-from deskspark.llm.samples import bounded, held_out
+from deskspark.llm.samples import bounded_by_value, held_out
 
 STRETCH = 64
 HIDDEN = 8
@@ -151,11 +151,11 @@ class LanguageModel:
 
 
 def train_language_model(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel | None:
-    """Learns the values of ``lang`` from documents that are not held out; None if there
-    are none with text."""
+    """Learns the values of ``lang`` from documents that are not held out, rare ones too;
+    None if there are none with text."""
     rows = docs.filter(~held_out()).filter("lang is not null and length(text) > 0")
     place = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))).cast("int") + 1
-    picked = bounded(rows, sample_docs).select(F.expr("cast(lang as string)").alias("lang"), F.substring("text", place, F.lit(SAMPLE_CHARS)).alias("text"))
+    picked = bounded_by_value(rows, sample_docs, "lang").select(F.expr("cast(lang as string)").alias("lang"), F.substring("text", place, F.lit(SAMPLE_CHARS)).alias("text"))
     found = sorted((r["lang"], r["text"]) for r in picked.collect() if _LETTER.search(r["text"]))
     labels = sorted({lang for lang, _ in found})
     if not labels:

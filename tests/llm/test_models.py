@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 
-from deskspark.llm import language, toxicity
+from deskspark.llm import language, samples, toxicity
 from tests.llm.rows import document_rows, documents
 
 
@@ -114,6 +114,15 @@ def test_language_of_documents_held_out(spark):
     assert np.mean([r["lang_pred"] == r["lang"] for r in rows]) >= 0.97
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, f"common words number {i}", 0, "en") for i in range(6000)] + [(i, f"harvinaisia sanoja {i}", 0, "fi") for i in range(6000, 6008)]
+    rows += [(i, f"mots assez courants {i}", 0, "fr") for i in range(7000, 7900)]
+    picked = samples.bounded_by_value(documents(spark, rows), 400, "lang").groupBy("lang").count().collect()
+    count = {r["lang"]: r["count"] for r in picked}
+    assert count["fi"] == 8 and 130 < count["fr"] < 270 and 130 < count["en"] < 270
+    assert language.train_language_model(documents(spark, rows), 400).labels == ["en", "fi", "fr"]
+
+
 def test_language_of_odd_rows(spark):
     rows = language.detect_languages(documents(spark)).collect()
     assert len(rows) == len(document_rows())
