@@ -4,7 +4,8 @@ Every run of ``K`` words of a document is joined to the same run in the template
 of a template shows up as many hits with one difference between document and template
 position: a diagonal. Hits are counted per diagonal; neighbouring diagonals, which an
 inserted or missing word splits, are merged into spans; and a span counts if it holds
-enough of the template's words. Short phrases must be there whole.
+enough of the template's words. Short phrases must be there whole. Licences share much of
+their wording, so of finds that overlap only the fullest gives its label.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskspark.llm import text
@@ -31,7 +32,7 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Opening notices of common licences.
+# Opening notices of common licences, and their later paragraphs.
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files": "mit",
     "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license": "apache-2",
@@ -42,6 +43,28 @@ NOTICES = {
     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
     "this work is licensed under a creative commons attribution": "cc-by",
     "this is free and unencumbered software released into the public domain": "unlicense",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit",
+    "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement": "mit",
+    "in no event shall the authors or copyright holders be liable for any claim damages or other liability whether in an action of contract tort or otherwise arising from out of or in connection with the software or the use or other dealings in the software": "mit",
+    "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement in no event shall the authors or copyright holders be liable for any claim damages or other liability whether in an action of contract tort or otherwise arising from out of or in connection with the software or the use or other dealings in the software": "mit",
+    "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement in no event shall the authors be liable for any claim damages or other liability whether in an action of contract tort or otherwise arising from out of or in connection with the software or the use or other dealings in the software": "unlicense",
+    "anyone is free to copy modify publish use compile sell or distribute this software either in source code form or as a compiled binary for any purpose commercial or non commercial and by any means": "unlicense",
+    "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd",
+    "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd",
+    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd",
+    "this software is provided by the copyright holders and contributors as is and any express or implied warranties including but not limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed": "bsd",
+    "in no event shall the copyright holder or contributors be liable for any direct indirect incidental special exemplary or consequential damages including but not limited to procurement of substitute goods or services loss of use data or profits or business interruption however caused and on any theory of liability": "bsd",
+    "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied": "apache-2",
+    "see the license for the specific language governing permissions and limitations under the license": "apache-2",
+    "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose see the gnu general public license for more details": "gpl",
+    "this library is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose see the gnu lesser general public license for more details": "lgpl",
+    "you should have received a copy of the gnu general public license along with this program": "gpl",
+    "you should have received a copy of the gnu lesser general public license along with this library": "lgpl",
+    "if a copy of the mpl was not distributed with this file you can obtain one at": "mpl",
+    "provided that the above copyright notice and this permission notice appear in all copies": "isc",
+    "the software is provided as is and the author disclaims all warranties with regard to this software including all implied warranties of merchantability and fitness": "isc",
+    "in no event shall the author be liable for any special direct indirect or consequential damages or any damages whatsoever resulting from loss of use data or profits whether in an action of contract negligence or other tortious action": "isc",
+    "you must give appropriate credit provide a link to the license and indicate if changes were made": "cc-by",
 }
 
 
@@ -119,20 +142,39 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         (F.size(F.array_distinct(F.flatten(F.collect_list("positions")))) / F.max("runs")).alias("share"),
         F.min("diagonal").alias("first"),
         F.max("last").alias("last"),
+        F.max("runs").alias("runs"),
     )
     base = F.col("phrase") & (F.col("share") == 1)
     notice = ~F.col("phrase") & (F.col("share") >= COVERAGE)
-    found = F.when(base | notice, F.col("label"))
-    return spans.groupBy("row").agg(
+    first, last = F.greatest("first", F.lit(0)).alias("first_word"), (F.col("last") + K - 1).alias("last_word")
+
+    def fullest(find: Column) -> Column:
+        def beats(other: Column) -> Column:
+            overlap = (other["first_word"] <= find["last_word"]) & (find["first_word"] <= other["last_word"])
+            fuller = (other["share"] > find["share"]) | (other["share"] == find["share"]) & (other["runs"] > find["runs"])
+            return (other["label"] != find["label"]) & overlap & fuller
+
+        return ~F.exists("finds", beats)
+
+    rows = spans.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"),
         F.max("n_words").alias("n_words"),
         F.count(F.when(base, True)).alias("n_base"),
         F.min(F.when(base, F.col("first"))).alias("first_word"),
         F.max(F.when(base, F.col("first"))).alias("last_word"),
-        F.array_join(F.array_sort(F.collect_set(F.when(base, F.col("label")))), ",").alias("base_labels"),
-        F.array_join(F.array_sort(F.collect_set(found)), ",").alias("labels"),
+        F.array_sort(F.collect_set(F.when(base, F.col("label")))).alias("named"),
         F.coalesce(F.max(F.when(base | notice, F.col("share"))), F.lit(0.0)).alias("score"),
-        F.collect_list(
-            F.when(notice, F.struct("label", F.greatest("first", F.lit(0)).alias("first_word"), (F.col("last") + K - 1).alias("last_word"), "share"))
-        ).alias("spans"),
-    ).drop("row")
+        F.collect_list(F.when(notice, F.struct("label", first, last, "share", "runs"))).alias("finds"),
+    )
+    kept = F.filter("finds", fullest)
+    return rows.select(
+        "doc_id",
+        "n_words",
+        "n_base",
+        "first_word",
+        "last_word",
+        F.array_join("named", ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union("named", F.transform(kept, lambda x: x["label"]))), ",").alias("labels"),
+        "score",
+        F.transform(kept, lambda x: x.dropFields("runs")).alias("spans"),
+    )

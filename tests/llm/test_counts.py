@@ -79,6 +79,19 @@ def test_license_places(spark):
     assert all(0 <= r["score"] <= 1 for r in got)
 
 
+def test_license_bodies_without_their_first_sentence(spark):
+    mit = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+        MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."""
+    liable = """ IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+        OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+    bsd = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT
+        LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."""
+    lgpl = "You should have received a copy of the GNU Lesser General Public License along with this library; if not, write to us."
+    texts = [mit, mit + liable.replace("AUTHORS", "AUTHORS OR COPYRIGHT HOLDERS"), mit + liable, bsd, lgpl]
+    got = licenses.scan_licenses(documents(spark, [(i, f"Some words. {t}", 0, None) for i, t in enumerate(texts)])).collect()
+    assert [r["labels"] for r in sorted(got, key=lambda r: r["doc_id"])] == ["mit", "mit", "unlicense", "bsd", "lgpl"]
+
+
 def test_token_counts_match_the_library(spark):
     from tokenizers import Tokenizer
 
