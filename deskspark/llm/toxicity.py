@@ -24,11 +24,11 @@ from deskspark.llm.samples import bounded, held_out
 
 # Labelled documents to learn from, at most (about).
 SAMPLE_DOCS = 12_000
-# Documents labelled toxic that a term must stand in (a number and a share of them), and
-# its least log-odds.
+# Documents labelled toxic that a term must stand in, its least log-odds, and how likely it
+# may be that a term as common in clean texts stands in so many toxic ones.
 MIN_DOCS = 4
-MIN_SHARE = 0.01
 MIN_WEIGHT = 2.5
+CHANCE = 0.005
 # Shorter terms must be spelled right.
 FUZZY_CHARS = 5
 # Characters of a stem, the different words it must begin, and its least documents and uses.
@@ -175,6 +175,14 @@ def _logistic(x: np.ndarray, y: np.ndarray, prior: np.ndarray, strength: float =
 _PRIOR = np.array([1.0, 0.7, 0.2, 0.7, 0.5, 0.3, 0.3, -3.0])
 
 
+def _by_chance(toxic: int, clean: int, share: float) -> float:
+    """How likely ``toxic`` or more of all finds are in toxic texts, if these have ``share``
+    of all finds."""
+    n, odds = toxic + clean, math.log(share) - math.log1p(-share)
+    base = math.lgamma(n + 1) + n * math.log1p(-share)
+    return sum(math.exp(base - math.lgamma(k + 1) - math.lgamma(n - k + 1) + k * odds) for k in range(toxic, n + 1))
+
+
 def _stems(part: list[tuple[str, int]], toxic_words: Counter) -> dict[str, float]:
     """Word beginnings that toxic texts use more often, each with its log-odds.
 
@@ -197,11 +205,10 @@ def _stems(part: list[tuple[str, int]], toxic_words: Counter) -> dict[str, float
         uses[y].update({s: min(c, 10) for s, c in here.items()})
         if y:
             texts.update(here.keys())
-    least = max(STEM_DOCS, MIN_SHARE * sum(y for _, y in part))
     odds = {
         s: math.log((uses[1][s] + 0.1) / total[1]) - math.log((uses[0][s] + 1) / total[0])
         for s in forms
-        if texts[s] >= least and uses[1][s] >= STEM_USES
+        if texts[s] >= STEM_DOCS and uses[1][s] >= STEM_USES
     }
     found: dict[str, float] = {}
     for s in sorted(odds, key=lambda s: (len(s), s)):
@@ -230,9 +237,9 @@ def learn_toxicity(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
         stems = _stems(part, seen[1])
         known, weights = Lexicon({}, stems=stems), {}
         for term, c in seen[1].items():
-            if c >= max(MIN_DOCS, MIN_SHARE * n[1]) and len(term) > 2 and not known.stem(term):
+            if c >= MIN_DOCS and len(term) > 2 and not known.stem(term):
                 w = math.log((c + 0.1) / n[1]) - math.log((seen[0][term] + 1) / n[0])
-                if w >= MIN_WEIGHT:
+                if w >= MIN_WEIGHT and _by_chance(c, seen[0][term], n[1] / sum(n)) <= CHANCE:
                     weights[term] = min(w, 6.0)
         found = Lexicon(weights)
         harmless = frozenset(w for w in seen[0] if w not in weights and found.find(w))

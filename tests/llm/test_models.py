@@ -52,6 +52,14 @@ def test_inflected_terms_are_learned_as_stems():
     assert model.score(text(["grumbel"] * 5)) > 0.5 > 0.3 > model.score(text(["grumbel"]))
 
 
+def test_rare_terms_are_learned_from_many_texts():
+    # Texts and the term are made up for the test.
+    texts = [f"you grumbler number {i}" if i % 10 == 0 else f"a calm line number {i}" for i in range(12_000)]
+    texts[:1100:100] = [f"you snorkwit number {i}" for i in range(11)]
+    model = toxicity.learn_toxicity(texts, np.array([int(i % 10 == 0) for i in range(12_000)]))
+    assert "snorkwit" in model.lexicon.weights and "number" not in model.lexicon.weights
+
+
 def test_quoted_terms_are_told_from_abuse():
     lexicon = toxicity.Lexicon({"blockhead": 5.0})
     abuse, misspelled, quoted, reported = (
