@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskspark.llm import decontaminate, language, licenses, merge_counts, near_copies, packing, page_text, quality, token_files, toxicity
+from deskspark.llm import decontaminate, language, licenses, merge_counts, near_copies, packing, page_text, quality, secret_scan, token_files, toxicity
 from deskspark.llm.tokens import tokenizer_path
 
 
@@ -67,3 +67,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their word triples."""
     return near_copies.jaccard_groups(_table(spark, root, "documents"), k=3, percent=90)
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Places of passwords, keys and tokens in every document."""
+    return secret_scan.document_secrets(_table(spark, root, "documents"))
