@@ -51,6 +51,14 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS["up"][:n], _POWERS["down"][:n]
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each ``data[start:end]``."""
+    up, down = _powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_VALUES[data] * up[: len(data)], dtype=np.uint64, out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
 def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
     """The batch in consecutive pieces of about ``SLICE_BYTES`` of text."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -88,11 +96,7 @@ class Runs:
         last[tails] = inside[tails]
         self.starts = np.flatnonzero(begin)
         self.ends = np.flatnonzero(last) + 1
-        up, down = _powers(len(data) + 1)
-        sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_VALUES[data] * up[: len(data)], dtype=np.uint64, out=sums[1:])
-        size = (self.ends - self.starts).astype(np.uint64)
-        self.hashes = mixed((sums[self.ends] - sums[self.starts]) * down[self.starts] + size)
+        self.hashes = span_hashes(data, self.starts, self.ends)
         self.first = np.searchsorted(self.starts, offsets)
 
 

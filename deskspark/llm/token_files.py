@@ -100,20 +100,20 @@ def _write(path: str):
 
         def segment() -> pa.RecordBatch:
             nonlocal start
-            ends = np.cumsum([len(x) for x in held])
+            ends = np.cumsum([len(x) for x in held])[1::2]
             row = {"part": part, "start": start, "n_ids": int(ends[-1]), "doc_ids": names, "ends": ends.tolist(), "code": pack(np.concatenate(held))}
             start += int(ends[-1])
             types = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), types)], names=list(row))
 
-        end, size = np.array([END_ID], dtype="<u4").tobytes(), 0
+        end, size = np.array([END_ID], dtype="<u4"), 0
         for whole in batches:
             for batch in text.slices(whole):
-                texts = [t or "" for t in batch.column("text").to_pylist()]
-                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder(path).encode(texts)):
-                    held.append(np.frombuffer(ids + end, dtype="<u4"))
+                ids, first = encoder(path).encode(batch.column("text"))
+                for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), first[:-1].tolist(), first[1:].tolist()):
+                    held += [ids[a:b], end]
                     names.append(doc_id)
-                    size += len(held[-1])
+                    size += b - a + 1
                     if size >= SEGMENT_IDS:
                         yield segment()
                         held, names, size = [], [], 0

@@ -1,11 +1,13 @@
 """Counts, hashes and files against plain versions of the same definitions."""
 
 import os
+import random
 import re
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from deskspark.llm import licenses, merge_counts, packing, quality, token_files
@@ -111,9 +113,14 @@ def test_piece_encoder_matches_the_library():
 
     path = tokenizer_path("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
-    texts = [t or "" for t in odd_texts()] + STRANGE
-    for text, ids in zip(texts, PieceEncoder(path).encode(texts)):
-        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    rng = random.Random(5)
+    signs = [" ", " ", " ", "\n", "\t", ".", ",", "'", "s", "a", "é", "×", "7", "½", "-", '"', "\u00a0", "\u3000", "\u2003", "\x1c", "\x85", "中", "“", "<|endoftext|>"]
+    texts = [t or "" for t in odd_texts()] + STRANGE + ["".join(rng.choice(signs[: 24 - i % 2]) for _ in range(rng.randint(1, 25))) for i in range(5000)]
+    encoder = PieceEncoder(path)
+    for part in (texts, texts[::-1], ["", ""], []):
+        ids, first = encoder.encode(pa.array(part, pa.string()))
+        for i, text in enumerate(part):
+            assert ids[first[i] : first[i + 1]].tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 def test_token_files_round_trip(spark, monkeypatch):
