@@ -32,7 +32,10 @@ def distinct_commands(cmds: DataFrame, op: str | None = None) -> DataFrame:
 
 
 def with_actor(cmds: DataFrame, users: DataFrame) -> DataFrame:
-    """Adds ``actor_role`` and ``actor_known`` from the accounts at the start."""
+    """Adds ``actor_role`` and ``actor_known`` from the accounts at the start, unless the log
+    already says who each actor was."""
+    if "actor_known" in cmds.columns:
+        return cmds
     actors = users.select(F.col("id").alias("actor_id"), F.col("role").alias("actor_role"), F.lit(True).alias("actor_known"))
     return cmds.join(actors, "actor_id", "left").withColumn("actor_known", C.is_true("actor_known"))
 

@@ -217,7 +217,7 @@ def register_users(desk_commands: DataFrame, users: DataFrame, allowed_roles=tup
     return Applied(outcomes, {"users": users.unionByName(rows)})
 
 
-def _holder_at(events: DataFrame, queries: DataFrame, key: str) -> DataFrame:
+def holder_at(events: DataFrame, queries: DataFrame, key: str) -> DataFrame:
     """For each query row (seq, key value), the last event value on that key strictly
     before it; events and queries are merged on one time line per key."""
     ev = events.select(F.col(key).alias("_key"), (F.col("seq") * 2 + 1).alias("_t"), F.col("_val"), F.lit(None).cast("bigint").alias("_q"))
@@ -256,7 +256,7 @@ def _patch(c: DataFrame, users: DataFrame, fields: list[str], by_admins: bool =
         asks = cur.filter(F.col(name).isNotNull() & F.col("_fixed").isNull())
         asks = asks.select("seq", F.col("subject").alias("h"), F.col(name).alias("v"), F.col(f"_old_{name}").alias("_old"), "outcome")
         renames = asks.filter(F.col("outcome") == "ok").select("seq", "h", F.col("v").alias("_val"))
-        asks = asks.join(_holder_at(renames, asks, "h"), "seq").withColumn("_mine", F.coalesce("_last", "_old"))
+        asks = asks.join(holder_at(renames, asks, "h"), "seq").withColumn("_mine", F.coalesce("_last", "_old"))
         moves = asks.filter(F.col("outcome") == "ok")
         none = F.lit(None).cast("bigint")
         after = (F.col("seq") * 2 + 1).alias("_t")
@@ -280,7 +280,7 @@ def _patch(c: DataFrame, users: DataFrame, fields: list[str], by_admins: bool =
                 "seq", F.col("subject").alias("h"), F.col("role").alias("_val")
             )
             asks = cur.filter(F.col("actor_id").isNotNull()).select("seq", F.col("actor_id").alias("h"))
-            j = j.join(_holder_at(granted, asks, "h").withColumnRenamed("_last", "_role_now"), "seq", "left")
+            j = j.join(holder_at(granted, asks, "h").withColumnRenamed("_last", "_role_now"), "seq", "left")
             admin = C.eq(F.coalesce("_role_now", "actor_role"), C.ADMIN)
             label = F.when(F.col("_fixed") == "unknown_actor", F.col("_fixed")).when(~admin, "forbidden").otherwise(F.coalesce("_fixed", label))
         else:

@@ -302,12 +302,14 @@ def update_products(desk_commands: DataFrame, users: DataFrame, product_info: Da
     return Applied(outcomes, {"product_info": overwrite(product_info, last, "id", PRODUCT_FIELDS + ["updated_at"])})
 
 
-def delete_products(desk_commands: DataFrame, users: DataFrame, product_info: DataFrame) -> Applied:
-    """Delete installed products on request by their master or an admin."""
+def delete_products(desk_commands: DataFrame, users: DataFrame, product_info: DataFrame, deletions: DataFrame | None = None) -> Applied:
+    """Delete installed products on request by their master or an admin. ``deletions`` names
+    products that went for another reason, and when."""
     c = with_actor(distinct_commands(desk_commands, "delete_product"), users)
     p = product_info.select(F.col("id").alias("target_id"), F.col("user_master_id").alias("_master"), F.lit(True).alias("_found"))
     c = c.join(p, "target_id", "left")
-    found, allowed = C.is_true("_found"), C.eq("_master", F.col("actor_id")) | C.eq("actor_role", C.ADMIN)
+    c, gone = _deleted_before(c, deletions)
+    found, allowed = C.is_true("_found") & ~gone, C.eq("_master", F.col("actor_id")) | C.eq("actor_role", C.ADMIN)
     c = _first_success(c, F.col("actor_known") & found & allowed)
     c = c.withColumn(
         "outcome",

@@ -1,13 +1,11 @@
 """Composite runs: the whole desk request log, and the nightly end-to-end refresh.
 
-The mixed desk log takes effect in seq order. Projects, comments and products that commands
-name were stored before the log, since the ids of rows that it creates are only known
-afterwards, and accounts act in the role that they had then. What one op changes for another is passed on as points in the log: a
-deleted project is gone for later updates and its code is free for later claims, a token works
-once its account has signed up, and approvals need an earlier verification.
-
-Names are the exception: sign-ups, profile edits, account edits and deletions of accounts
-follow each other op by op.
+The mixed desk log takes effect in seq order, as if its commands came one by one. Account
+commands are replayed first, with what they need of the others (``operators.account_log``).
+That tells who every actor was at each command, and the other ops follow in families. What one
+op changes for another is passed on as points in the log: a deleted project is gone for later
+updates and its code is free for later claims. Commands name rows that were stored before the
+log, since the ids of rows that it creates are only known afterwards.
 """
 
 from __future__ import annotations
@@ -20,7 +18,7 @@ from pyspark.sql import functions as F
 from deskspark.functions.commands import Applied, remove
 from deskspark.functions.ranking import materialize
 from deskspark.operators import (
-    account_changes,
+    account_log,
     dashboards,
     desk_changes,
     notification_changes,
@@ -42,21 +40,18 @@ def _settle(t: dict[str, DataFrame], name: str, df: DataFrame) -> None:
     t[name] = materialize(df, f"table-{name}")
 
 
-def _points(applied: Applied, key: str) -> DataFrame:
-    """The accounts that commands succeeded on, and when (id, seq)."""
-    return applied.outcomes.filter(F.col("outcome") == "ok").select(F.col(key).alias("id"), "seq")
-
-
 def apply_desk_log(desk_commands: DataFrame, tables: dict[str, DataFrame]) -> Applied:
     """Apply every op of the desk request log; returns (seq, op, outcome) and the tables."""
     t = dict(tables)
-    dc = desk_commands
+    accounts = account_log.replay_account_log(desk_commands, t)
     users = t["users"]
-    out = []
+    dc = materialize(account_log.roles_during(desk_commands, users, accounts.outcomes), "commands")
+    _settle(t, "users", accounts.tables["users"])
+    out = [accounts.outcomes.select("seq", "op", "outcome")]
 
     def rows(name: str, create: Applied, update: Applied, delete: Applied, ops: list[str]) -> None:
-        kept = remove(update.tables[name], _points(delete, "target_id"))
-        _settle(t, name, kept.unionByName(create.added[name]))
+        gone = delete.outcomes.filter(F.col("outcome") == "ok").select(F.col("target_id").alias("id"))
+        _settle(t, name, remove(update.tables[name], gone).unionByName(create.added[name]))
         out.extend(_tag(applied, op) for applied, op in zip([create, update, delete], ops))
 
     deleted = desk_changes.delete_projects(dc, users, t["projects"], t["tickets"])
@@ -70,29 +65,15 @@ def apply_desk_log(desk_commands: DataFrame, tables: dict[str, DataFrame]) -> Ap
     updated = desk_changes.edit_comments(dc, users, t["comments"], desk_changes.deletion_points(deleted.outcomes))
     rows("comments", created, updated, deleted, ["add_comment", "edit_comment", "delete_comment"])
 
-    deleted = desk_changes.delete_products(dc, users, t["product_info"])
+    # Products go with their master's account.
+    left = accounts.outcomes.filter("op = 'delete_user' and outcome = 'ok'").select(F.col("after.id").alias("user_master_id"), F.col("seq").alias("_del_seq"))
+    orphaned = t["product_info"].join(left, "user_master_id").select(F.col("id").alias("target_id"), "_del_seq")
+    deleted = desk_changes.delete_products(dc, users, t["product_info"], orphaned)
     created = desk_changes.create_products(dc, users, t["product_info"])
-    updated = desk_changes.update_products(dc, users, t["product_info"], desk_changes.deletion_points(deleted.outcomes))
+    gone = desk_changes.deletion_points(deleted.outcomes).unionByName(orphaned)
+    updated = desk_changes.update_products(dc, users, t["product_info"], gone)
     rows("product_info", created, updated, deleted, ["create_product", "update_product", "delete_product"])
-
-    def account(op: str, applied: Applied, key: str) -> DataFrame:
-        applied.outcomes = materialize(applied.outcomes, f"outcomes-{op}")
-        out.append(applied.outcomes.select("seq", F.lit(op).alias("op"), "outcome"))
-        _settle(t, "users", applied.tables["users"])
-        return _points(applied, key)
-
-    signups = account("register", account_changes.register_users(dc, t["users"]), "user_id")
-    verified = account("verify", account_changes.verify_users(dc, t["users"], signups), "user_id")
-    verified = verified.join(users.filter("is_verified"), "id", "left_anti")
-    approved = account("approve_master", account_changes.approve_masters(dc, t["users"], verified), "target_id")
-    approved = approved.join(users.filter("is_approved_by_super_admin"), "id", "left_anti")
-    account("approve_member", account_changes.approve_members(dc, t["users"], verified, approved), "target_id")
-    account("patch_profile", account_changes.patch_profiles(dc, t["users"]), "user_id")
-    account("patch_user", account_changes.patch_users(dc, t["users"]), "target_id")
-    gone = account_changes.delete_users(dc, t["users"], t["projects"], t["tickets"], t["comments"], t["product_info"])
-    out.append(_tag(gone, "delete_user"))
-    for name, df in gone.tables.items():
-        _settle(t, name, df)
+    _settle(t, "product_info", t["product_info"].join(left, "user_master_id", "left_anti").select(t["product_info"].columns))
 
     inbox = notification_changes.apply_inbox_commands(dc, users, t["notifications"])
     out.append(materialize(inbox.outcomes, "outcomes-inbox"))

@@ -465,31 +465,29 @@ def notifications_log(root: str) -> dict:
 
 # ---------------------------------------------------------------- the mixed log
 
-RENAMES_AND_DELETIONS = ("patch_profile", "patch_user", "delete_user")
-
-
-def desk_log(root: str, log: list[dict] | None = None) -> tuple[dict, list[dict]]:
-    """Outcomes of the whole desk log in seq order, but for account edits and deletions, and
-    the notifications left. Actors have the roles they had before the log."""
+def desk_log(root: str, log: list[dict] | None = None) -> tuple[dict, dict[str, list[dict]]]:
+    """Outcomes of the whole desk log, one command after the other, and the accounts, products
+    and notifications left. Commands can't name rows that the log created."""
     tables = {name: {r["id"]: dict(r) for r in rows(root, name)} for name in ("users", "projects", "comments", "product_info", "tickets")}
-    start = {i: dict(u) for i, u in tables["users"].items()}
     users, new_users = tables["users"], []
     with_tickets = {t["project_id"] for t in tables["tickets"].values()}
     codes = [p["code"] for p in tables["projects"].values()]
     inbox = [dict(n) for n in {tuple(sorted(n.items(), key=lambda x: x[0])): n for n in rows(root, "notifications")}.values()]
     kinds = {"project": ("projects", "owner_id"), "comment": ("comments", "author_id"), "product": ("product_info", "user_master_id")}
-    masters = {u["email"] for u in start.values() if u["role"] == MASTER and u["is_verified"] and u["is_approved_by_super_admin"]}
-    out = {}
+    owners = [p["owner_id"] for p in tables["projects"].values()]
+    authors = [m["author_id"] for m in tables["comments"].values()]
+    on_tickets = {t[f] for t in tables["tickets"].values() for f in ("creator_id", "assigned_engineer_id")}
+    new_products, out = [], {}
     for c in log or commands(root, "desk_commands"):
-        op, actor, target = c["op"], start.get(c["actor_id"]), c["target_id"]
+        op, actor, target = c["op"], users.get(c["actor_id"]), c["target_id"]
         verb, _, kind = op.partition("_")
         role, label = (actor or {}).get("role"), "ok"
-        if op in RENAMES_AND_DELETIONS:
-            continue
         if op == "register":
             a = c["account"] or {}
             asked, boss = a.get("role") or USER, a.get("user_master_username")
             everyone = [*users.values(), *new_users]
+            masters = {u["email"]: u["id"] for u in sorted(users.values(), key=lambda u: -u["id"])
+                       if u["role"] == MASTER and u["is_verified"] and u["is_approved_by_super_admin"]}
             if asked not in (USER, ENGINEER, MASTER, ADMIN):
                 label = "forbidden"
             elif (a.get("username") is None or a.get("email") is None or too_long(a["username"], 50) or too_long(a["email"], 100)
@@ -498,7 +496,11 @@ def desk_log(root: str, log: list[dict] | None = None) -> tuple[dict, list[dict]
             elif any(u["username"] == a["username"] or u["email"] == a["email"] for u in everyone):
                 label = "duplicate"
             else:
-                new_users.append({"username": a["username"], "email": a["email"], "verification_token": a.get("verification_token")})
+                new_users.append({
+                    "username": a["username"], "email": a["email"], "role": asked, "level": 2 if asked == MASTER else a.get("level") or 1,
+                    "is_verified": False, "verification_token": a.get("verification_token"),
+                    "user_master_id": masters.get(boss) if asked == USER and boss else None, "updated_at": c["ts"],
+                })
         elif op == "verify":
             waiting = [u for u in [*(users[i] for i in sorted(users)), *new_users] if c["token"] is not None and u["verification_token"] == c["token"]]
             if waiting:
@@ -508,14 +510,40 @@ def desk_log(root: str, log: list[dict] | None = None) -> tuple[dict, list[dict]
         elif actor is None:
             label = "unknown_actor"
         elif verb == "approve":
-            t, me = users.get(target, {}), users[c["actor_id"]]
+            t, me = users.get(target, {}), actor
             if role != (ADMIN if kind == "master" else MASTER) or (kind == "member" and me["is_approved_by_super_admin"] is not True):
                 label = "forbidden"
             elif not (t.get("is_verified") and t["role"] == (MASTER if kind == "master" else USER)
                       and (kind == "master" or t["user_master_id"] == c["actor_id"])):
                 label = "not_found"
-            elif kind == "master":
-                t["is_approved_by_super_admin"] = True
+            else:
+                t.update({"is_approved_by_super_admin" if kind == "master" else "is_approved_by_user_master": True, "updated_at": c["ts"]})
+        elif op in ("patch_profile", "patch_user"):
+            subject, a = actor if kind == "profile" else users.get(target), c["account"] or {}
+            others = [u for u in [*users.values(), *new_users] if u is not subject]
+            if kind == "user" and role != ADMIN:
+                label = "forbidden"
+            elif subject is None:
+                label = "not_found"
+            elif any(a.get(f) is not None and u[f] == a[f] for u in others for f in ("username", "email")):
+                label = "duplicate"
+            elif too_long(a.get("username"), 50) or too_long(a.get("email"), 100):
+                label = "invalid"
+            else:
+                fields = ["username", "email"] + (["role", "level", "user_master_id"] if kind == "user" else [])
+                subject.update({f: a[f] for f in fields if a.get(f) is not None}, updated_at=c["ts"])
+        elif op == "delete_user":
+            if role != ADMIN or target == c["actor_id"]:
+                label = "forbidden"
+            elif target not in users:
+                label = "not_found"
+            elif target in owners or target in authors or target in on_tickets:
+                label = "has_dependents"
+            else:
+                del users[target]
+                for i in [i for i, p in tables["product_info"].items() if p["user_master_id"] == target]:
+                    del tables["product_info"][i]
+                new_products = [p for p in new_products if p != target]
         elif op in ("mark_all_read", "clear_notifications"):
             if verb == "clear":
                 inbox = [n for n in inbox if n["user_id"] != c["actor_id"]]
@@ -538,6 +566,7 @@ def desk_log(root: str, log: list[dict] | None = None) -> tuple[dict, list[dict]
                 label = "invalid"
             else:
                 codes.append(p["code"])
+                owners.append(c["actor_id"])
         elif op == "add_comment":
             a = c["comment"] or {}
             t = tables["tickets"].get(a.get("ticket_id"))
@@ -547,12 +576,16 @@ def desk_log(root: str, log: list[dict] | None = None) -> tuple[dict, list[dict]
                 label = "forbidden"
             elif a.get("content") is None or too_long(a.get("attachment_name"), 100):
                 label = "invalid"
+            else:
+                authors.append(c["actor_id"])
         elif op == "create_product":
             p = c["product"] or {}
             if role != MASTER:
                 label = "forbidden"
             elif p.get("product_name") is None or too_long(p["product_name"], 100) or too_long(p.get("version"), 50):
                 label = "invalid"
+            else:
+                new_products.append(c["actor_id"])
         elif verb in ("update", "edit", "delete") and kind in kinds:
             table, owner = kinds[kind]
             row, payload = tables[table].get(target), c[kind] or {}
@@ -567,9 +600,13 @@ def desk_log(root: str, log: list[dict] | None = None) -> tuple[dict, list[dict]
                 del tables[table][target]
                 if kind == "project":
                     codes.remove(row["code"])
+                    owners.remove(row["owner_id"])
+                if kind == "comment":
+                    authors.remove(row["author_id"])
             elif main is None or (kind != "comment" and len(main) > 100):
                 label = "invalid"
         else:
             label = "invalid"
         out[c["seq"]] = (op, label)
-    return out, inbox
+    masters = [p["user_master_id"] for p in tables["product_info"].values()] + new_products
+    return out, {"users": [*users.values(), *new_users], "product_masters": masters, "notifications": inbox}
