@@ -61,36 +61,12 @@ def new_ids(cmds: DataFrame, existing: DataFrame, order_col: str = "seq") -> Col
     return (top + (F.col(order_col) - first) + F.lit(1)).cast("bigint")
 
 
-def settle(labels: DataFrame, step, key: str = "seq", col: str = "outcome") -> DataFrame:
-    """Repeat ``step`` on a labelling until no label changes.
-
-    For logs where a command's outcome depends only on the outcomes of earlier commands
-    (for example a name is taken only if an earlier command was accepted), the labelling
-    is the unique fixed point, and every round fixes at least one more level of that
-    dependency chain, so the loop ends after (chain depth + 1) rounds. Each round is a
-    few aggregates and joins; its result is written once to the shared work folder so
-    lineage stays short and a lost executor recomputes one round only.
-    """
-    from deskspark.functions.ranking import materialize
-
-    current = materialize(labels, "labels")
-    while True:
-        nxt = materialize(step(current), "labels")
-        a, b = nxt.alias("a"), current.alias("b")
-        changed = a.join(b, F.col(f"a.{key}") == F.col(f"b.{key}")).filter(
-            ~F.col(f"a.{col}").eqNullSafe(F.col(f"b.{col}"))
-        ).limit(1).count()
-        current = nxt
-        if changed == 0:
-            return current
-
-
 def too_long(col: str, limit: int) -> Column:
     return C.is_true(F.char_length(F.col(col)) > F.lit(limit))
 
 
 def null_when_not_ok(cols: list[str], outcome: str = "outcome") -> list[Column]:
-    return [F.when(F.col(outcome) == "ok", F.col(c)).alias(c) for c in cols]
+    return [F.when(F.col(outcome) == "ok", F.col(c)).alias(c.rpartition(".")[2]) for c in cols]
 
 
 def overwrite(table: DataFrame, updates: DataFrame, key: str, cols: list[str]) -> DataFrame:

@@ -114,36 +114,29 @@ def running_last(df: DataFrame, keys, order_col: str, values: dict[str, Column],
     )
 
 
-def running_sum(df: DataFrame, keys, order_col: str, value: str, name: str, width: int = INTEGER_WIDTH) -> DataFrame:
-    """Adds the sum of ``value`` over the key's rows up to and including each row.
-
-    ``order_col`` is a non-NULL integer column; rows that share it within a key are summed
-    in any order.
-    """
-    total = F.coalesce("_off", F.lit(0)) + F.col("_local")
-    return _running(df, keys, order_col, value, F.sum, total, name, width)
-
-
 def running_max(df: DataFrame, keys, order_col: str, value: str, name: str, width: int = INTEGER_WIDTH) -> DataFrame:
-    """Adds the largest non-NULL ``value`` over the key's rows up to and including each row."""
-    return _running(df, keys, order_col, value, F.max, F.greatest("_off", "_local"), name, width)
-
+    """Adds the largest non-NULL ``value`` over the key's rows up to and including each row.
 
-def _running(df: DataFrame, keys, order_col: str, value: str, total, combined: Column, name: str, width: int) -> DataFrame:
-    """``total`` within each slice (``_local``) and over the key's earlier slices (``_off``),
-    put together by ``combined``."""
+    ``order_col`` is a non-NULL integer column; rows that share it within a key are taken in
+    any order.
+    """
     keys = _cols(keys)
     staged = df.withColumn(_SLICE, _slice(F.col(order_col), width))
     upto = Window.partitionBy(*keys, _SLICE).orderBy(F.col(order_col)).rowsBetween(Window.unboundedPreceding, 0)
-    local = staged.withColumn("_local", total(value).over(upto))
+    local = staged.withColumn("_local", F.max(value).over(upto))
     earlier = Window.partitionBy(*keys).orderBy(F.col(_SLICE)).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        staged.groupBy(*keys, _SLICE)
-        .agg(total(value).alias("_n"))
-        .select(*keys, _SLICE, total("_n").over(earlier).alias("_off"))
-    )
+    offsets = staged.groupBy(*keys, _SLICE).agg(F.max(value).alias("_n")).select(*keys, _SLICE, F.max("_n").over(earlier).alias("_off"))
     joined = _stitch(local, offsets, keys, ["_off"])
-    return joined.withColumn(name, combined).drop(_SLICE, "_local", "_off")
+    return joined.withColumn(name, F.greatest("_off", "_local")).drop(_SLICE, "_local", "_off")
+
+
+def last_before(events: DataFrame, asks: DataFrame, key: str) -> DataFrame:
+    """For each ask (seq, ``key``), the last ``_val`` of the events (seq, ``key``, _val) on the
+    same key before it, as ``_last``; both are merged on one time line per key."""
+    kind = events.schema["_val"].dataType
+    ev = events.select(F.col(key).alias("_key"), (F.col("seq") * 2 + 1).alias("_t"), "_val", F.lit(None).cast("bigint").alias("seq"))
+    qs = asks.select(F.col(key).alias("_key"), (F.col("seq") * 2).alias("_t"), F.lit(None).cast(kind).alias("_val"), "seq")
+    return running_last(ev.unionByName(qs), "_key", "_t", {"_last": F.col("_val")}).filter("seq is not null").select("seq", "_last")
 
 
 def materialize(df: DataFrame, kind: str) -> DataFrame:

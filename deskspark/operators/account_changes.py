@@ -1,53 +1,34 @@
 """Account changes: sign-up, verification, approval, profile edits and deletion.
 
 Usernames and e-mails are unique as exact strings. Within a log, a name is taken by the
-stored accounts and by earlier *accepted* commands, and a rename frees the old name, so
-whether a command is accepted depends on earlier outcomes. Those logs are labelled by
-``functions.commands.settle``: start from a guess, re-label every command from the
-labels of earlier ones, and stop when nothing changes. Each re-labelling uses only
-aggregates per name and running values per name or account, never pairs of commands.
+stored accounts and by earlier accepted commands, and a rename or deletion frees it, so
+sign-ups, edits and deletions are replayed in order by ``operators.account_log``.
+Verifications and approvals need no order and are joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskspark.functions import columns as C
-from deskspark.functions.commands import (
-    Applied,
-    distinct_commands,
-    first_failure,
-    new_ids,
-    null_when_not_ok,
-    overwrite,
-    remove,
-    settle,
-    too_long,
-    with_actor,
-)
-from deskspark.functions.ranking import materialize, positions, running_last, running_max, running_sum
+from deskspark.functions.commands import Applied, distinct_commands, first_failure, null_when_not_ok, overwrite, with_actor
+from deskspark.functions.ranking import positions
+from deskspark.operators.account_log import replay_account_log
 
-NAME_LIMITS = {"username": 50, "email": 100}
 
-
-def verify_users(desk_commands: DataFrame, users: DataFrame, signups: DataFrame | None = None) -> Applied:
+def verify_users(desk_commands: DataFrame, users: DataFrame) -> Applied:
     """A command whose token matches a user's verification token verifies that user and
     clears the token, so each token works once.
 
     Where several users share a token, they are verified in the order of their ids, one per
-    command; commands that find no holder left find nothing. ``signups`` (id, seq) names
-    accounts that the log itself created: their tokens work only after that seq.
+    command; commands that find no holder left find nothing.
     """
     c = distinct_commands(desk_commands, "verify").select("seq", "token")
-    asks = positions(c.filter(F.col("token").isNotNull()), "token", [F.col("seq").asc()], slice_by=F.col("seq"), name="_ask")
+    asks = positions(c.filter(F.col("token").isNotNull()), "token", [F.col("seq").asc()], slice_by=F.col("seq"), name="_k")
     holders = users.join(asks.select(F.col("token").alias("verification_token")).distinct(), "verification_token", "left_semi")
     holders = holders.select("id", F.col("verification_token").alias("token"))
     holders = positions(holders, "token", [F.col("id").asc()], slice_by=F.col("id"), name="_k")
-    if signups is None:
-        asks = asks.withColumnRenamed("_ask", "_k")
-    else:
-        asks = _served(asks, holders.join(signups, "id", "left").select("token", F.coalesce("seq", F.lit(-1)).alias("seq")))
     matched = asks.join(holders, ["token", "_k"], "inner").select("seq", F.col("id").alias("user_id"))
     outcomes = c.join(matched, "seq", "left").select(
         "seq", F.when(F.col("user_id").isNotNull(), "ok").otherwise("not_found").alias("outcome"), "user_id"
@@ -56,21 +37,6 @@ def verify_users(desk_commands: DataFrame, users: DataFrame, signups: DataFrame
     return Applied(outcomes, {"users": overwrite(users, done, "id", ["is_verified", "verification_token"])})
 
 
-def _served(asks: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The asks that find someone waiting, with the place ``_k`` of whom they find.
-
-    Ask i comes too early if fewer than i holders have arrived by then, less those asks
-    that came too early before it. The largest shortage so far counts just these.
-    """
-    line = asks.select("token", (F.col("seq") * 2).alias("_t"), F.lit(0).alias("_d"), "seq", "_ask").unionByName(
-        arrivals.select("token", (F.col("seq") * 2 + 1).alias("_t"), F.lit(1).alias("_d")), allowMissingColumns=True
-    )
-    asks = running_sum(line, "token", "_t", "_d", "_here").filter("seq is not null").withColumn("_short", F.col("_ask") - F.col("_here"))
-    asks = running_max(asks.select("token", "seq", "_ask", "_short"), "token", "seq", "_short", "_most")
-    asks = asks.withColumn("_k", (F.col("_ask") - F.greatest("_most", F.lit(0))).cast("int"))
-    return asks.filter("_k > 0").groupBy("token", "_k").agg(F.min("seq").alias("seq"))
-
-
 def _approve(c: DataFrame, users: DataFrame, flag: str) -> Applied:
     outcomes = c.select("seq", "target_id", "outcome")
     last = (
@@ -89,263 +55,82 @@ def _target(users: DataFrame) -> DataFrame:
     )
 
 
-def _not_before(c: DataFrame, key: str, points: DataFrame | None) -> tuple[DataFrame, Column]:
-    """The column tells whether the account under ``key`` got there before the command;
-    accounts that ``points`` (id, seq) doesn't name were there from the start."""
-    if points is None:
-        return c, F.lit(True)
-    since = f"_since_{key}"
-    c = c.join(points.groupBy(F.col("id").alias(key)).agg(F.min("seq").alias(since)), key, "left")
-    return c, F.coalesce(F.col(since) < F.col("seq"), F.lit(True))
-
-
-def approve_masters(desk_commands: DataFrame, users: DataFrame, verified: DataFrame | None = None) -> Applied:
-    """Admins approve verified master accounts (again harmlessly if already approved).
-    ``verified`` (id, seq) names accounts that the log itself verified."""
+def approve_masters(desk_commands: DataFrame, users: DataFrame) -> Applied:
+    """Admins approve verified master accounts (again harmlessly if already approved)."""
     c = with_actor(distinct_commands(desk_commands, "approve_master"), users).join(_target(users), "target_id", "left")
-    c, in_time = _not_before(c, "target_id", verified)
     c = c.withColumn(
         "outcome",
         first_failure(
             [
                 (~F.col("actor_known"), "unknown_actor"),
                 (~C.eq("actor_role", C.ADMIN), "forbidden"),
-                (~(C.eq("_trole", C.MASTER) & C.is_true("_tver") & in_time), "not_found"),
+                (~(C.eq("_trole", C.MASTER) & C.is_true("_tver")), "not_found"),
             ]
         ),
     )
     return _approve(c, users, "is_approved_by_super_admin")
 
 
-def approve_members(
-    desk_commands: DataFrame, users: DataFrame, verified: DataFrame | None = None, approved_masters: DataFrame | None = None
-) -> Applied:
-    """Approved masters approve their own verified members with role user. ``verified`` and
-    ``approved_masters`` (id, seq) name accounts that became so within the log."""
+def approve_members(desk_commands: DataFrame, users: DataFrame) -> Applied:
+    """Approved masters approve their own verified members with role user."""
     approved = users.select(F.col("id").alias("actor_id"), F.col("is_approved_by_super_admin").alias("_actor_approved"))
     c = (
         with_actor(distinct_commands(desk_commands, "approve_member"), users)
         .join(approved, "actor_id", "left")
         .join(_target(users), "target_id", "left")
     )
-    c, in_time = _not_before(c, "target_id", verified)
-    c, may_approve = _not_before(c, "actor_id", approved_masters)
     c = c.withColumn(
         "outcome",
         first_failure(
             [
                 (~F.col("actor_known"), "unknown_actor"),
-                (~(C.eq("actor_role", C.MASTER) & C.is_true("_actor_approved") & may_approve), "forbidden"),
-                (~(C.eq("_trole", C.USER) & C.eq("_tmaster", F.col("actor_id")) & C.is_true("_tver") & in_time), "not_found"),
+                (~(C.eq("actor_role", C.MASTER) & C.is_true("_actor_approved")), "forbidden"),
+                (~(C.eq("_trole", C.USER) & C.eq("_tmaster", F.col("actor_id")) & C.is_true("_tver")), "not_found"),
             ]
         ),
     )
     return _approve(c, users, "is_approved_by_user_master")
 
 
-def register_users(desk_commands: DataFrame, users: DataFrame, allowed_roles=tuple(C.ROLES)) -> Applied:
-    """Create accounts from sign-up requests.
-
-    An empty role becomes user; an empty or zero level becomes 1; masters get level 2.
-    Outcomes in order: forbidden (role not in ``allowed_roles``), invalid (missing or
-    too long username or e-mail, or a user naming a master e-mail that belongs to no
-    verified, admin-approved master), duplicate (username or e-mail stored or taken by an
-    earlier accepted sign-up), else ok. New accounts start unverified with the payload
-    token; master approval starts false only for users, admin approval only for masters.
-    """
-    c = distinct_commands(desk_commands, "register")
-    role = F.coalesce(F.when(F.col("account.role") != "", F.col("account.role")), F.lit(C.USER))
-    level = (
-        F.when(role == C.MASTER, F.lit(2))
-        .when(F.coalesce(F.col("account.level"), F.lit(0)) == 0, F.lit(1))
-        .otherwise(F.col("account.level"))
-    )
-    c = c.select(
-        "seq", "ts", F.col("account.username").alias("username"), F.col("account.email").alias("email"),
-        role.alias("role"), level.cast("int").alias("level"),
-        F.col("account.user_master_username").alias("_master_email"), F.col("account.verification_token").alias("token"),
-    )
-    masters = users.filter(C.eq("role", C.MASTER) & C.is_true("is_verified") & C.is_true("is_approved_by_super_admin")).select(
-        F.col("email").alias("_master_email"), "id"
-    ).groupBy("_master_email").agg(F.min("id").alias("_master_id"))
-    c = c.join(masters, "_master_email", "left")
-    names_master = C.eq("role", C.USER) & F.coalesce(F.char_length("_master_email") > 0, F.lit(False))
-    c = c.withColumn("user_master_id", F.when(names_master, F.col("_master_id")))
-    invalid = (
-        F.col("username").isNull() | F.col("email").isNull() | too_long("username", 50) | too_long("email", 100)
-        | (names_master & F.col("_master_id").isNull())
-    )
-    stored_u = users.select(F.col("username"), F.lit(True).alias("_su")).dropDuplicates(["username"])
-    stored_e = users.select(F.col("email"), F.lit(True).alias("_se")).dropDuplicates(["email"])
-    c = c.join(stored_u, "username", "left").join(stored_e, "email", "left")
-    c = c.withColumn(
-        "_fixed",
-        first_failure(
-            [
-                (~F.coalesce(F.col("role").isin(*allowed_roles), F.lit(False)), "forbidden"),
-                (invalid, "invalid"),
-                (C.is_true("_su") | C.is_true("_se"), "duplicate"),
-            ],
-            ok=None,
-        ),
-    ).withColumn("outcome", F.coalesce("_fixed", F.lit("ok")))
-    base = c.select("seq", "username", "email", "_fixed", "outcome")
-
-    def relabel(cur: DataFrame) -> DataFrame:
-        ok = cur.filter(F.col("outcome") == "ok")
-        by_u = ok.groupBy("username").agg(F.min("seq").alias("_fu"))
-        by_e = ok.groupBy("email").agg(F.min("seq").alias("_fe"))
-        j = cur.join(by_u, "username", "left").join(by_e, "email", "left")
-        taken = C.is_true(F.col("_fu") < F.col("seq")) | C.is_true(F.col("_fe") < F.col("seq"))
-        label = F.coalesce(F.col("_fixed"), F.when(taken, "duplicate").otherwise("ok"))
-        return j.select("seq", "username", "email", "_fixed", label.alias("outcome"))
-
-    labels = settle(base, relabel).select("seq", "outcome")
-    c = c.drop("outcome").join(labels, "seq", "inner")
-    ok = c.filter(F.col("outcome") == "ok")
-    ok = ok.withColumn("user_id", new_ids(ok, users))
-    rows = ok.select(
-        F.col("user_id").alias("id"), "username", "email", "role", "level", F.lit(False).alias("is_verified"),
-        F.col("token").alias("verification_token"), "user_master_id",
-        (F.col("role") != C.USER).alias("is_approved_by_user_master"),
-        (F.col("role") != C.MASTER).alias("is_approved_by_super_admin"),
-        F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"),
-    )
-    outcomes = c.select("seq", "outcome", *null_when_not_ok(["role", "level", "user_master_id"])).join(
-        ok.select("seq", "user_id"), "seq", "left"
-    )
-    return Applied(outcomes, {"users": users.unionByName(rows)})
+def _replayed(desk_commands: DataFrame, op: str, tables: dict[str, DataFrame]) -> tuple[DataFrame, Applied]:
+    """One op's commands with their outcomes and the account that each left, and the new users."""
+    c = distinct_commands(desk_commands, op)
+    applied = replay_account_log(c, tables)
+    return c.select("seq", "actor_id", "target_id").join(applied.outcomes.drop("op"), "seq"), applied
 
 
-def holder_at(events: DataFrame, queries: DataFrame, key: str) -> DataFrame:
-    """For each query row (seq, key value), the last event value on that key strictly
-    before it; events and queries are merged on one time line per key."""
-    ev = events.select(F.col(key).alias("_key"), (F.col("seq") * 2 + 1).alias("_t"), F.col("_val"), F.lit(None).cast("bigint").alias("_q"))
-    qs = queries.select(F.col(key).alias("_key"), (F.col("seq") * 2).alias("_t"), F.lit(None).cast(events.schema["_val"].dataType).alias("_val"), F.col("seq").alias("_q"))
-    merged = ev.unionByName(qs)
-    out = running_last(merged, "_key", "_t", {"_last": F.col("_val")})
-    return out.filter(F.col("_q").isNotNull()).select(F.col("_q").alias("seq"), "_last")
+def _after(*fields: str) -> list:
+    return null_when_not_ok([f"after.{f}" for f in fields])
 
 
-def _patch(c: DataFrame, users: DataFrame, fields: list[str], by_admins: bool = False) -> Applied:
-    """Label and apply edits of ``subject`` accounts; ``c`` holds seq, ts, subject, the
-    payload ``fields`` (NULL keeps the old value) and ``_fixed`` (a label decided before
-    uniqueness, or NULL).
+def register_users(desk_commands: DataFrame, users: DataFrame) -> Applied:
+    """Create accounts from sign-up requests.
 
-    With ``by_admins``, ``c`` also holds actor_id and actor_role, and an actor must be an
-    admin at that point of the log: an earlier accepted edit may have made or unmade one.
+    An empty role becomes user; an empty or zero level becomes 1; masters get level 2.
+    Outcomes in order: forbidden (no such role), invalid (missing or too long username or
+    e-mail, or a user naming a master e-mail that belongs to no verified, admin-approved
+    master), duplicate (username or e-mail stored or taken by an earlier accepted sign-up),
+    else ok. New accounts start unverified with the payload token; master approval starts
+    false only for users, admin approval only for masters.
     """
-    stored = users.select(F.col("id").alias("subject"), *[F.col(f).alias(f"_old_{f}") for f in fields])
-    base = c.join(stored, "subject", "left").withColumn("outcome", F.coalesce("_fixed", F.lit("ok")))
-    base = base.withColumn(
-        "_long", too_long("username", NAME_LIMITS["username"]) | too_long("email", NAME_LIMITS["email"])
-    )
-
-    # How many stored accounts hold each name that the log asks for; several may.
-    holders = {
-        name: materialize(
-            users.join(c.select(name).distinct(), name, "left_semi").groupBy(F.col(name).alias("v")).agg(F.count(F.lit(1)).alias("_stored")),
-            f"holders-{name}",
-        )
-        for name in NAME_LIMITS
-    }
-
-    def taken(cur: DataFrame, name: str) -> DataFrame:
-        """Per command, whether accounts other than its subject hold the name at that point:
-        the stored holders, plus accepted renames to it, less accepted renames away from it."""
-        asks = cur.filter(F.col(name).isNotNull() & F.col("_fixed").isNull())
-        asks = asks.select("seq", F.col("subject").alias("h"), F.col(name).alias("v"), F.col(f"_old_{name}").alias("_old"), "outcome")
-        renames = asks.filter(F.col("outcome") == "ok").select("seq", "h", F.col("v").alias("_val"))
-        asks = asks.join(holder_at(renames, asks, "h"), "seq").withColumn("_mine", F.coalesce("_last", "_old"))
-        moves = asks.filter(F.col("outcome") == "ok")
-        none = F.lit(None).cast("bigint")
-        after = (F.col("seq") * 2 + 1).alias("_t")
-        line = (
-            asks.select("v", (F.col("seq") * 2).alias("_t"), F.lit(0).alias("_d"), F.col("seq").alias("_q"))
-            .unionByName(moves.select("v", after, F.lit(1).alias("_d"), none.alias("_q")))
-            .unionByName(moves.filter("_mine is not null").select(F.col("_mine").alias("v"), after, F.lit(-1).alias("_d"), none.alias("_q")))
-        )
-        moved = running_sum(line, "v", "_t", "_d", "_moved").filter("_q is not null").select(F.col("_q").alias("seq"), "_moved")
-        others = F.coalesce("_stored", F.lit(0)) + F.col("_moved") - C.eq("_mine", F.col("v")).cast("int")
-        return asks.join(moved, "seq").join(holders[name], "v", "left").select("seq", (others > 0).alias(f"_dup_{name}"))
-
-    def relabel(cur: DataFrame) -> DataFrame:
-        j = cur.drop("outcome")
-        for name in ("username", "email"):
-            j = j.join(taken(cur, name), "seq", "left")
-        dup = C.is_true("_dup_username") | C.is_true("_dup_email")
-        label = F.when(dup, "duplicate").when(F.col("_long"), "invalid").otherwise("ok")
-        if by_admins:
-            granted = cur.filter((F.col("outcome") == "ok") & F.col("role").isNotNull()).select(
-                "seq", F.col("subject").alias("h"), F.col("role").alias("_val")
-            )
-            asks = cur.filter(F.col("actor_id").isNotNull()).select("seq", F.col("actor_id").alias("h"))
-            j = j.join(holder_at(granted, asks, "h").withColumnRenamed("_last", "_role_now"), "seq", "left")
-            admin = C.eq(F.coalesce("_role_now", "actor_role"), C.ADMIN)
-            label = F.when(F.col("_fixed") == "unknown_actor", F.col("_fixed")).when(~admin, "forbidden").otherwise(F.coalesce("_fixed", label))
-        else:
-            label = F.coalesce("_fixed", label)
-        return j.select(*[x for x in cur.columns if x != "outcome"], label.alias("outcome"))
-
-    labels = settle(base, relabel).select("seq", "outcome")
-    c = base.drop("outcome").join(labels, "seq", "inner")
-    ok = F.col("outcome") == "ok"
-    after = running_last(c, "subject", "seq", {f"_run_{f}": F.when(ok, F.col(f)) for f in fields})
-    after = after.select(
-        "*", *[F.coalesce(F.col(f"_run_{f}"), F.col(f"_old_{f}")).alias(f"_after_{f}") for f in fields]
-    )
-    last = (
-        after.filter(ok)
-        .groupBy(F.col("subject").alias("id"))
-        .agg(F.max_by(F.struct(*[F.col(f"_after_{f}").alias(f) for f in fields], F.col("ts").alias("updated_at")), "seq").alias("_v"))
-        .select("id", *[F.col(f"_v.{f}").alias(f) for f in fields + ["updated_at"]])
-    )
-    new_users = overwrite(users, last, "id", fields + ["updated_at"])
-    return Applied(after, {"users": new_users})
+    c, applied = _replayed(desk_commands, "register", {"users": users})
+    return Applied(c.select("seq", "outcome", *_after("role", "level", "user_master_id"), F.col("after.id").alias("user_id")), applied.tables)
 
 
 def patch_profiles(desk_commands: DataFrame, users: DataFrame) -> Applied:
     """Accounts change their own username or e-mail; NULL keeps the old value and a
     value held by another account at that point of the log is a duplicate."""
-    c = with_actor(distinct_commands(desk_commands, "patch_profile"), users).select(
-        "seq", "ts", F.col("actor_id").alias("subject"),
-        F.col("account.username").alias("username"), F.col("account.email").alias("email"),
-        F.when(~F.col("actor_known"), F.lit("unknown_actor")).alias("_fixed"),
-    )
-    applied = _patch(c, users, ["username", "email"])
-    ok = F.col("outcome") == "ok"
-    out = applied.outcomes.select(
-        "seq", F.col("subject").alias("user_id"), "outcome",
-        F.when(ok, F.col("_after_username")).alias("username"), F.when(ok, F.col("_after_email")).alias("email"),
-    )
-    return Applied(out, applied.tables)
+    c, applied = _replayed(desk_commands, "patch_profile", {"users": users})
+    return Applied(c.select("seq", F.col("actor_id").alias("user_id"), "outcome", *_after("username", "email")), applied.tables)
 
 
 def patch_users(desk_commands: DataFrame, users: DataFrame) -> Applied:
     """Admins edit any account's username, e-mail, role, level and master link; NULL
     keeps the old value, so a master link can never be cleared. Who is an admin follows
     the log: an account that was demoted earlier may edit no more."""
-    exists = users.select(F.col("id").alias("target_id"), F.lit(True).alias("_found"))
-    c = with_actor(distinct_commands(desk_commands, "patch_user"), users).join(exists, "target_id", "left")
-    fixed = first_failure(
-        [
-            (~F.col("actor_known"), "unknown_actor"),
-            (~C.is_true("_found"), "not_found"),
-        ],
-        ok=None,
-    )
+    c, applied = _replayed(desk_commands, "patch_user", {"users": users})
     fields = ["username", "email", "role", "level", "user_master_id"]
-    c = c.select(
-        "seq", "ts", "actor_id", "actor_role", F.col("target_id").alias("subject"), *[F.col(f"account.{f}").alias(f) for f in fields],
-        fixed.alias("_fixed"),
-    )
-    applied = _patch(c, users, fields, by_admins=True)
-    ok = F.col("outcome") == "ok"
-    out = applied.outcomes.select(
-        "seq", F.col("subject").alias("target_id"), "outcome",
-        *[F.when(ok, F.col(f"_after_{f}")).alias(f) for f in fields],
-    )
-    return Applied(out, applied.tables)
+    return Applied(c.select("seq", "target_id", "outcome", *_after(*fields)), applied.tables)
 
 
 def delete_users(
@@ -356,57 +141,9 @@ def delete_users(
     Their products go too; members keep a now dangling master link. Self-deletion is
     forbidden, a second delete finds nothing, and a deleted admin deletes no one.
     """
-    c = with_actor(distinct_commands(desk_commands, "delete_user"), users).join(
-        users.select(F.col("id").alias("target_id"), F.lit(True).alias("_found")), "target_id", "left"
-    )
-    targets = c.select("target_id").distinct()
-    refs = [
-        projects.select(F.col("owner_id").alias("target_id")),
-        tickets.select(F.col("creator_id").alias("target_id")),
-        tickets.select(F.col("assigned_engineer_id").alias("target_id")),
-        comments.select(F.col("author_id").alias("target_id")),
-    ]
-    deps = None
-    for r in refs:
-        hit = r.join(targets, "target_id", "left_semi")
-        deps = hit if deps is None else deps.unionByName(hit)
-    deps = deps.distinct().withColumn("_deps", F.lit(True))
-    products = (
-        product_info.join(targets.withColumnRenamed("target_id", "user_master_id"), "user_master_id", "left_semi")
-        .groupBy(F.col("user_master_id").alias("target_id"))
-        .agg(F.count(F.lit(1)).alias("_products"))
-    )
-    c = c.join(deps, "target_id", "left").join(products, "target_id", "left")
-    allowed = C.eq("actor_role", C.ADMIN) & ~C.eq("target_id", F.col("actor_id"))
-    found = C.is_true("_found")
-    would = F.col("actor_known") & allowed & found & ~C.is_true("_deps")
-    c = c.withColumn("outcome", F.when(would, "ok").otherwise("not_found"))
-
-    def relabel(cur: DataFrame) -> DataFrame:
-        gone = cur.filter(F.col("outcome") == "ok").groupBy("target_id").agg(F.min("seq").alias("_gone"))
-        j = cur.drop("outcome").join(gone, "target_id", "left")
-        j = j.join(gone.select(F.col("target_id").alias("actor_id"), F.col("_gone").alias("_left")), "actor_id", "left")
-        label = first_failure(
-            [
-                (~F.col("actor_known") | C.is_true(F.col("_left") < F.col("seq")), "unknown_actor"),
-                (~allowed, "forbidden"),
-                (~found | C.is_true(F.col("_gone") < F.col("seq")), "not_found"),
-                (C.is_true("_deps"), "has_dependents"),
-            ]
-        )
-        return j.select(*[x for x in cur.columns if x != "outcome"], label.alias("outcome"))
-
-    c = settle(c, relabel)
-    outcomes = c.select(
-        "seq", "target_id", "outcome",
-        F.when(F.col("outcome") == "ok", F.coalesce("_products", F.lit(0))).otherwise(0).cast("bigint").alias("products_removed"),
-    )
-    gone = outcomes.filter(F.col("outcome") == "ok").select(F.col("target_id").alias("id"))
-    return Applied(
-        outcomes,
-        {
-            "users": remove(users, gone),
-            "product_info": product_info.join(gone.withColumnRenamed("id", "user_master_id"), "user_master_id", "left_anti"),
-        },
-    )
-
+    tables = {"users": users, "projects": projects, "tickets": tickets, "comments": comments}
+    c, applied = _replayed(desk_commands, "delete_user", tables)
+    gone = c.filter("outcome = 'ok'").select("seq", F.col("target_id").alias("user_master_id"))
+    removed = product_info.join(gone, "user_master_id").groupBy("seq").agg(F.count(F.lit(1)).alias("_n"))
+    outcomes = c.join(removed, "seq", "left").select("seq", "target_id", "outcome", F.coalesce("_n", F.lit(0)).cast("bigint").alias("products_removed"))
+    return Applied(outcomes, {**applied.tables, "product_info": product_info.join(gone, "user_master_id", "left_anti").select(product_info.columns)})

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from deskspark.functions import columns as C
 from deskspark.functions.commands import Applied, distinct_commands, with_actor
 from deskspark.functions.graph import components
-from deskspark.functions.ranking import materialize
+from deskspark.functions.ranking import last_before, materialize
 from deskspark.sources import schemas
 
 ACCOUNT_OPS = ("register", "verify", "approve_master", "approve_member", "patch_profile", "patch_user", "delete_user")
@@ -217,9 +217,13 @@ def replay_account_log(desk_commands: DataFrame, tables: dict[str, DataFrame]) -
 
     ``after`` is the account as an accepted command left it, or as it was when deleted. Every
     command sees the accounts, codes and rows as earlier commands of the whole log left them,
-    other ops included. Rows that the log creates can't be named by it.
+    other ops included. Rows that the log creates can't be named by it. Of ``tables``, a log of
+    sign-ups and edits needs only the users.
     """
-    users, projects, comments, tickets = (tables[n] for n in ("users", "projects", "comments", "tickets"))
+    spark = desk_commands.sparkSession
+    users, projects, comments, tickets = (
+        tables[n] if n in tables else spark.createDataFrame([], schemas.DESK_TABLES[n]) for n in ("users", "projects", "comments", "tickets")
+    )
     c = with_actor(distinct_commands(desk_commands), users)
     named = c.filter(F.col("op").isin("patch_user", "delete_user")).groupBy(F.col("target_id").alias("id"))
     named = materialize(named.agg(F.max(F.col("op") == "delete_user").alias("doomed")).filter("id is not null"), "named")
@@ -300,13 +304,11 @@ def replay_account_log(desk_commands: DataFrame, tables: dict[str, DataFrame]) -
 def roles_during(desk_commands: DataFrame, users: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The log with ``actor_known`` and ``actor_role`` as they are at each command, from the
     ``outcomes`` of its account commands."""
-    from deskspark.operators.account_changes import holder_at
-
     c = with_actor(distinct_commands(desk_commands), users)
     changes = outcomes.filter(C.eq("outcome", "ok") & F.col("op").isin("patch_user", "delete_user"))
     changes = changes.select("seq", F.col("after.id").alias("h"), F.struct((F.col("op") == "delete_user").alias("gone"), F.col("after.role").alias("role")).alias("_val"))
     asks = c.select("seq", F.col("actor_id").alias("h")).join(changes.select("h").distinct(), "h", "left_semi")
-    c = c.join(holder_at(changes, asks, "h"), "seq", "left")
+    c = c.join(last_before(changes, asks, "h"), "seq", "left")
     now = F.col("_last")
     known = F.col("actor_known") & ~C.is_true(now["gone"])
     role = F.when(known, F.when(now.isNotNull(), now["role"]).otherwise(F.col("actor_role")))
