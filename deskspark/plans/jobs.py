@@ -563,7 +563,7 @@ def stream_ticket_commands(spark, root):
     out = new_output_dir(spark, "ticket-command-stream")
     source = stream.read_log_stream(spark, root, "ticket_commands")
     stream.run_ticket_command_stream(spark, source, d.users, d.tickets, out, f"{out}/_checkpoint")
-    return stream.ticket_stream_state(spark, out)
+    return stream.ticket_stream_state(spark, out, d.tickets)
 
 
 def stream_ticket_creation(spark, root):

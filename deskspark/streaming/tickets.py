@@ -1,14 +1,15 @@
 """Keeping tickets current from change logs read as streams.
 
-Each micro-batch is applied with the batch operators (``ticket_changes``) to the state
-left by the previous batches, so the end result equals one batch run over the whole
-log, provided each ticket's commands arrive in seq order.
+Each micro-batch is applied with the batch operators (``ticket_changes``) to the tables that
+the batch before it left, so the end result equals one batch run over the whole log, provided
+each ticket's commands arrive in seq order. Redelivered commands are dropped by Spark's own
+streaming state, keyed by seq. What a batch reads does not grow with the number of batches:
+its own commands and the tables of the batch before it.
 
 Exactly-once without a transactional sink: every batch writes its results to a fresh
 folder, then commits by writing a one-row marker in a folder named after its batch id. A
 retried batch that has a marker does nothing; a batch that died before its marker was
-whole is applied again, and leaves only an orphan folder that no marker names. State is read only through markers. Redelivered commands (a seq seen in
-an earlier batch) are dropped against the committed outcomes.
+whole is applied again, and leaves only an orphan folder that no marker names.
 """
 
 from __future__ import annotations
@@ -54,12 +55,13 @@ def _commit(spark: SparkSession, out: str, batch_id: int, folder: str) -> None:
     )
 
 
-def _is_committed(spark: SparkSession, out: str, batch_id: int) -> bool:
-    """Whether a marker of the batch was written to its end; an unfinished one holds no row."""
+def _folder(spark: SparkSession, out: str, batch_id: int) -> str | None:
+    """The folder of a committed batch; None if no marker of it was written to its end."""
     try:
-        return bool(spark.read.option("recursiveFileLookup", "true").text(f"{out}/commits/{batch_id:012d}").head(1))
+        mark = spark.read.option("recursiveFileLookup", "true").text(f"{out}/commits/{batch_id:012d}").head(1)
     except AnalysisException:
-        return False
+        return None
+    return mark[0]["value"] if mark else None
 
 
 def _read_parts(spark: SparkSession, folders: list[str], name: str, schema) -> DataFrame:
@@ -70,46 +72,29 @@ def _read_parts(spark: SparkSession, folders: list[str], name: str, schema) -> D
 
 # ---------------------------------------------------------------- status, assign, approve
 
-TICKET_STATE_SCHEMA = "ticket_id bigint, status string, assigned_engineer_id bigint, actual_end_date date, " \
-    "is_approved_by_user_master boolean, is_approved_by_super_admin boolean, updated_at timestamp_ntz"
 TICKET_OUTCOME_SCHEMA = "seq bigint, ticket_id bigint, outcome string, status_after string, engineer_after bigint, " \
     "end_date_after date, approved_by_master_after boolean, approved_by_admin_after boolean"
 
 
-def overlay(tickets: DataFrame, state: DataFrame) -> DataFrame:
-    """Stored tickets with the streamed state of the tickets changed so far."""
-    s = state.select(F.col("ticket_id").alias("_sid"), *[F.col(c).alias(f"_s_{c}") for c in STATE_COLUMNS])
-    j = tickets.join(s, tickets["id"] == s["_sid"], "left")
-    hit = F.col("_sid").isNotNull()
-    return j.select(
-        *[F.when(hit, F.col(f"_s_{c}")).otherwise(tickets[c]).alias(c) if c in STATE_COLUMNS else tickets[c] for c in tickets.columns]
-    )
-
-
 def apply_ticket_command_batch(spark, batch: DataFrame, batch_id: int, users: DataFrame, tickets: DataFrame, out: str) -> None:
-    """Apply one micro-batch of ticket commands on top of the committed state."""
-    if _is_committed(spark, out, batch_id):
+    """Apply one micro-batch of ticket commands to the tickets that the last one left, and write
+    its outcomes and a new snapshot of all tickets."""
+    if _folder(spark, out, batch_id):
         return
-    done = _committed(spark, out)
-    prev_state = spark.read.schema(TICKET_STATE_SCHEMA).parquet(f"{done[-1]}/state.parquet") if done else spark.createDataFrame([], TICKET_STATE_SCHEMA)
-    seen = _read_parts(spark, done, "outcomes", TICKET_OUTCOME_SCHEMA).select("seq")
-    fresh = batch.dropDuplicates(["seq"]).join(seen, "seq", "left_anti")
-    # Only the tickets this batch names are read and overlaid, not the whole table.
-    touched = tickets.join(fresh.select(F.col("ticket_id").alias("id")).distinct(), "id", "left_semi")
-    applied = ticket_changes.apply_ticket_commands(fresh, users, overlay(touched, prev_state))
-    changed = applied.outcomes.filter(F.col("outcome") == "ok").select(F.col("ticket_id").alias("id")).distinct()
-    changed_rows = applied.tables["tickets"].join(changed, "id", "left_semi").select(F.col("id").alias("ticket_id"), *STATE_COLUMNS)
-    new_state = prev_state.join(changed_rows.select("ticket_id"), "ticket_id", "left_anti").unionByName(changed_rows)
+    before = _folder(spark, out, batch_id - 1)
+    if before:
+        tickets = spark.read.schema(schemas.TICKETS).parquet(f"{before}/tickets.parquet")
+    applied = ticket_changes.apply_ticket_commands(batch, users, tickets)
     folder = f"{out}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
     applied.outcomes.write.mode("errorifexists").parquet(f"{folder}/outcomes.parquet")
-    new_state.write.mode("errorifexists").parquet(f"{folder}/state.parquet")
+    applied.tables["tickets"].write.mode("errorifexists").parquet(f"{folder}/tickets.parquet")
     _commit(spark, out, batch_id, folder)
 
 
 def _start(source: DataFrame, checkpoint: str, handler, every: str | None):
-    """Run ``handler`` per micro-batch. Without ``every`` drain what is available and
+    """Run ``handler`` per micro-batch of commands not seen before. Without ``every`` drain what is available and
     stop; with it (e.g. "1 minute") keep running and return the query handle."""
-    writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler)
+    writer = source.dropDuplicates(["seq"]).writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler)
     if every is None:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
@@ -125,12 +110,17 @@ def run_ticket_command_stream(
     return _start(source, checkpoint, lambda df, bid: apply_ticket_command_batch(spark, df, bid, users, tickets, out), every)
 
 
-def ticket_stream_state(spark: SparkSession, out: str) -> DataFrame:
-    """Per ticket changed by the stream: its current state."""
+def ticket_stream_tickets(spark: SparkSession, out: str, tickets: DataFrame) -> DataFrame:
+    """All tickets as the last batch left them; ``tickets`` as they were if there was none."""
     done = _committed(spark, out)
-    if not done:
-        return spark.createDataFrame([], TICKET_STATE_SCHEMA)
-    return spark.read.schema(TICKET_STATE_SCHEMA).parquet(f"{done[-1]}/state.parquet")
+    return spark.read.schema(schemas.TICKETS).parquet(f"{done[-1]}/tickets.parquet") if done else tickets
+
+
+def ticket_stream_state(spark: SparkSession, out: str, tickets: DataFrame) -> DataFrame:
+    """Per ticket changed by the stream: its current state."""
+    changed = ticket_stream_outcomes(spark, out).filter("outcome = 'ok'").select(F.col("ticket_id").alias("id")).distinct()
+    current = ticket_stream_tickets(spark, out, tickets).join(changed, "id", "left_semi")
+    return current.select(F.col("id").alias("ticket_id"), *STATE_COLUMNS)
 
 
 def ticket_stream_outcomes(spark: SparkSession, out: str) -> DataFrame:
@@ -152,18 +142,16 @@ def apply_creation_batch(spark, batch: DataFrame, batch_id: int, users: DataFram
     suffix per project code and the highest id; every batch then carries both forward
     as small state, so later batches never re-read the tickets table.
     """
-    if _is_committed(spark, out, batch_id):
+    if _folder(spark, out, batch_id):
         return
-    done = _committed(spark, out)
-    if done:
-        numbers = spark.read.schema(NUMBERS_SCHEMA).parquet(f"{done[-1]}/numbers.parquet")
-        top_id = spark.read.schema("id bigint").parquet(f"{done[-1]}/top_id.parquet")
+    before = _folder(spark, out, batch_id - 1)
+    if before:
+        numbers = spark.read.schema(NUMBERS_SCHEMA).parquet(f"{before}/numbers.parquet")
+        top_id = spark.read.schema("id bigint").parquet(f"{before}/top_id.parquet")
     else:
         numbers = ticket_changes.number_state(tickets)
         top_id = tickets.agg(F.max("id").alias("id"))
-    seen = _read_parts(spark, done, "outcomes", CREATION_OUTCOME_SCHEMA).select("seq")
-    fresh = batch.dropDuplicates(["seq"]).join(seen, "seq", "left_anti")
-    applied = ticket_changes.create_tickets(fresh, users, projects, tickets, numbers=numbers, top_id=top_id)
+    applied = ticket_changes.create_tickets(batch, users, projects, tickets, numbers=numbers, top_id=top_id)
     folder = f"{out}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
     applied.outcomes.write.mode("errorifexists").parquet(f"{folder}/outcomes.parquet")
     applied.added["tickets"].write.mode("errorifexists").parquet(f"{folder}/tickets.parquet")

@@ -44,7 +44,8 @@ def test_ticket_command_stream_restart_equals_batch(spark, sf001):
 
     batch = ticket_changes.apply_ticket_commands(d.ticket_commands, d.users, d.tickets)
     want = _rows(ticket_changes.final_ticket_state(batch), "ticket_id")
-    assert _rows(stream.ticket_stream_state(spark, out), "ticket_id") == want
+    assert _rows(stream.ticket_stream_state(spark, out, d.tickets), "ticket_id") == want
+    assert _rows(stream.ticket_stream_tickets(spark, out, d.tickets), "id") == _rows(batch.tables["tickets"], "id")
     assert _rows(stream.ticket_stream_outcomes(spark, out), "seq") == _rows(batch.outcomes, "seq")
 
 
@@ -81,3 +82,22 @@ def test_folder_tables_and_unfinished_markers(spark, sf001, tmp_path):
     stream.run_ticket_command_stream(spark, source, d.users, d.tickets, str(out), str(tmp_path / "checkpoint"))
     batch = ticket_changes.apply_ticket_commands(d.ticket_commands, d.users, d.tickets)
     assert _rows(stream.ticket_stream_outcomes(spark, str(out)), "seq") == _rows(batch.outcomes, "seq")
+
+
+def test_late_batches_read_no_more_than_early_ones(spark, sf001, tmp_path, monkeypatch):
+    d = load_tables(spark, sf001)
+    (tmp_path / "src").mkdir()
+    _split(sf001, "ticket_commands", str(tmp_path / "src"), 8)
+    read = []
+
+    def applied(batch, users, tickets):
+        read.append(len(tickets.inputFiles()))
+        return ticket_changes.apply_ticket_commands(batch.limit(20), users, tickets)
+
+    monkeypatch.setattr(stream, "ticket_changes", type("Recorded", (), {"apply_ticket_commands": staticmethod(applied)}))
+    source = stream.read_log_stream(spark, str(tmp_path / "src"), "ticket_commands", files_per_batch=1)
+    stream.run_ticket_command_stream(spark, source, d.users, d.tickets, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert len(read) == 8 and max(read[1:]) <= read[1]
+    for i in range(8):
+        folder = stream._folder(spark, str(tmp_path / "out"), i)
+        assert spark.read.parquet(f"{folder}/tickets.parquet").count() == d.tickets.count()
