@@ -208,12 +208,57 @@ def upcoming_tickets(tickets: DataFrame, projects: DataFrame, users: DataFrame,
     return user_lists.unionByName(engineer_lists).unionByName(admin).withColumn("rank", F.col("rank").cast("int"))
 
 
-def _nested(df: DataFrame, key: str, name: str, fields: list[str], order: str | None = None) -> DataFrame:
-    """Per key, the rows as an array of structs (sorted by ``order`` when given)."""
-    item = F.struct(*([F.col(order)] if order else []), *[F.col(f) for f in fields if f != order])
-    arr = F.collect_list(item)
-    arr = F.array_sort(arr) if order else F.sort_array(arr)
-    return df.groupBy(key).agg(arr.alias(name))
+def _ticket_cells(users: DataFrame, projects: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Per account, and once for all (user_id null), its ticket counts by status and, by role,
+    the load per project or the workload of all engineers. One scan of tickets counts it all."""
+    masters = users.select(F.col("id").alias("owner_id"), F.col("user_master_id").alias("master_id"))
+    p = projects.select(F.col("id").alias("project_id"), F.col("name").alias("project_name"), "owner_id").join(masters, "owner_id", "left")
+    facts = tickets.select("creator_id", "assigned_engineer_id", "project_id", "status", F.lit(1).alias("n"))
+    # Engineers without tickets count nothing, but are listed.
+    idle = users.filter(C.eq("role", C.ENGINEER)).select(F.col("id").alias("assigned_engineer_id"), F.lit(0).alias("n"))
+    facts = facts.unionByName(idle, allowMissingColumns=True).join(p.drop("owner_id").withColumn("live", F.lit(1)), "project_id", "left")
+    creator, engineer, master, status = (F.col(c) for c in ("creator_id", "assigned_engineer_id", "master_id", "status"))
+    project = [F.col("project_id"), F.col("project_name")]
+    sets = [[creator, status], [engineer, status], [engineer, *project], [master, status], [engineer], [status]]
+    cells = facts.groupingSets(sets, creator, engineer, master, status, *project).agg(
+        F.grouping_id().alias("kind"), F.sum("n").alias("count"), F.coalesce(F.sum(F.col("n") * F.col("live")), F.lit(0)).alias("live"),
+        C.status_count("complete").alias("completed"),
+    )
+    # Bits of the columns that a set leaves out, first column highest.
+    created, held, load, tenant, work, overall = 0b011011, 0b101011, 0b101100, 0b110011, 0b101111, 0b111011
+    kind, role = F.col("kind"), F.col("role")
+    people = users.select(F.col("id").alias("person"), "role", "username")
+    cells = cells.withColumn("person", F.coalesce("creator_id", "assigned_engineer_id", "master_id")).join(people, "person", "left")
+    own = ((kind == created) & C.eq(role, C.USER)) | ((kind == held) & C.eq(role, C.ENGINEER)) | ((kind == tenant) & C.eq(role, C.MASTER))
+    number = F.when(kind.isin(created, tenant), F.col("live")).otherwise(F.col("count"))
+    by_status = F.when((own | (kind == overall)) & (number > 0), F.struct("status", number.alias("count")))
+    per_project = F.when(
+        (kind == load) & C.eq(role, C.ENGINEER) & (F.col("live") > 0),
+        F.struct("project_id", "project_name", F.col("live").alias("ticket_count"), F.col("completed").alias("completed_count")),
+    )
+    workload = F.when(
+        (kind == work) & C.eq(role, C.ENGINEER),
+        F.struct((-F.col("count")).alias("order"), F.col("person").alias("engineer_id"), "username", F.col("count").alias("assigned_tickets"), F.col("completed").alias("completed_tickets")),
+    )
+    cells = cells.select(
+        F.when(~kind.isin(work, overall), F.col("person")).alias("user_id"), by_status.alias("by_status"), per_project.alias("load"), workload.alias("workload")
+    ).filter("by_status is not null or load is not null or workload is not null")
+    return cells.groupBy("user_id").agg(*[F.sort_array(F.collect_list(c)).alias(c) for c in ("by_status", "load", "workload")])
+
+
+def _recent_tickets(users: DataFrame, projects: DataFrame, tickets: DataFrame, k: int) -> DataFrame:
+    """Per user the k newest created tickets, per engineer the k newest assigned ones, in one
+    scan of tickets."""
+    creators = users.select(F.col("id").alias("creator_id"), F.col("username").alias("creator_name"), F.lit(True).alias("_known"))
+    t = _with_project(tickets.withColumnRenamed("id", "ticket_id"), projects).join(creators, "creator_id", "left")
+    shown = ["ticket_id", "ticket_number", "title", "status", "created_at", "project_name", "project_code", "creator_name"]
+    viewers = F.array(
+        F.struct(F.col("creator_id").alias("user_id"), F.lit(C.USER).alias("role")),
+        F.struct(F.when(F.col("_known"), F.col("assigned_engineer_id")).alias("user_id"), F.lit(C.ENGINEER).alias("role")),
+    )
+    t = t.select(*shown, F.inline(viewers)).join(users.select(F.col("id").alias("user_id"), "role"), ["user_id", "role"], "left_semi")
+    ranked = top_k(t, "user_id", _newest_first(), k).withColumn("rank", F.col("rank").cast("int"))
+    return ranked.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("rank", *shown))).alias("recent"))
 
 
 def role_dashboard(users: DataFrame, projects: DataFrame, tickets: DataFrame, product_info: DataFrame, k: int = 5) -> DataFrame:
@@ -222,64 +267,37 @@ def role_dashboard(users: DataFrame, projects: DataFrame, tickets: DataFrame, pr
     * user: owned project count, the k newest created tickets, created tickets by status;
     * engineer: the k newest assigned tickets, assigned tickets by status, per-project load;
     * user_master: member counts, members' tickets by status, product counts;
-    * super_admin: verified accounts by role, tickets by status, project totals. The
-      engineer workload list is its own table (``engineer_workload``) because it grows
-      with the number of engineers and is not folded into one row.
+    * super_admin: verified accounts by role, tickets by status, project totals and the workload
+      of every engineer, busiest first.
 
-    Other roles get a row with every panel NULL. Every nested list is bounded: k rows,
-    one per status, or one per project an engineer works on.
+    Other roles get a row with every panel NULL. Tickets are scanned twice: once for all
+    counts, once for the newest ones.
     """
     accounts = users.select(F.col("id").alias("user_id"), "role")
-
-    def tickets_of(role: str, key: str) -> DataFrame:
-        """Tickets whose ``key`` names an account of the role: no other panel shows them."""
-        return tickets.join(users.filter(C.eq("role", role)).select(F.col("id").alias(key)), key, "left_semi")
-
-    created, assigned = tickets_of(C.USER, "creator_id"), tickets_of(C.ENGINEER, "assigned_engineer_id")
-
-    owned = owned_project_count(users.filter(C.eq("role", C.USER)), projects)
-    recent_c = _nested(recent_created_tickets(created, projects, k).withColumnRenamed("creator_id", "user_id"), "user_id", "recent", ["rank", "ticket_id", "ticket_number", "title", "status", "created_at", "project_name", "project_code"], "rank")
-    by_status_c = _nested(creator_status_counts(created, projects).withColumnRenamed("creator_id", "user_id"), "user_id", "by_status", ["status", "count"])
-    user_panel = (
-        owned.join(recent_c, "user_id", "left").join(by_status_c, "user_id", "left")
-        .select("user_id", F.struct("project_count", F.coalesce("recent", F.array()).alias("recent_tickets"), F.coalesce("by_status", F.array()).alias("status_counts")).alias("user_panel"))
-    )
-
-    recent_a = _nested(recent_assigned_tickets(assigned, projects, users, k).withColumnRenamed("engineer_id", "user_id"), "user_id", "recent", ["rank", "ticket_id", "ticket_number", "title", "status", "created_at", "project_name", "project_code", "creator_name"], "rank")
-    by_status_a = _nested(assignee_status_counts(assigned).withColumnRenamed("engineer_id", "user_id"), "user_id", "by_status", ["status", "count"])
-    load = _nested(assignee_project_load(assigned, projects, ordered=False).withColumnRenamed("engineer_id", "user_id"), "user_id", "load", ["project_id", "project_name", "ticket_count", "completed_count"])
-    engineer_panel = (
-        accounts.filter(C.eq("role", C.ENGINEER)).select("user_id").join(recent_a, "user_id", "left").join(by_status_a, "user_id", "left").join(load, "user_id", "left")
-        .select("user_id", F.struct(F.coalesce("recent", F.array()).alias("recent_tickets"), F.coalesce("by_status", F.array()).alias("status_counts"), F.coalesce("load", F.array()).alias("project_load")).alias("engineer_panel"))
-    )
-
-    members = tenant_member_counts(users).withColumnRenamed("master_id", "user_id")
-    tstatus = _nested(tenant_status_counts(tickets, projects, users).withColumnRenamed("master_id", "user_id"), "user_id", "by_status", ["status", "count"])
-    tproducts = tenant_product_counts(users, product_info).withColumnRenamed("master_id", "user_id")
-    master_panel = (
-        members.join(tstatus, "user_id", "left").join(tproducts, "user_id", "inner")
-        .select("user_id", F.struct("total_users", "verified_users", F.coalesce("by_status", F.array()).alias("status_counts"), "total_products", "monitoring_products").alias("master_panel"))
+    counts = _ticket_cells(users, projects, tickets).withColumnRenamed("user_id", "_of")
+    # All admins share the counts without an account.
+    mine = F.when(~C.eq("role", C.ADMIN), F.col("user_id")).eqNullSafe(F.col("_of"))
+    members = tenant_member_counts(users).join(tenant_product_counts(users, product_info), "master_id").withColumnRenamed("master_id", "user_id")
+    out = (
+        accounts.join(counts, mine, "left")
+        .join(_recent_tickets(users, projects, tickets, k), "user_id", "left")
+        .join(owned_project_count(users.filter(C.eq("role", C.USER)), projects), "user_id", "left")
+        .join(members, "user_id", "left")
     )
-
-    # The admin panel is global and one row: three scalar subqueries, no join.
+    # Global and one row each: scalar subqueries, no join.
     roles = verified_role_counts(users).agg(F.sort_array(F.collect_list(F.struct("role", "count")))).scalar()
-    statuses = ticket_status_counts(tickets).agg(F.sort_array(F.collect_list(F.struct("status", "count")))).scalar()
     totals = active_project_counts(projects).select(F.struct("total_projects", "active_projects")).scalar()
-    admin_panel = F.struct(
-        roles.alias("verified_roles"), statuses.alias("status_counts"),
-        totals.getField("total_projects").alias("total_projects"), totals.getField("active_projects").alias("active_projects"),
-    )
 
-    role = F.col("role")
-    out = (
-        accounts.join(user_panel, "user_id", "left")
-        .join(engineer_panel, "user_id", "left")
-        .join(master_panel, "user_id", "left")
-    )
-    return out.select(
-        "user_id", "role",
-        F.when(C.eq(role, C.USER), F.col("user_panel")).alias("user_panel"),
-        F.when(C.eq(role, C.ENGINEER), F.col("engineer_panel")).alias("engineer_panel"),
-        F.when(C.eq(role, C.MASTER), F.col("master_panel")).alias("master_panel"),
-        F.when(C.eq(role, C.ADMIN), admin_panel).alias("admin_panel"),
-    )
+    recent = F.coalesce("recent", F.array())
+    statuses = F.coalesce("by_status", F.array()).alias("status_counts")
+    panels = {
+        C.USER: F.struct("project_count", F.transform(recent, lambda t: t.dropFields("creator_name")).alias("recent_tickets"), statuses),
+        C.ENGINEER: F.struct(recent.alias("recent_tickets"), statuses, F.coalesce("load", F.array()).alias("project_load")),
+        C.MASTER: F.struct("total_users", "verified_users", statuses, "total_products", "monitoring_products"),
+        C.ADMIN: F.struct(
+            roles.alias("verified_roles"), statuses, totals["total_projects"].alias("total_projects"), totals["active_projects"].alias("active_projects"),
+            F.transform(F.coalesce("workload", F.array()), lambda w: w.dropFields("order")).alias("engineer_workload"),
+        ),
+    }
+    names = {C.USER: "user_panel", C.ENGINEER: "engineer_panel", C.MASTER: "master_panel", C.ADMIN: "admin_panel"}
+    return out.select("user_id", "role", *[F.when(C.eq("role", role), panel).alias(names[role]) for role, panel in panels.items()])

@@ -74,3 +74,9 @@ def test_role_dashboard_counts(spark, sf001):
             mine = [t for t in tickets if t["assigned_engineer_id"] == me]
             assert sum(x["count"] for x in r["engineer_panel"]["status_counts"]) == len(mine)
             assert sum(x["ticket_count"] for x in r["engineer_panel"]["project_load"]) == len(mine)
+
+
+def test_admins_see_the_workload_of_all_engineers(spark, root):
+    want = [tuple(r) for r in jobs.engineer_workload(spark, root).collect()]
+    panels = [r["admin_panel"] for r in jobs.role_dashboard(spark, root).collect() if r["admin_panel"]]
+    assert panels and all([tuple(w) for w in p["engineer_workload"]] == want for p in panels)

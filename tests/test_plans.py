@@ -54,6 +54,10 @@ def test_constraints_scan_each_table_once_but_for_uniqueness(spark, sf001):
     assert text.count("comments.parquet") == 1 and text.count("tickets.parquet") <= 4
 
 
+def test_role_dashboard_scans_tickets_twice(spark, sf001):
+    assert plan(jobs.role_dashboard(spark, sf001)).count("tickets.parquet") == 2
+
+
 def test_top_k_limits_before_the_shuffle(spark, sf001):
     text = plan(jobs.recent_created_tickets(spark, sf001))
     assert "WindowGroupLimit" in text and "Partial" in text
