@@ -31,6 +31,11 @@ UNDETERMINED = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 
 
+def has_letter(said: str) -> bool:
+    """Whether a text holds a letter; fractions and numbers in circles are none."""
+    return any(m.group().isalpha() for m in _LETTER.finditer(said))
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
@@ -156,7 +161,7 @@ def train_language_model(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Lan
     rows = docs.filter(~held_out()).filter("lang is not null and length(text) > 0")
     place = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))).cast("int") + 1
     picked = bounded_by_value(rows, sample_docs, "lang").select(F.expr("cast(lang as string)").alias("lang"), F.substring("text", place, F.lit(SAMPLE_CHARS)).alias("text"))
-    found = sorted((r["lang"], r["text"]) for r in picked.collect() if _LETTER.search(r["text"]))
+    found = sorted((r["lang"], r["text"]) for r in picked.collect() if has_letter(r["text"]))
     labels = sorted({lang for lang, _ in found})
     if not labels:
         return None
@@ -182,7 +187,7 @@ def detect_languages(docs: DataFrame, model: LanguageModel | None = None) -> Dat
                 column, net = batch.column("text"), shared.value
                 p = net.predict(column) if net else np.zeros((len(column), 1))
                 names = net.labels if net else [UNDETERMINED]
-                known = [bool(net and t and _LETTER.search(t)) for t in column.to_pylist()]
+                known = [bool(net and t and has_letter(t)) for t in column.to_pylist()]
                 best = p.argmax(axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -23,7 +23,7 @@ from deskspark.llm import text
 # Comments, elements whose content is not text, declarations, and tags with attributes.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|math|object|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|object|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<!\[CDATA\[.*?(?:\]\]>|\Z)"
     r"|<[!?][^>]*>"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
@@ -49,6 +49,7 @@ PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "li", "dt", "dd",
 CONTAINERS = {"html", "body", "div", "section", "article", "main", "header", "ul", "ol", "dl", "table", "tbody", "thead", "tfoot", "tr", "figure", "center", "details", "summary", "hr"}
 BLOCKS = LEFT_OUT | PARAGRAPHS | CONTAINERS
 EMPTY = {"hr"}
+_TITLED = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
 # Opening one of these closes an open one of the same kind.
 _SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "option": {"option"}}
 # What an element is taken for: text, an aside that may be a wrapper, a sure aside.
@@ -85,7 +86,9 @@ def _aside(tag: str, attrs: str, parent: _Node) -> int:
         return TEXT
     if _HIDDEN.search(attrs):
         return FIRM
-    names = _WORD_EDGE.sub(" ", " ".join(a or b or c for a, b, c in _NAMES.findall(attrs))).lower()
+    # Ids of headlines and paragraphs are made from their text.
+    naming = _CLASS if tag in _TITLED else _NAMES
+    names = _WORD_EDGE.sub(" ", " ".join(a or b or c for a, b, c in naming.findall(attrs))).lower()
     if tag == "article":
         return FIRM if "comment" in names else TEXT
     if not names or tag in ("main", "header") or not _ASIDE.search(names):

@@ -135,6 +135,7 @@ def test_language_of_odd_rows(spark):
     rows = language.detect_languages(documents(spark)).collect()
     assert len(rows) == len(document_rows())
     by = {r["doc_id"]: r for r in rows}
+    assert not language.has_letter("½ ² ① 12_") and language.has_letter("½a")
     assert [by[i]["lang_pred"] for i in range(4)] == ["und", "und", "und", "en"]
     assert all(0 <= r["score"] <= 1 for r in rows)
     unlabelled = documents(spark, [(1, "some words", 0, None)])

@@ -44,6 +44,13 @@ def test_wrappers_that_look_like_asides():
             assert page_text.main_text(page).split("\n") == ["Bridges & floods", FIRST, SECOND, "Built: 1650", "Lost: 1950"], (around, kind)
 
 
+def test_ids_made_from_headlines_and_formulas_stay():
+    prose = "A sentence of the article, long enough to count as prose, with commas. " * 3
+    page = f"<body><article><h1>Title</h1><p>{prose}</p><h2 id='related-work'>Related work</h2><p id='share'>{prose}</p><p>So <math><mi>x</mi></math> grows.</p></article></body>"
+    got = page_text.main_text(page)
+    assert "Related work" in got and got.count("A sentence") == 6 and "So x grows." in got
+
+
 def test_long_asides_stay_out():
     for aside in ('div class="comments"', 'div class="related"', "footer", "aside"):
         for kind in ("div", "article"):
