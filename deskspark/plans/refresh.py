@@ -10,6 +10,7 @@ log, since the ids of rows that it creates are only known afterwards.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from deskspark.operators import (
     account_log,
     dashboards,
     desk_changes,
+    listings,
     notification_changes,
     quality,
     reports,
@@ -85,7 +87,7 @@ def apply_desk_log(desk_commands: DataFrame, tables: dict[str, DataFrame]) -> Ap
     return Applied(labelled.unionByName(unknown_ops), t)
 
 
-def _refreshed(t: dict[str, DataFrame], as_of) -> dict[str, DataFrame]:
+def _refreshed(t: dict[str, DataFrame], as_of: dt.date) -> dict[str, DataFrame]:
     """Every report and dashboard by output name; ``system_summary`` holds the one-row summaries."""
     u, p, tk, pi = t["users"], t["projects"], t["tickets"], t["product_info"]
     return {
@@ -114,6 +116,8 @@ def _refreshed(t: dict[str, DataFrame], as_of) -> dict[str, DataFrame]:
         "active_project_counts": dashboards.active_project_counts(p),
         "engineer_workload": dashboards.engineer_workload(u, tk),
         "upcoming_tickets": dashboards.upcoming_tickets(tk, p, u, as_of),
+        "first_response_times": reports.first_response_times(tk, t["comments"], p, u),
+        "expiring_products": listings.expiring_products(pi, u, p, tk, as_of),
         "role_dashboard": dashboards.role_dashboard(u, p, tk, pi),
     }
 

@@ -56,7 +56,7 @@ def test_json_export_keeps_nulls(spark, sf001):
 def test_nightly_run_writes_tables_that_load_again_and_every_report(spark, sf001):
     dest = os.path.join(tempfile.mkdtemp(prefix="nightly-"), "out")
     counts = {r["output"]: r["row_count"] for r in refresh.nightly_desk_refresh(spark, sf001, dest, jobs.AS_OF).collect()}
-    assert {"outcomes", "violations", "role_dashboard", "monthly_user_roles", "upcoming_tickets"} <= set(counts)
+    assert {"outcomes", "violations", "role_dashboard", "monthly_user_roles", "upcoming_tickets", "first_response_times", "expiring_products"} <= set(counts)
     logged = read_table(spark, sf001, "desk_commands").select("seq").distinct().count()
     assert spark.read.parquet(f"{dest}/outcomes.parquet").filter("op not in ('create_ticket', 'ticket_command')").count() == logged
     for name in schemas.DESK_TABLES:
