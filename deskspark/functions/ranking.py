@@ -25,8 +25,6 @@ _SLICE = "_slice"
 
 # Default slice width for unique integer orders (seq, id): at most 2^20 rows per slice.
 INTEGER_WIDTH = 1 << 20
-# Slice width for time orders, in milliseconds: one hour.
-HOUR_MS = 3_600_000
 
 
 def _cols(names) -> list[str]:
@@ -43,14 +41,16 @@ def _slice(value: Column, width: int) -> Column:
     return F.floor(value / F.lit(width)).cast("bigint")
 
 
+def _match(rows: DataFrame, summary: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join ``summary`` to each row on ``keys``, where NULL equals NULL."""
+    s = summary.withColumnsRenamed({c: f"_o_{c}" for c in keys})
+    on = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(s[f"_o_{c}"]) for c in keys])
+    return rows.join(s, on, how).drop(*[f"_o_{c}" for c in keys])
+
+
 def _stitch(rows: DataFrame, summary: DataFrame, keys: list[str], carried: list[str]) -> DataFrame:
     """Join each row to the summary of its (key, slice), NULL-safe on the key."""
-    s = summary.select(*[F.col(c).alias(f"_o_{c}") for c in keys], F.col(_SLICE).alias("_o_slice"), *carried)
-    on = reduce(
-        lambda a, b: a & b,
-        [rows[c].eqNullSafe(s[f"_o_{c}"]) for c in keys] + [rows[_SLICE].eqNullSafe(s["_o_slice"])],
-    )
-    return rows.join(s, on, "inner").drop("_o_slice", *[f"_o_{c}" for c in keys])
+    return _match(rows, summary.select(*keys, _SLICE, *carried), [*keys, _SLICE], "inner")
 
 
 def positions(
@@ -82,6 +82,40 @@ def positions(
     return joined.withColumn(name, (F.col("_off") + F.col("_local")).cast("int")).drop(_SLICE, "_local", "_off")
 
 
+def crowded_positions(
+    df: DataFrame, keys, order: list[Column], levels: list[Column], name: str = "position", limit: int = INTEGER_WIDTH
+) -> DataFrame:
+    """Number the rows of each key 1, 2, ... under ``order``, where many may share a value of
+    the leading order column.
+
+    Each of ``levels`` cuts the slices of the one before: among rows equal in all earlier
+    levels it never decreases along ``order``, NULLs last. A slice is cut by the next level
+    only if it holds more than ``limit`` rows, so most keys stay whole at the first. Row
+    counts per slice are written to the work folder; slices to cut are at most one per
+    ``limit`` rows.
+    """
+    keys = _cols(keys)
+    names = [f"_s{i}" for i in range(len(levels))]
+    staged, depth = df.withColumn(names[0], levels[0]), 1
+    while True:
+        group = [*keys, *names[:depth]]
+        sizes = materialize(staged.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")), "slices")
+        full = sizes.filter(F.col("_n") > F.lit(limit))
+        if depth == len(levels) or full.isEmpty():
+            break
+        marked = _match(staged, full.select(*group, F.lit(True).alias("_full")), group, "left")
+        staged = marked.withColumn(names[depth], F.when(F.col("_full"), levels[depth])).drop("_full")
+        depth += 1
+    local = staged.withColumn("_pos", F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint"))
+    # A row stands after the earlier slices of its own level, and after those of each level above.
+    for i in reversed(range(depth)):
+        above, within = [*keys, *names[:i]], [*keys, *names[: i + 1]]
+        before = Window.partitionBy(*above).orderBy(F.col(names[i]).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = sizes.groupBy(*within).agg(F.sum("_n").alias("_n")).select(*within, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+        local = _match(local, offsets, within, "inner").withColumn("_pos", F.col("_pos") + F.col("_off")).drop("_off")
+    return local.withColumn(name, F.col("_pos").cast("int")).drop("_pos", *names)
+
+
 def running_last(df: DataFrame, keys, order_col: str, values: dict[str, Column], width: int = INTEGER_WIDTH) -> DataFrame:
     """For each row, the last non-NULL value of each expression over the key's rows up to
     and including this one in ``order_col`` order (NULL when there is none yet).

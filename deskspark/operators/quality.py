@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskspark.functions.ranking import materialize
 from deskspark.sources import schemas
 
 
@@ -30,7 +31,7 @@ def _unique(df: DataFrame, col: str) -> DataFrame:
 
 def _row_rules(name: str, df: DataFrame) -> DataFrame:
     """One scan of a table: its NOT NULL and length violations, and every reference as a
-    violation that stands unless its parent row is found.
+    violation that stands only if its parent is missing.
 
     Each rule yields a tag or NULL, and the non-NULL tags are exploded. Tags without a
     parent carry the row's own id in its place, so that a later join spreads them evenly.
@@ -50,14 +51,39 @@ def _row_rules(name: str, df: DataFrame) -> DataFrame:
     return df.select(F.lit(name).alias("table_name"), "id", F.explode(F.array_compact(flagged)).alias("_v")).select("table_name", "id", "_v.*")
 
 
+def missing_parents(children: dict[str, DataFrame], parents: dict[str, DataFrame]) -> DataFrame:
+    """The (parent, parent_id) pairs that rows of ``children`` refer to and ``parents`` lack.
+
+    References and held ids meet in one aggregate, so each task sends a parent once
+    however many of its rows refer to it.
+    """
+    named = [
+        df.select(
+            F.inline(F.array(*[F.struct(F.lit(p).alias("parent"), F.col(c).cast("bigint").alias("parent_id")) for c, p in schemas.FOREIGN_KEYS[name].items()]))
+        ).filter("parent_id is not null").withColumn("_held", F.lit(False))
+        for name, df in children.items()
+    ]
+    held = [
+        df.select(F.lit(p).alias("parent"), F.col("id").cast("bigint").alias("parent_id"), F.lit(True).alias("_held"))
+        for p, df in parents.items()
+    ]
+    met = _violations([*named, *held]).groupBy("parent", "parent_id").agg(F.max("_held").alias("_held"))
+    return met.filter("not _held").select("parent", "parent_id")
+
+
 def _table_checks(names: list[str], tables: dict[str, DataFrame]) -> DataFrame:
-    """Violations of the named tables; ``tables`` also holds those they refer to."""
+    """Violations of the named tables; ``tables`` also holds those they refer to.
+
+    Missing parents are written to the work folder first. Their size is then known when rows
+    look them up: Spark broadcasts a few, and moves the references between tasks only if
+    there are many.
+    """
     found = _violations([_row_rules(name, tables[name]) for name in names])
-    parents = sorted({p for name in names for p in schemas.FOREIGN_KEYS.get(name, {}).values()})
-    if parents:
-        ids = _violations([tables[p].select(F.lit(p).alias("parent"), F.col("id").alias("parent_id"), F.lit(True).alias("_held")) for p in parents])
-        # An anti join would be planned once per table of the union, each with all parents.
-        found = found.join(ids, ["parent", "parent_id"], "left").filter("_held is null")
+    children = {name: tables[name] for name in names if schemas.FOREIGN_KEYS.get(name)}
+    if children:
+        parents = {p: tables[p] for name in children for p in schemas.FOREIGN_KEYS[name].values()}
+        missing = materialize(missing_parents(children, parents), "missing_parents").withColumn("_missing", F.lit(True))
+        found = found.join(missing, ["parent", "parent_id"], "left").filter("rule <> 'foreign_key' or _missing")
     shared = [
         _unique(tables[name], c).select(F.lit(name).alias("table_name"), "*") for name in names for c in schemas.UNIQUE.get(name, [])
     ]

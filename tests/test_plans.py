@@ -54,6 +54,13 @@ def test_constraints_scan_each_table_once_but_for_uniqueness(spark, sf001):
     assert text.count("comments.parquet") == 1 and text.count("tickets.parquet") <= 4
 
 
+def test_valid_references_stay_where_they_are_read(spark, sf001):
+    # A parent id is shuffled once per task, and rows meet the missing ones by broadcast.
+    text = plan(jobs.check_constraints(spark, sf001))
+    rows = text[: text.index("(1) ")]
+    assert "BroadcastHashJoin LeftOuter" in rows and "SortMergeJoin LeftOuter" not in rows
+
+
 def test_role_dashboard_scans_tickets_twice(spark, sf001):
     assert plan(jobs.role_dashboard(spark, sf001)).count("tickets.parquet") == 2
 

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from deskspark.functions.ranking import positions, running_last, top_k
+from deskspark.functions.ranking import crowded_positions, positions, running_last, top_k
 
 
 def _frame(spark, n=400, seed=7):
@@ -45,6 +45,27 @@ def test_positions_with_time_order_and_nulls(spark):
     assert got == {r[1]: i for i, r in enumerate(order, start=1)}
 
 
+def test_crowded_time_stamps_are_numbered_in_parts(spark):
+    import datetime as dt
+
+    base = dt.datetime(2024, 1, 1)
+    rnd = random.Random(5)
+    # Key 1 has 150 rows of one time stamp and 40 without any; the rest is spread over hours.
+    stamps = [base] * 150 + [None] * 40 + [base + dt.timedelta(seconds=rnd.randrange(9000), microseconds=rnd.randrange(3)) for _ in range(110)]
+    data = [(1 if i < 220 else rnd.choice([2, None]), i, t) for i, t in enumerate(stamps)]
+    df = spark.createDataFrame(rnd.sample(data, len(data)), "k bigint, id bigint, created_at timestamp_ntz")
+    levels = [F.date_trunc("hour", "created_at"), F.date_trunc("second", "created_at"), F.col("created_at"), F.floor(F.col("id") / 8)]
+    order = [F.col("created_at").asc_nulls_last(), F.col("id").asc()]
+    want = {}
+    for key in {r[0] for r in data}:
+        for i, r in enumerate(sorted((r for r in data if r[0] == key), key=lambda r: (r[2] is None, r[2] or base, r[1])), start=1):
+            want[r[1]] = i
+    for limit in (10, 1000):
+        out = crowded_positions(df, "k", order, levels, limit=limit)
+        assert out.columns == ["k", "id", "created_at", "position"]
+        assert {r["id"]: r["position"] for r in out.collect()} == want
+
+
 def test_running_last_matches_brute_force(spark):
     df, rows = _frame(spark, seed=11)
     out = running_last(df, "k", "seq", {"last_v": F.col("v"), "last_s": F.when(F.col("v") > 50, F.struct(F.col("v").alias("x")))}, width=8)
