@@ -33,20 +33,6 @@ def attachment_inventory(stored_files: DataFrame) -> DataFrame:
     )
 
 
-def read_attachment_dir(spark, path: str) -> DataFrame:
-    """List an attachment folder as (filename, size, modified_at) without reading contents.
-
-    Spark's binary file source skips empty files and names starting with ``_`` or ``.``,
-    and exposes no creation time.
-    """
-    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
-    return files.select(
-        F.regexp_extract("path", r"([^/]+)$", 1).alias("filename"),
-        F.col("length").alias("size"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-    )
-
-
 def screen_attachments(uploads: DataFrame) -> DataFrame:
     """Admit or refuse each upload; one refused file fails its whole request.
 

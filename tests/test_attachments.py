@@ -1,23 +1,28 @@
 """Attachment listing from a real folder and upload naming."""
 
+import datetime as dt
 import os
 import tempfile
 
 from deskspark.operators import attachments
+from deskspark.sources.folders import read_attachment_folders
 from deskspark.sources.tables import load_tables
 
 
 def test_folder_listing_matches_inventory_rules(spark):
-    folder = tempfile.mkdtemp(prefix="uploads-")
-    # Files made up for the test: two regular ones, one empty, one hidden.
-    sizes = {"files-1700000000000-1.txt": 1536, "file-1700000000001-2.pdf": 10, "files-1700000000002-3.csv": 0, ".hidden": 5}
+    one, other = tempfile.mkdtemp(prefix="uploads-"), tempfile.mkdtemp(prefix="uploads-")
+    os.mkdir(os.path.join(one, "folder.txt"))
+    # Files made up for the test: regular ones, an empty one and names that look hidden.
+    sizes = {"files-1700000000000-1.txt": 1536, "file-1700000000001-2.pdf": 10, "files-1700000000002-3.csv": 0, ".hidden": 5, "_ä b.txt": 7}
     for name, size in sizes.items():
-        with open(os.path.join(folder, name), "wb") as f:
+        with open(os.path.join(one, name), "wb") as f:
             f.write(b"x" * size)
-    listed = attachments.attachment_inventory(attachments.read_attachment_dir(spark, folder))
-    got = {r["filename"]: (r["size"], r["size_kb"]) for r in listed.collect()}
-    # The binary file source skips empty files and hidden names.
-    assert got == {"files-1700000000000-1.txt": (1536, 1.5), "file-1700000000001-2.pdf": (10, 0.0)}
+        os.utime(os.path.join(one, name), (1_700_000_000, 1_700_000_000))
+    listed = attachments.attachment_inventory(read_attachment_folders(spark, one, other)).collect()
+    assert {r["filename"]: (r["size"], r["size_kb"]) for r in listed} == {n: (size, round(size / 1024, 1)) for n, size in sizes.items()}
+    assert {r["modified_at"] for r in listed} == {dt.datetime(2023, 11, 14, 22, 13, 20)}
+    assert read_attachment_folders(spark, other).count() == 0
+    assert {r["folder"] for r in read_attachment_folders(spark, "file://" + one).collect()} == {"file://" + one}
 
 
 def test_manifest_names_are_unique_and_keep_the_last_extension(spark, odd):
