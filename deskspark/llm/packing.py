@@ -2,8 +2,12 @@
 
 Documents are placed longest first. Each goes to the open sequence in which it leaves the
 least room. If none has room, a new one is opened at the length that costs least per token
-it can be expected to hold, given the tokens still to be placed; at the end every sequence
-is cut down to the shortest permitted length that holds its contents.
+it can be expected to hold, given the documents still to be placed; at the end every
+sequence is cut down to the shortest permitted length that holds its contents.
+
+Where each length is a multiple of the next shorter one, the longest can hold whatever
+several shorter ones do, so it is nearly always the cheapest while documents are left.
+Other sets of lengths are mixed according to the documents.
 
 Packing needs no order between documents, so every task packs what it reads, in groups of
 at most ``GROUP_DOCS`` documents: memory is bounded, nothing is shuffled, and only the
@@ -36,6 +40,18 @@ SEQUENCE_COST = 32
 PLACED = "sequence_id bigint, capacity int, position int, doc_id bigint, piece_start bigint, n_tokens int"
 
 
+def expected_fill(size: int, length: int, counts: list[int], present: int) -> int:
+    """Tokens in a new sequence of ``length`` that starts with a document of ``size`` and then
+    takes the longest of the rest that fits, again and again. ``counts`` has the rest by
+    size; bit s of ``present`` is set if it has any of size s."""
+    room = below = length - size
+    while fits := present & ((2 << min(room, below)) - 1):
+        longest = fits.bit_length() - 1
+        room -= longest * min(counts[longest], room // longest)
+        below = longest - 1
+    return length - room
+
+
 def pack(sizes: np.ndarray, lengths: tuple[int, ...] = LENGTHS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each size (1 to the largest length): its sequence and position there; and the
     final length of each sequence."""
@@ -45,10 +61,13 @@ def pack(sizes: np.ndarray, lengths: tuple[int, ...] = LENGTHS) -> tuple[np.ndar
     filled: list[int] = []
     by_room: dict[int, list[int]] = defaultdict(list)  # open sequences by free tokens
     rooms = 0  # bit r is set if a sequence with r free tokens is open
-    left = int(sizes.sum())
+    counts = np.bincount(sizes, minlength=1).tolist()  # documents still to be placed, by size
+    present = sum(1 << s for s, n in enumerate(counts) if n)
     for i in np.argsort(-sizes, kind="stable").tolist():
         size = int(sizes[i])
-        left -= size
+        counts[size] -= 1
+        if not counts[size]:
+            present ^= 1 << size
         fits = rooms >> size
         if fits:
             room = size + (fits & -fits).bit_length() - 1
@@ -56,8 +75,8 @@ def pack(sizes: np.ndarray, lengths: tuple[int, ...] = LENGTHS) -> tuple[np.ndar
             if not by_room[room]:
                 rooms ^= 1 << room
         else:
-            # Padding is what neither this document nor those still to come can fill.
-            b, room = len(filled), min((n for n in lengths if n >= size), key=lambda n: (SEQUENCE_COST + n) / min(n, size + left))
+            options = [n for n in lengths if n >= size]
+            b, room = len(filled), min(options, key=lambda n: (SEQUENCE_COST + n) / expected_fill(size, n, counts, present))
             filled.append(0)
         where[i], position[i] = b, filled[b]
         filled[b] += size

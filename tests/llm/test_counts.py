@@ -178,6 +178,27 @@ def test_packing_wastes_little():
     assert sizes.sum() > 0.99 * capacity.sum()
 
 
+def test_packing_mixes_lengths_where_one_wastes_more():
+    # Two documents of 2,900 leave much of 8,192 empty; one nearly fills 3,000.
+    sizes = np.random.default_rng(1).permutation([2900] * 300 + [5100] * 200 + [3050] * 200)
+    mixed, alone = packing.pack(sizes, (3000, 5200, 8192)), packing.pack(sizes, (8192,))
+    used = Counter(mixed[2].tolist())
+    assert used[3000] and used[8192]
+    assert (np.bincount(mixed[0], weights=sizes) <= mixed[2]).all()
+    assert mixed[2].sum() < 0.9 * alone[2].sum()
+
+
+def test_expected_fill_is_that_of_taking_the_longest_that_fits():
+    rng = np.random.default_rng(2)
+    for _ in range(200):
+        rest = rng.integers(1, 60, rng.integers(0, 12)).tolist()
+        counts = np.bincount(rest, minlength=61).tolist()
+        held = size = int(rng.integers(1, 100))
+        for s in sorted(rest, reverse=True):
+            held += s if held + s <= 100 else 0
+        assert packing.expected_fill(size, 100, counts, sum(1 << s for s, n in enumerate(counts) if n)) == held
+
+
 def test_empty_tables(spark):
     empty = documents(spark, [])
     assert quality.quality_report(empty).count() == 0
