@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from deskspark.functions.commands import Applied
 from deskspark.functions.ranking import materialize
 from deskspark.operators import access, attachments, customers, dashboards, listings, quality, reports
-from deskspark.operators import account_changes, desk_changes, notification_changes, ticket_changes
+from deskspark.operators import account_changes, desk_changes, notification_changes, ticket_changes, ticket_totals
 from deskspark.session import new_output_dir
 from deskspark.sources import schemas, snapshot
 from deskspark.sources.tables import load_tables, read_table
@@ -405,6 +405,13 @@ def ticket_history(spark, root):
     return materialize(ticket_changes.ticket_history(d.ticket_commands, d.users, d.tickets), "ticket-history")
 
 
+def ticket_totals_after_commands(spark, root):
+    """Count the stored tickets, then bring the sums up to date from the command log alone."""
+    d = _desk(spark, root)
+    totals = materialize(ticket_totals.count_tickets(d.tickets), "ticket-totals")
+    return ticket_totals.totals_after_commands(totals, d.ticket_commands, d.users, d.tickets)
+
+
 # ------------------------------------------------------------------ project, comment, product changes
 
 
