@@ -97,6 +97,15 @@ def test_toxicity_of_odd_rows(spark):
     assert toxicity.drop_toxic(docs, nothing).count() == docs.count()
 
 
+def test_toxicity_is_learned_in_a_task(spark, monkeypatch):
+    def here(*_):
+        raise AssertionError("texts were brought to the driver")
+
+    monkeypatch.setattr(toxicity, "learn_toxicity", here)
+    model = toxicity.train_toxicity(table(spark, "documents"), table(spark, "labels"))
+    assert model.lexicon.weights
+
+
 def test_gradients_through_time():
     rng = np.random.default_rng(0)
     reader = language.ByteReader(rng)
