@@ -17,6 +17,8 @@ from deskspark.sources.tables import table_path
 
 CUSTOMER = "customer_id"
 SECRETS = {"users": ["verification_token"]}
+# Rows of one customer that a task writes, about.
+ROWS_PER_FILE = 1_000_000
 
 
 def customer_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -41,15 +43,24 @@ def customer_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def _dealt(df: DataFrame) -> DataFrame:
+    """Rows of a customer meet before they are written, so each gets few files; large customers
+    are split. Writing takes its time by the number of files and not of bytes, so even small
+    tables keep all their partitions."""
+    sizes = df.groupBy(F.col(CUSTOMER).alias("_large")).agg(F.ceil(F.count(F.lit(1)) / ROWS_PER_FILE).alias("_files"))
+    cut = df.join(F.broadcast(sizes.filter("_files > 1")), F.col(CUSTOMER).eqNullSafe(F.col("_large")), "left")
+    part = F.coalesce(F.pmod(F.xxhash64("id"), F.col("_files")), F.lit(0))
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cut.withColumn("_part", part).repartition(partitions, CUSTOMER, "_part").select(df.columns)
+
+
 def export_customer_data(spark: SparkSession, tables: dict[str, DataFrame], dest: str) -> DataFrame:
     """Write every table in one folder per customer (``{table}.parquet/customer_id=7``); rows
     without a customer get a folder of their own. Returns the rows of each as read back."""
     counts = None
     for name, df in customer_tables(tables).items():
         path = table_path(dest, name)
-        # Rows of a customer meet before they are written, so each gets few files; large
-        # customers are split.
-        df.hint("rebalance", CUSTOMER).write.mode("errorifexists").partitionBy(CUSTOMER).parquet(path)
+        _dealt(df).write.mode("errorifexists").partitionBy(CUSTOMER).parquet(path)
         fields = [f for f in schemas.DESK_TABLES[name].fields if f.name in df.columns]
         back = spark.read.schema(StructType(fields).add(CUSTOMER, LongType())).parquet(path)
         part = back.groupBy(CUSTOMER).agg(F.count(F.lit(1)).alias("row_count")).select(CUSTOMER, F.lit(name).alias("table_name"), "row_count")

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from deskspark.operators import reports
+from deskspark.operators import customers, reports
 from deskspark.plans import jobs, refresh
 from deskspark.sources import schemas, snapshot
 from deskspark.sources.tables import SchemaMismatch, load_tables, read_table
@@ -62,3 +62,21 @@ def test_nightly_run_writes_tables_that_load_again_and_every_report(spark, sf001
     for name in schemas.DESK_TABLES:
         assert read_table(spark, f"{dest}/tables", name, check=True).count() == counts[f"tables/{name}"]
     assert counts["role_dashboard"] == counts["tables/users"]
+
+
+def test_customers_are_written_by_many_tasks_and_large_ones_in_parts(spark, sf01, monkeypatch):
+    d = load_tables(spark, sf01)
+    tables = {name: d.table(name) for name in schemas.DESK_TABLES}
+
+    def written(name):
+        dest = os.path.join(tempfile.mkdtemp(prefix="customers-"), "out")
+        counts = customers.export_customer_data(spark, tables, dest).collect()
+        files = [(folder, f.split("-")[1]) for folder, _, names in os.walk(os.path.join(dest, f"{name}.parquet")) for f in names if f.startswith("part-")]
+        return sorted(counts, key=str), files
+
+    counts, files = written("tickets")
+    assert len({task for _, task in files}) > 1
+    assert len({folder for folder, _ in files}) == len(files)
+    monkeypatch.setattr(customers, "ROWS_PER_FILE", 50)
+    again, parts = written("tickets")
+    assert again == counts and len(parts) > len(files)
