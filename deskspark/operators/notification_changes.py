@@ -156,8 +156,9 @@ def apply_inbox_commands(desk_commands: DataFrame, users: DataFrame, notificatio
     marks = c.filter((F.col("op") == "mark_read") & (F.col("outcome") == "ok"))
     marks = marks.groupBy("target_id", "actor_id").agg(F.max_by("ts", "seq").alias("_ts"), F.lit(True).alias("_marked"))
     own = n.withColumns({"target_id": F.col("id"), "actor_id": F.col("user_id")})
-    left = own.join(single, ["target_id", "actor_id"], "left").join(inbox, "actor_id", "left").filter("_deleted is null and _cleared is null")
-    left = left.join(marks, ["target_id", "actor_id"], "left")
+    # Joins on the same key follow each other, so the table moves between tasks once for both.
+    left = own.join(single, ["target_id", "actor_id"], "left").filter("_deleted is null").join(marks, ["target_id", "actor_id"], "left")
+    left = left.join(inbox, "actor_id", "left").filter("_cleared is null")
     by_all = C.is_false("is_read") & F.col("_all_ts").isNotNull()
     read_at = F.when(F.col("_marked"), F.col("_ts")).when(by_all, F.col("_all_ts")).otherwise(F.col("read_at"))
     left = left.withColumns({"read_at": read_at, "is_read": F.when(F.col("_marked") | by_all, True).otherwise(F.col("is_read"))})

@@ -48,7 +48,7 @@ def _row_rules(name: str, df: DataFrame) -> DataFrame:
         *[F.when(F.char_length(F.col(c)) > F.lit(n), tag(c, "length")) for c, n in schemas.LENGTH_LIMITS[name].items()],
         *[F.when(F.col(c).isNotNull(), tag(c, "foreign_key", p, c)) for c, p in schemas.FOREIGN_KEYS.get(name, {}).items()],
     )
-    return df.select(F.lit(name).alias("table_name"), "id", F.explode(F.array_compact(flagged)).alias("_v")).select("table_name", "id", "_v.*")
+    return df.select(F.lit(name).alias("table_name"), "id", F.explode(flagged).alias("_v")).filter("_v is not null").select("table_name", "id", "_v.*")
 
 
 def missing_parents(children: dict[str, DataFrame], parents: dict[str, DataFrame]) -> DataFrame:

@@ -101,6 +101,8 @@ def apply_ticket_commands(ticket_commands: DataFrame, users: DataFrame, tickets:
     c = c.withColumn("_assign_ok", C.eq(op, "assign") & (assign_label == "ok")).withColumn(
         "_approve_ok", C.eq(op, "approve") & (approve_label == "ok")
     )
+    # Stored, because a running value reads its rows twice.
+    c = materialize(c, "ticket-commands")
     # Assignee in force at each command: the last accepted assignment so far, else the stored one.
     c = running_last(c, "ticket_id", "seq", {"_eng_run": F.when(F.col("_assign_ok"), F.col("engineer_id"))})
     current = F.coalesce(F.col("_eng_run"), F.col("_eng0"))
@@ -285,7 +287,9 @@ def create_tickets(
             ]
         ),
     )
-    accepted = _number(r.filter(F.col("outcome") == "ok"), projects, tickets, prefix, numbers)
+    # Both are stored once: outcomes and new rows read them instead of judging and numbering again.
+    r = materialize(r, "ticket-requests")
+    accepted = materialize(_number(r.filter(F.col("outcome") == "ok"), projects, tickets, prefix, numbers), "numbered-requests")
     accepted = accepted.withColumn("ticket_id", new_ids(accepted, top_id if top_id is not None else tickets))
     outcomes = r.select("seq", "outcome").join(accepted.select("seq", "ticket_number", "ticket_id"), "seq", "left")
     rows = accepted.select(

@@ -11,12 +11,14 @@ log, since the ids of rows that it creates are only known afterwards.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskspark.functions.commands import Applied, remove
+from deskspark.functions.parallel import side_by_side
 from deskspark.functions.ranking import materialize
 from deskspark.operators import (
     account_log,
@@ -33,92 +35,98 @@ from deskspark.sources.tables import read_table
 
 
 def _tag(applied: Applied, op: str) -> DataFrame:
-    return materialize(applied.outcomes.select("seq", F.lit(op).alias("op"), "outcome"), f"outcomes-{op}")
+    return applied.outcomes.select("seq", F.lit(op).alias("op"), "outcome")
 
 
-def _settle(t: dict[str, DataFrame], name: str, df: DataFrame) -> None:
-    """Store a family's result table and continue from the stored copy, so the next
-    family plans against a short lineage."""
-    t[name] = materialize(df, f"table-{name}")
+def _all(parts: list[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def apply_desk_log(desk_commands: DataFrame, tables: dict[str, DataFrame]) -> Applied:
-    """Apply every op of the desk request log; returns (seq, op, outcome) and the tables."""
+    """Apply every op of the desk request log; returns (seq, op, outcome) and the tables.
+
+    Once the accounts are known, no family of ops reads the table that another one changes.
+    Their outcomes are found side by side; their tables are computed when they are written.
+    """
     t = dict(tables)
     accounts = account_log.replay_account_log(desk_commands, t)
     users = t["users"]
     dc = materialize(account_log.roles_during(desk_commands, users, accounts.outcomes), "commands")
-    _settle(t, "users", accounts.tables["users"])
-    out = [accounts.outcomes.select("seq", "op", "outcome")]
 
-    def rows(name: str, create: Applied, update: Applied, delete: Applied, ops: list[str]) -> None:
+    def changed(name: str, create: Applied, update: Applied, delete: Applied, ops: list[str]) -> tuple[DataFrame, DataFrame]:
         gone = delete.outcomes.filter(F.col("outcome") == "ok").select(F.col("target_id").alias("id"))
-        _settle(t, name, remove(update.tables[name], gone).unionByName(create.added[name]))
-        out.extend(_tag(applied, op) for applied, op in zip([create, update, delete], ops))
-
-    deleted = desk_changes.delete_projects(dc, users, t["projects"], t["tickets"])
-    gone = desk_changes.deletion_points(deleted.outcomes)
-    created = desk_changes.create_projects(dc, users, t["projects"], gone)
-    updated = desk_changes.update_projects(dc, users, t["projects"], gone)
-    rows("projects", created, updated, deleted, ["create_project", "update_project", "delete_project"])
-
-    deleted = desk_changes.delete_comments(dc, users, t["comments"])
-    created = desk_changes.add_comments(dc, users, t["tickets"], t["comments"])
-    updated = desk_changes.edit_comments(dc, users, t["comments"], desk_changes.deletion_points(deleted.outcomes))
-    rows("comments", created, updated, deleted, ["add_comment", "edit_comment", "delete_comment"])
-
-    # Products go with their master's account.
-    left = accounts.outcomes.filter("op = 'delete_user' and outcome = 'ok'").select(F.col("after.id").alias("user_master_id"), F.col("seq").alias("_del_seq"))
-    orphaned = t["product_info"].join(left, "user_master_id").select(F.col("id").alias("target_id"), "_del_seq")
-    deleted = desk_changes.delete_products(dc, users, t["product_info"], orphaned)
-    created = desk_changes.create_products(dc, users, t["product_info"])
-    gone = desk_changes.deletion_points(deleted.outcomes).unionByName(orphaned)
-    updated = desk_changes.update_products(dc, users, t["product_info"], gone)
-    rows("product_info", created, updated, deleted, ["create_product", "update_product", "delete_product"])
-    _settle(t, "product_info", t["product_info"].join(left, "user_master_id", "left_anti").select(t["product_info"].columns))
-
-    inbox = notification_changes.apply_inbox_commands(dc, users, t["notifications"])
-    out.append(materialize(inbox.outcomes, "outcomes-inbox"))
-    _settle(t, "notifications", inbox.tables["notifications"])
-
+        outcomes = _all([_tag(applied, op) for applied, op in zip([create, update, delete], ops)])
+        return materialize(outcomes, f"outcomes-{name}"), remove(update.tables[name], gone).unionByName(create.added[name])
+
+    def projects() -> tuple[DataFrame, DataFrame]:
+        deleted = desk_changes.delete_projects(dc, users, t["projects"], t["tickets"])
+        gone = desk_changes.deletion_points(deleted.outcomes)
+        created = desk_changes.create_projects(dc, users, t["projects"], gone)
+        updated = desk_changes.update_projects(dc, users, t["projects"], gone)
+        return changed("projects", created, updated, deleted, ["create_project", "update_project", "delete_project"])
+
+    def comments() -> tuple[DataFrame, DataFrame]:
+        deleted = desk_changes.delete_comments(dc, users, t["comments"])
+        created = desk_changes.add_comments(dc, users, t["tickets"], t["comments"])
+        updated = desk_changes.edit_comments(dc, users, t["comments"], desk_changes.deletion_points(deleted.outcomes))
+        return changed("comments", created, updated, deleted, ["add_comment", "edit_comment", "delete_comment"])
+
+    def products() -> tuple[DataFrame, DataFrame]:
+        # Products go with their master's account.
+        left = accounts.outcomes.filter("op = 'delete_user' and outcome = 'ok'").select(F.col("after.id").alias("user_master_id"), F.col("seq").alias("_del_seq"))
+        orphaned = t["product_info"].join(left, "user_master_id").select(F.col("id").alias("target_id"), "_del_seq")
+        deleted = desk_changes.delete_products(dc, users, t["product_info"], orphaned)
+        created = desk_changes.create_products(dc, users, t["product_info"])
+        gone = desk_changes.deletion_points(deleted.outcomes).unionByName(orphaned)
+        updated = desk_changes.update_products(dc, users, t["product_info"], gone)
+        outcomes, kept = changed("product_info", created, updated, deleted, ["create_product", "update_product", "delete_product"])
+        return outcomes, kept.join(left, "user_master_id", "left_anti").select(kept.columns)
+
+    def notifications() -> tuple[DataFrame, DataFrame]:
+        inbox = notification_changes.apply_inbox_commands(dc, users, t["notifications"])
+        return materialize(inbox.outcomes, "outcomes-inbox"), inbox.tables["notifications"]
+
+    families = {"projects": projects, "comments": comments, "product_info": products, "notifications": notifications}
+    done = dict(zip(families, side_by_side(families.values())))
     known = dc.select("seq", "op").dropDuplicates(["seq"])
-    labelled = reduce(lambda a, b: a.unionByName(b), out)
+    labelled = _all([accounts.outcomes.select("seq", "op", "outcome"), *[outcomes for outcomes, _ in done.values()]])
     unknown_ops = known.join(labelled.select("seq"), "seq", "left_anti").select("seq", "op", F.lit("invalid").alias("outcome"))
-    return Applied(labelled.unionByName(unknown_ops), t)
+    new = {"users": accounts.tables["users"]} | {name: table for name, (_, table) in done.items()}
+    return Applied(labelled.unionByName(unknown_ops), t | new)
 
 
-def _refreshed(t: dict[str, DataFrame], as_of: dt.date) -> dict[str, DataFrame]:
-    """Every report and dashboard by output name; ``system_summary`` holds the one-row summaries."""
+def _refreshed(t: dict[str, DataFrame], as_of: dt.date) -> dict[str, Callable[[], DataFrame]]:
+    """What makes every report and dashboard, by output name; ``system_summary`` holds the one-row summaries."""
     u, p, tk, pi = t["users"], t["projects"], t["tickets"], t["product_info"]
     return {
-        "monthly_ticket_status": reports.monthly_ticket_status(tk, as_of),
-        "monthly_project_status": reports.monthly_project_status(p, as_of),
-        "monthly_user_roles": reports.monthly_user_roles(u, as_of),
-        "severity_stats": reports.severity_stats(tk),
-        "issue_type_stats": reports.issue_type_stats(tk),
-        "engineer_performance": reports.engineer_performance(u, tk),
-        "project_status_matrix": reports.project_status_matrix(p, u, tk),
-        "tenant_stats": reports.tenant_stats(u, p, tk, pi),
-        "monthly_ticket_status_history": reports.monthly_ticket_status_history(tk),
-        "system_summary": reports.system_summary(u, p, tk, pi, as_of),
-        "daily_ticket_trend": reports.daily_ticket_trend(tk, p, u, as_of),
-        "owned_project_count": dashboards.owned_project_count(u, p),
-        "recent_created_tickets": dashboards.recent_created_tickets(tk, p),
-        "creator_status_counts": dashboards.creator_status_counts(tk, p),
-        "recent_assigned_tickets": dashboards.recent_assigned_tickets(tk, p, u),
-        "assignee_status_counts": dashboards.assignee_status_counts(tk),
-        "assignee_project_load": dashboards.assignee_project_load(tk, p),
-        "tenant_member_counts": dashboards.tenant_member_counts(u),
-        "tenant_status_counts": dashboards.tenant_status_counts(tk, p, u),
-        "tenant_product_counts": dashboards.tenant_product_counts(u, pi),
-        "verified_role_counts": dashboards.verified_role_counts(u),
-        "ticket_status_counts": dashboards.ticket_status_counts(tk),
-        "active_project_counts": dashboards.active_project_counts(p),
-        "engineer_workload": dashboards.engineer_workload(u, tk),
-        "upcoming_tickets": dashboards.upcoming_tickets(tk, p, u, as_of),
-        "first_response_times": reports.first_response_times(tk, t["comments"], p, u),
-        "expiring_products": listings.expiring_products(pi, u, p, tk, as_of),
-        "role_dashboard": dashboards.role_dashboard(u, p, tk, pi),
+        "monthly_ticket_status": partial(reports.monthly_ticket_status, tk, as_of),
+        "monthly_project_status": partial(reports.monthly_project_status, p, as_of),
+        "monthly_user_roles": partial(reports.monthly_user_roles, u, as_of),
+        "severity_stats": partial(reports.severity_stats, tk),
+        "issue_type_stats": partial(reports.issue_type_stats, tk),
+        "engineer_performance": partial(reports.engineer_performance, u, tk),
+        "project_status_matrix": partial(reports.project_status_matrix, p, u, tk),
+        "tenant_stats": partial(reports.tenant_stats, u, p, tk, pi),
+        "monthly_ticket_status_history": partial(reports.monthly_ticket_status_history, tk),
+        "system_summary": partial(reports.system_summary, u, p, tk, pi, as_of),
+        "daily_ticket_trend": partial(reports.daily_ticket_trend, tk, p, u, as_of),
+        "owned_project_count": partial(dashboards.owned_project_count, u, p),
+        "recent_created_tickets": partial(dashboards.recent_created_tickets, tk, p),
+        "creator_status_counts": partial(dashboards.creator_status_counts, tk, p),
+        "recent_assigned_tickets": partial(dashboards.recent_assigned_tickets, tk, p, u),
+        "assignee_status_counts": partial(dashboards.assignee_status_counts, tk),
+        "assignee_project_load": partial(dashboards.assignee_project_load, tk, p),
+        "tenant_member_counts": partial(dashboards.tenant_member_counts, u),
+        "tenant_status_counts": partial(dashboards.tenant_status_counts, tk, p, u),
+        "tenant_product_counts": partial(dashboards.tenant_product_counts, u, pi),
+        "verified_role_counts": partial(dashboards.verified_role_counts, u),
+        "ticket_status_counts": partial(dashboards.ticket_status_counts, tk),
+        "active_project_counts": partial(dashboards.active_project_counts, p),
+        "engineer_workload": partial(dashboards.engineer_workload, u, tk),
+        "upcoming_tickets": partial(dashboards.upcoming_tickets, tk, p, u, as_of),
+        "first_response_times": partial(reports.first_response_times, tk, t["comments"], p, u),
+        "expiring_products": partial(listings.expiring_products, pi, u, p, tk, as_of),
+        "role_dashboard": partial(dashboards.role_dashboard, u, p, tk, pi),
     }
 
 
@@ -130,30 +138,34 @@ def nightly_desk_refresh(spark: SparkSession, root: str, dest: str, as_of) -> Da
     desk = {name: tables[name] for name in schemas.DESK_TABLES}
 
     created = ticket_changes.create_tickets(tables["new_tickets"], desk["users"], desk["projects"], desk["tickets"])
-    created_outcomes = materialize(created.outcomes, "outcomes-create-ticket")
-    with_new = materialize(created.tables["tickets"], "table-tickets-created")
-    changed = ticket_changes.apply_ticket_commands(tables["ticket_commands"], desk["users"], with_new)
-    changed_outcomes = materialize(changed.outcomes, "outcomes-ticket-command")
-    desk["tickets"] = materialize(changed.tables["tickets"], "table-tickets-changed")
+    changed = ticket_changes.apply_ticket_commands(tables["ticket_commands"], desk["users"], created.tables["tickets"])
+    # The desk log reads tickets but changes none, so they go into the snapshot at once.
+    snapshot.write_table(changed.tables["tickets"], f"{dest}/tables", "tickets")
+    desk["tickets"] = snapshot.read_back(spark, f"{dest}/tables", "tickets")
     applied = apply_desk_log(tables["desk_commands"], desk)
-    outcomes = (
-        created_outcomes.select("seq", F.lit("create_ticket").alias("op"), "outcome")
-        .unionByName(changed_outcomes.select("seq", F.lit("ticket_command").alias("op"), "outcome"))
-        .unionByName(applied.outcomes)
-    )
-
-    snapshot.write_tables(applied.tables, f"{dest}/tables")
-    snapshot.write_table(outcomes, dest, "outcomes")
+    outcomes = _all([_tag(created, "create_ticket"), _tag(changed, "ticket_command"), applied.outcomes])
+
+    others = {name: df for name, df in applied.tables.items() if name != "tickets"}
+    side_by_side([partial(snapshot.write_tables, others, f"{dest}/tables"), partial(snapshot.write_table, outcomes, dest, "outcomes")])
     fresh = {name: snapshot.read_back(spark, f"{dest}/tables", name) for name in schemas.DESK_TABLES}
-    written = {"outcomes": f"{dest}/outcomes.parquet"}
-    violations = quality.check_constraints(fresh["users"], fresh["projects"], fresh["tickets"], fresh["comments"], fresh["product_info"])
-    written["violations"] = snapshot.write_table(violations, dest, "violations")
-    for name, df in _refreshed(fresh, as_of).items():
-        written[name] = snapshot.write_table(df, f"{dest}/reports", name)
+
+    def check() -> str:
+        violations = quality.check_constraints(fresh["users"], fresh["projects"], fresh["tickets"], fresh["comments"], fresh["product_info"])
+        return snapshot.write_table(violations, dest, "violations")
+
+    reported = _refreshed(fresh, as_of)
+
+    def report(name: str) -> str:
+        return snapshot.write_table(reported[name](), f"{dest}/reports", name)
+
+    # The longest reports stand last in the list, so they begin first.
+    names = ["violations", *reversed(reported)]
+    paths = side_by_side([check, *[partial(report, name) for name in names[1:]]])
+    written = {"outcomes": f"{dest}/outcomes.parquet"} | dict(zip(names, paths))
     for name in schemas.DESK_TABLES:
         written[f"tables/{name}"] = f"{dest}/tables/{name}.parquet"
     parts = [
         spark.read.parquet(path).groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("output"), "row_count")
         for name, path in written.items()
     ]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    return _all(parts)

@@ -7,10 +7,13 @@ partitioned by creation month so month-bounded reports prune whole folders.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from deskspark.functions.parallel import side_by_side
 from deskspark.sources import schemas
 from deskspark.sources.tables import MONTH_PARTITION, read_table, table_path
 
@@ -41,8 +44,7 @@ def write_table(df: DataFrame, dest: str, name: str) -> str:
 
 
 def write_tables(tables: dict[str, DataFrame], dest: str) -> str:
-    for name, df in tables.items():
-        write_table(df, dest, name)
+    side_by_side(partial(write_table, df, dest, name) for name, df in tables.items())
     return dest
 
 
