comment_threads: number comments in the shuffle that orders them

Symptom: comment_threads shuffled 386 MB and read 491 MB of shuffle data for 0.05 GB of input.
Evidence: whole comments moved four times: for the author's name, for numbering by ticket and hour, for the counts of earlier hours, and for the final order.
Fix: comments are dealt out by ranges of tickets and numbered there, which is the final order already; only tickets with over 65,536 comments are cut into slices, whose counts are small tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 428 -> 237 s, shuffle 3.16 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.99 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 201 -> 185 MB; at 6 GB of input CPU 1398 -> 780 s, shuffle 24.24 -> 10.02 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 3.13 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 1074 -> 806 MB; with hot keys, at 1 GB of input CPU 364 -> 314 s, shuffle 3.07 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.19 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 201 -> 218 MB.

@@ -26,6 +26,9 @@ _SLICE = "_slice"
 # Default slice width for unique integer orders (seq, id): at most 2^20 rows per slice.
 INTEGER_WIDTH = 1 << 20
 
+# Most rows of a slice that is cut only when it is full: about what one shuffle partition holds.
+SLICE_ROWS = 1 << 16
+
 
 def _cols(names) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
@@ -83,37 +86,39 @@ def positions(
 
 
 def crowded_positions(
-    df: DataFrame, keys, order: list[Column], levels: list[Column], name: str = "position", limit: int = INTEGER_WIDTH
+    df: DataFrame, keys, order: list[Column], levels: list[Column], name: str = "position", limit: int = SLICE_ROWS
 ) -> DataFrame:
     """Number the rows of each key 1, 2, ... under ``order``, where many may share a value of
-    the leading order column.
+    the leading order column. The rows come back in order of key and number.
+
+    A key of more than ``limit`` rows is cut into slices by the first of ``levels``, a slice
+    that still holds more by the next, and so on. Among rows equal in all earlier levels a
+    level never decreases along ``order``, NULLs last. All other keys stay whole.
 
-    Each of ``levels`` cuts the slices of the one before: among rows equal in all earlier
-    levels it never decreases along ``order``, NULLs last. A slice is cut by the next level
-    only if it holds more than ``limit`` rows, so most keys stay whole at the first. Row
-    counts per slice are written to the work folder; slices to cut are at most one per
-    ``limit`` rows.
+    Whole rows move once: dealt out by ranges of key and slice, they can be numbered where
+    they are and are in order already. Keys and slices to cut are at most one per ``limit``
+    rows; they are written to the work folder, so that their true size decides how they are
+    joined.
     """
     keys = _cols(keys)
-    names = [f"_s{i}" for i in range(len(levels))]
-    staged, depth = df.withColumn(names[0], levels[0]), 1
-    while True:
-        group = [*keys, *names[:depth]]
-        sizes = materialize(staged.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")), "slices")
-        full = sizes.filter(F.col("_n") > F.lit(limit))
-        if depth == len(levels) or full.isEmpty():
+    staged, slices = df, []
+    for i, level in enumerate(levels):
+        group = [*keys, *slices]
+        full = materialize(staged.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > F.lit(limit)), "crowded")
+        if full.isEmpty():
             break
         marked = _match(staged, full.select(*group, F.lit(True).alias("_full")), group, "left")
-        staged = marked.withColumn(names[depth], F.when(F.col("_full"), levels[depth])).drop("_full")
-        depth += 1
-    local = staged.withColumn("_pos", F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint"))
-    # A row stands after the earlier slices of its own level, and after those of each level above.
-    for i in reversed(range(depth)):
-        above, within = [*keys, *names[:i]], [*keys, *names[: i + 1]]
-        before = Window.partitionBy(*above).orderBy(F.col(names[i]).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = sizes.groupBy(*within).agg(F.sum("_n").alias("_n")).select(*within, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-        local = _match(local, offsets, within, "inner").withColumn("_pos", F.col("_pos") + F.col("_off")).drop("_off")
-    return local.withColumn(name, F.col("_pos").cast("int")).drop("_pos", *names)
+        # Paired with whether it is missing, a missing value stands last and differs from no cut.
+        staged = marked.withColumn(f"_s{i}", F.when(F.col("_full"), F.struct(level.isNull(), level))).drop("_full")
+        slices.append(f"_s{i}")
+    group = [*keys, *slices]
+    numbered = staged.repartitionByRange(*group).withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    if slices:
+        before = Window.partitionBy(*keys).orderBy(*slices).rowsBetween(Window.unboundedPreceding, -1)
+        sizes = staged.filter(F.col(slices[0]).isNotNull()).groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+        offsets = materialize(sizes.select(*group, F.sum("_n").over(before).alias("_off")), "offsets")
+        numbered = _match(numbered, offsets, group, "left").withColumn(name, (F.col(name) + F.coalesce("_off", F.lit(0))).cast("int"))
+    return numbered.orderBy(*group, *order).select(*df.columns, name)
 
 
 def running_last(df: DataFrame, keys, order_col: str, values: dict[str, Column], width: int = INTEGER_WIDTH) -> DataFrame:

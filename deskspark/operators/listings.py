@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskspark.functions import columns as C
-from deskspark.functions.ranking import INTEGER_WIDTH, crowded_positions, top_k
+from deskspark.functions.ranking import SLICE_ROWS, crowded_positions, top_k
 from deskspark.sources import schemas
 
 USER_DIRECTORY_COLUMNS = ["id", "username", "email", "role", "level", "is_verified", "user_master_id", "created_at"]
@@ -144,18 +144,19 @@ def project_details(view_requests: DataFrame, users: DataFrame, projects: DataFr
 def comment_threads(comments: DataFrame, users: DataFrame) -> DataFrame:
     """Per ticket: its comments oldest first, numbered, with the author's name.
 
-    A ticket's comments are numbered hour by hour; an hour that holds too many is cut by
-    second, then by time stamp, and a crowded time stamp by id.
+    A ticket with too many comments for one task is numbered day by day; a crowded day is cut
+    by ever shorter times, and a crowded time stamp by id.
     """
     c = comments.join(_names(users, "author_id", "author_name"), "author_id", "inner")
+    times = [F.date_trunc(unit, "created_at") for unit in ("day", "hour", "second", "millisecond")]
     numbered = crowded_positions(
         c, "ticket_id", [F.col("created_at").asc_nulls_last(), F.col("id").asc()],
-        levels=[F.date_trunc("hour", "created_at"), F.date_trunc("second", "created_at"), F.col("created_at"), F.floor(F.col("id") / INTEGER_WIDTH)],
+        levels=[*times, F.col("created_at"), F.floor(F.col("id") / SLICE_ROWS)],
     )
     return numbered.select(
         "ticket_id", "position", "id", "author_id", "author_name", "content", "attachment_path", "attachment_name",
         "created_at",
-    ).orderBy("ticket_id", "position")
+    )
 
 
 def tenant_products(product_info: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ UDF, and no nested-loop or cartesian join on tables that grow."""
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -70,6 +71,16 @@ def test_top_k_limits_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
+def exchanges(df) -> list[str]:
+    """How rows are dealt out at each shuffle of the plan; broadcast tables are not shuffled."""
+    return re.findall(r"(?<!Broadcast)Exchange\n(?:.+\n)*?Arguments: (\w+)\(", plan(df))
+
+
+def test_comments_move_once_to_be_numbered_and_ordered(spark, sf001):
+    # The accounts are small here and joined where the comments are read.
+    assert exchanges(jobs.comment_threads(spark, sf001)) == ["rangepartitioning"]
+
+
 def test_month_reports_prune_partitions_of_a_snapshot(spark, sf01):
     import os
     import tempfile

@@ -66,6 +66,23 @@ def test_crowded_time_stamps_are_numbered_in_parts(spark):
         assert {r["id"]: r["position"] for r in out.collect()} == want
 
 
+def test_crowded_keys_keep_missing_keys_and_repeated_rows_in_order(spark):
+    import datetime as dt
+
+    base = dt.datetime(2024, 1, 1)
+    # Every row comes twice; some have no key, some no time stamp.
+    data = [(k, i, None if i % 7 == 0 else base + dt.timedelta(hours=i % 50)) for i in range(60) for k in (None, 1, 1 + i % 3)] * 2
+    df = spark.createDataFrame(random.Random(2).sample(data, len(data)), "k bigint, id bigint, created_at timestamp_ntz").repartition(3)
+    order = [F.col("created_at").asc_nulls_last(), F.col("id").asc()]
+    want, seen = [], {}
+    for k, i, t in sorted(data, key=lambda r: (r[0] is not None, r[0] or 0, r[2] is None, r[2] or base, r[1])):
+        seen[k] = seen.get(k, 0) + 1
+        want.append((k, i, t, seen[k]))
+    for limit in (5, 100, 1000):
+        out = crowded_positions(df, "k", order, [F.date_trunc("day", "created_at"), F.col("created_at")], limit=limit)
+        assert [tuple(r) for r in out.collect()] == want
+
+
 def test_running_last_matches_brute_force(spark):
     df, rows = _frame(spark, seed=11)
     out = running_last(df, "k", "seq", {"last_v": F.col("v"), "last_s": F.when(F.col("v") > 50, F.struct(F.col("v").alias("x")))}, width=8)
