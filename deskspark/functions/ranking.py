notification_feed: drop copies while ranking, look up names in one join

Symptom: notification_feed shuffled 147 MB for 0.05 GB of input.
Evidence: whole notifications moved four times: to drop exact copies, to rank them per user, to find ticket numbers and to find project names.
Fix: copies share a rank and are dropped where a user's notifications are ranked (before it only if one has over 65,536 copies), and tickets and projects are looked up in one join by the id that names the notification.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 247 -> 281 s, shuffle 1.11 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.29 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 380 -> 117 MB; at 6 GB of input CPU 612 -> 670 s, shuffle 9.01 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.74 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 319 -> 268 MB; with hot keys, at 1 GB of input CPU 202 -> 244 s, shuffle 1.00 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.29 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 279 -> 218 MB.

@@ -34,10 +34,12 @@ def _cols(names) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
-def top_k(df: DataFrame, keys, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
-    """The first ``k`` rows of each key under ``order``, numbered 1..k."""
+def top_k(df: DataFrame, keys, order: list[Column], k: int, rank_col: str = "rank", ties: bool = False) -> DataFrame:
+    """The first ``k`` rows of each key under ``order``, numbered 1..k. With ``ties``, rows equal
+    under ``order`` share a number, so there can be more than ``k``."""
     w = Window.partitionBy(*_cols(keys)).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= F.lit(k))
+    number = F.dense_rank() if ties else F.row_number()
+    return df.withColumn(rank_col, number.over(w)).filter(F.col(rank_col) <= F.lit(k))
 
 
 def _slice(value: Column, width: int) -> Column:
@@ -85,6 +87,12 @@ def positions(
     return joined.withColumn(name, (F.col("_off") + F.col("_local")).cast("int")).drop(_SLICE, "_local", "_off")
 
 
+def crowded(df: DataFrame, keys, limit: int = SLICE_ROWS) -> DataFrame:
+    """The keys with more than ``limit`` rows, and their number ``_n``. They are written to the
+    work folder, so that their true size decides how they are joined."""
+    return materialize(df.groupBy(*_cols(keys)).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > F.lit(limit)), "crowded")
+
+
 def crowded_positions(
     df: DataFrame, keys, order: list[Column], levels: list[Column], name: str = "position", limit: int = SLICE_ROWS
 ) -> DataFrame:
@@ -97,14 +105,13 @@ def crowded_positions(
 
     Whole rows move once: dealt out by ranges of key and slice, they can be numbered where
     they are and are in order already. Keys and slices to cut are at most one per ``limit``
-    rows; they are written to the work folder, so that their true size decides how they are
-    joined.
+    rows.
     """
     keys = _cols(keys)
     staged, slices = df, []
     for i, level in enumerate(levels):
         group = [*keys, *slices]
-        full = materialize(staged.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > F.lit(limit)), "crowded")
+        full = crowded(staged, group, limit)
         if full.isEmpty():
             break
         marked = _match(staged, full.select(*group, F.lit(True).alias("_full")), group, "left")

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskspark.functions import columns as C
-from deskspark.functions.ranking import SLICE_ROWS, crowded_positions, top_k
+from deskspark.functions.ranking import SLICE_ROWS, crowded, crowded_positions, top_k
 from deskspark.sources import schemas
 
 USER_DIRECTORY_COLUMNS = ["id", "username", "email", "role", "level", "is_verified", "user_master_id", "created_at"]
@@ -264,9 +264,17 @@ def user_profiles(view_requests: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def distinct_notifications(notifications: DataFrame) -> DataFrame:
-    """Notification rows repeated exactly count as one notification."""
-    return notifications.dropDuplicates()
+def distinct_notifications(notifications: DataFrame, order: list[Column] | None = None) -> DataFrame:
+    """Notification rows repeated exactly count as one notification.
+
+    Where each user's rows are sorted by ``order`` already, and it covers all columns, copies stand
+    side by side: the first of them is the one whose row number is its rank.
+    """
+    if order is None:
+        return notifications.dropDuplicates()
+    w = Window.partitionBy("user_id").orderBy(*order)
+    numbered = notifications.withColumns({"_row": F.row_number().over(w), "_rank": F.rank().over(w)})
+    return numbered.filter(F.col("_row") == F.col("_rank")).drop("_row", "_rank")
 
 
 def notification_feed(notifications: DataFrame, tickets: DataFrame, projects: DataFrame, k: int = 50) -> DataFrame:
@@ -275,18 +283,24 @@ def notification_feed(notifications: DataFrame, tickets: DataFrame, projects: Da
     With a ticket id set, the name is that ticket's number (NULL when the ticket is gone,
     even if a project is named); otherwise the project's name.
     """
-    n = distinct_notifications(notifications).filter(F.col("user_id").isNotNull())
+    n = notifications.filter(F.col("user_id").isNotNull())
+    # Copies meet when their user's notifications are ranked; only very many are dropped before.
+    if not crowded(n, "id").isEmpty():
+        n = distinct_notifications(n)
     # Distinct notifications may share an id and time; the remaining columns settle the order.
     tie_break = [F.col(c).asc_nulls_last() for c in ("ticket_id", "project_id", "title", "message", "is_read", "read_at")]
     order = [F.col("created_at").desc_nulls_last(), F.col("id").desc_nulls_last(), *tie_break]
-    ranked = top_k(n, "user_id", order, k)
-    t = tickets.select(F.col("id").alias("_tid"), "ticket_number")
-    p = projects.select(F.col("id").alias("_pid"), F.col("name").alias("_pname"))
-    j = ranked.join(t, ranked["ticket_id"] == t["_tid"], "left").join(p, ranked["project_id"] == p["_pid"], "left")
-    return j.select(
+    ranked = distinct_notifications(top_k(n, "user_id", order, k, ties=True), order)
+    # Projects that share an id give a row each, also where the ticket names the notification.
+    shared = crowded(projects, "id", limit=1).select(F.col("id").alias("_pid"), F.explode(F.sequence(F.lit(1), "_n")))
+    ranked = ranked.join(shared, F.col("ticket_id").isNotNull() & (F.col("project_id") == F.col("_pid")), "left")
+    # Tickets and projects are looked up in one join, by the id that names the notification.
+    items = tickets.select(F.lit(True).alias("_is_ticket"), F.col("id").alias("_item"), F.col("ticket_number").alias("related_item_name"))
+    items = items.unionByName(projects.select(F.lit(False).alias("_is_ticket"), F.col("id").alias("_item"), F.col("name").alias("related_item_name")))
+    j = ranked.withColumns({"_is_ticket": F.col("ticket_id").isNotNull(), "_item": F.coalesce("ticket_id", "project_id")})
+    return j.join(items, ["_is_ticket", "_item"], "left").select(
         "user_id", F.col("rank").cast("int"), "id", "ticket_id", "project_id", "title", "message", "is_read", "read_at",
-        "created_at",
-        F.when(F.col("ticket_id").isNotNull(), F.col("ticket_number")).otherwise(F.col("_pname")).alias("related_item_name"),
+        "created_at", "related_item_name",
     )
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from deskspark.functions.ranking import SLICE_ROWS
 from deskspark.operators import (
     access,
     account_changes,
@@ -141,6 +142,26 @@ def test_dangling_ticket_hides_project_name(spark):
     assert out == {1: None, 2: "p5"}
 
 
+def test_feed_gives_a_row_for_every_project_and_ticket_that_share_an_id(spark):
+    named = [(9, 5), (None, 5), (9, None), (99, 5), (None, None)]
+    notes = make(spark, schemas.NOTIFICATIONS, [
+        {"id": i, "user_id": 7, "ticket_id": t, "project_id": p, "created_at": None if i == 4 else T(2025, 1, 9 - i)} for i, (t, p) in enumerate(named)
+    ] * 2 + [{"id": 8, "ticket_id": 9}])
+    tickets = make(spark, schemas.TICKETS, [{"id": 9, "ticket_number": "A"}, {"id": 9, "ticket_number": "B"}, {"ticket_number": "C"}])
+    projects = make(spark, schemas.PROJECTS, [{"id": 5, "name": "p"}, {"id": 5, "name": None}, {"name": "r"}])
+    out = [(r["rank"], r["id"], r["related_item_name"]) for r in listings.notification_feed(notes, tickets, projects).collect()]
+    want = {0: ["A", "A", "B", "B"], 1: ["p", None], 2: ["A", "B"], 3: [None, None], 4: [None]}
+    assert sorted(out, key=str) == sorted([(i + 1, i, name) for i, names in want.items() for name in names], key=str)
+
+
+def test_very_many_copies_are_one_notification(spark):
+    one = make(spark, schemas.NOTIFICATIONS, [{"id": 1, "user_id": 7, "message": "again", "created_at": T(2025, 1, 1)}])
+    older = make(spark, schemas.NOTIFICATIONS, [{"id": i, "user_id": 7, "message": "older", "created_at": T(2024, 1, i)} for i in (2, 3, 4)])
+    notes = one.crossJoin(spark.range(SLICE_ROWS + 1).select()).unionByName(older)
+    out = listings.notification_feed(notes, empty(spark, schemas.TICKETS), empty(spark, schemas.PROJECTS), k=3).collect()
+    assert sorted((r["rank"], r["id"]) for r in out) == [(1, 1), (2, 4), (3, 3)]
+
+
 def test_status_checked_against_assignee_in_force(spark):
     users = make(spark, schemas.USERS, [
         {"id": 1, "role": "super_admin"}, {"id": 11, "role": "engineer"}, {"id": 12, "role": "engineer"},

@@ -81,6 +81,11 @@ def test_comments_move_once_to_be_numbered_and_ordered(spark, sf001):
     assert exchanges(jobs.comment_threads(spark, sf001)) == ["rangepartitioning"]
 
 
+def test_notifications_move_once_to_be_ranked(spark, sf001):
+    # Copies are dropped where a user's notifications are ranked; tickets and projects are small here.
+    assert exchanges(jobs.notification_feed(spark, sf001)) == ["hashpartitioning"]
+
+
 def test_month_reports_prune_partitions_of_a_snapshot(spark, sf01):
     import os
     import tempfile

@@ -107,3 +107,9 @@ def test_top_k(spark):
         for i, seq in enumerate(sorted((r[1] for r in rows if r[0] == key), reverse=True)[:5], start=1):
             want[(key, i)] = seq
     assert got == want
+
+
+def test_top_k_with_ties(spark):
+    df = spark.createDataFrame([(1, 5), (1, 5), (1, 4), (1, 3), (2, None), (2, None)], "k bigint, v bigint")
+    out = top_k(df, "k", [F.col("v").desc_nulls_last()], 2, ties=True).collect()
+    assert sorted(map(tuple, out), key=str) == [(1, 4, 2), (1, 5, 1), (1, 5, 1), (2, None, 1), (2, None, 1)]
